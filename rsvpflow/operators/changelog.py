@@ -105,10 +105,11 @@ def fold_event_updates(updates: DataFrame, base: DataFrame | None = None) -> Dat
     folded = both.groupBy("event_id").agg(
         F.min_by(F.struct(*STORED_EVENT_DESCRIPTIVE), F.struct("_prio", "first_seq")).alias("_d"),
         F.max_by(F.struct("yes", "no"), F.coalesce(F.col("last_seq"), F.lit(_LOWEST))).alias("_c"),
+        F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),
     )
     return folded.select("event_id", *[F.col(f"_d.{c}").alias(c) for c in STORED_EVENT_DESCRIPTIVE],
-                         "_c.yes", "_c.no", "last_seq")
+                         "_c.yes", "_c.no", "first_seq", "last_seq")
 
 
 def fold_topic_updates(updates: DataFrame, base: DataFrame | None = None) -> DataFrame:

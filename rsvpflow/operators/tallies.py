@@ -83,7 +83,7 @@ FROM t
 TOPIC_COUNTS_SQL = """
 SELECT country, topic_name, count(topic_name) AS count FROM (
   SELECT r."group".group_country AS country,
-         unnest(list_transform(r."group".group_topics, x -> x.topic_name)) AS topic_name
+         unnest(list_transform(r."group".group_topics, lambda x: x.topic_name)) AS topic_name
   FROM rsvps r)
 GROUP BY country, topic_name
 """

@@ -127,7 +127,8 @@ def topic_changelog_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_changelog_compact_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.fold_event_updates(cl.accepted(_event_changelog(spark, folder)))
+    folded = cl.fold_event_updates(cl.accepted(_event_changelog(spark, folder)))
+    return folded.select(*STORED_EVENT_COLUMNS, "last_seq")
 
 
 def topic_changelog_compact_job(spark: SparkSession, folder: str) -> DataFrame:
