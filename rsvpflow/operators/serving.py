@@ -136,3 +136,45 @@ SELECT CAST(row_number() OVER (ORDER BY yes DESC NULLS LAST, event_id) AS INTEGE
        event_name, yes, no
 FROM event_current
 """
+
+# Reference SQL (DuckDB): the served top ten topics of 'us'.
+SERVE_TRENDING_TOPICS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, topic_name) AS INTEGER) AS rank,
+       country, topic_name AS topicName, count
+FROM topic_current WHERE country = 'us' ORDER BY count DESC, topic_name LIMIT 10
+"""
+
+# Reference SQL (DuckDB): every topic of 'us' numbered by count.
+TOPICS_BY_COUNT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, topic_name) AS INTEGER) AS position,
+       country, topic_name, count
+FROM topic_current WHERE country = 'us'
+"""
+
+# Reference SQL (DuckDB): the current row of the most popular event.
+EVENT_LOOKUP_SQL = """
+SELECT * FROM event_current WHERE event_id = (
+  SELECT event_id FROM event_current WHERE yes IS NOT NULL ORDER BY yes DESC, event_id LIMIT 1)
+"""
+
+# Reference SQL (DuckDB): map markers of the top ten events.
+EVENT_MARKERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY yes DESC, event_id) AS INTEGER) AS rank, event_id,
+       group_country, group_lat, group_lon,
+       coalesce(event_name, '') || '(' || CAST(yes AS VARCHAR) || ')' AS label
+FROM event_current WHERE yes IS NOT NULL ORDER BY yes DESC, event_id LIMIT 10
+"""
+
+# Reference SQL (DuckDB): the top topics of each top event's country.
+TOP_EVENT_TOPICS_SQL = """
+WITH e AS (
+  SELECT CAST(row_number() OVER (ORDER BY yes DESC, event_id) AS INTEGER) AS event_rank,
+         event_id, group_country AS country
+  FROM event_current WHERE yes IS NOT NULL ORDER BY yes DESC, event_id LIMIT 10),
+t AS (
+  SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY count DESC, topic_name)
+         AS INTEGER) AS topic_rank, topic_name, count
+  FROM topic_current)
+SELECT e.event_rank, e.event_id, e.country, t.topic_rank, t.topic_name, t.count
+FROM e JOIN t ON e.country = t.country WHERE t.topic_rank <= 10
+"""

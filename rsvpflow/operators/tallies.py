@@ -87,3 +87,26 @@ SELECT country, topic_name, count(topic_name) AS count FROM (
   FROM rsvps r)
 GROUP BY country, topic_name
 """
+
+# Reference SQL (DuckDB): the ten events with most yes answers.
+TOP_EVENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY yes DESC, event_id NULLS LAST) AS INTEGER) AS rank, *
+FROM ({EVENT_TALLIES_SQL}) ORDER BY yes DESC, event_id NULLS LAST LIMIT 10
+"""
+
+# Reference SQL (DuckDB): the ten most mentioned topics of 'gb'.
+TOP_TOPICS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, topic_name NULLS LAST) AS INTEGER) AS rank,
+       country, topic_name, count
+FROM ({TOPIC_COUNTS_SQL}) WHERE country = 'gb'
+ORDER BY count DESC, topic_name NULLS LAST LIMIT 10
+"""
+
+# Reference SQL (DuckDB): the ten events with most yes answers per country.
+TOP_EVENTS_PER_COUNTRY_SQL = f"""
+SELECT group_country, rank, event_id, yes, no FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY group_country ORDER BY yes DESC, event_id)
+         AS INTEGER) AS rank
+  FROM ({EVENT_TALLIES_SQL}) WHERE group_country IS NOT NULL AND event_id IS NOT NULL)
+WHERE rank <= 10
+"""
