@@ -60,6 +60,22 @@ class json_checks:
     def string(self, name: str) -> Column:
         return F.variant_get(self.field(name), "$", "string")
 
+    def self_kind(self) -> Column:
+        """JSON type of the variant itself (for a field already looked up)."""
+        return F.schema_of_variant(self.v)
+
+    def self_string(self) -> Column:
+        return F.variant_get(self.v, "$", "string")
+
+    def self_number(self) -> Column:
+        """The variant itself as a double when it is a number or a string holding one."""
+        kind = F.schema_of_variant(self.v)
+        numeric = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
+        text = F.variant_get(self.v, "$", "string")
+        from_text = F.when(text.rlike(JSON_NUMBER), text.try_cast("double"))
+        return F.when(numeric, F.try_variant_get(self.v, "$", "double")) \
+            .when(kind == "STRING", from_text)
+
     @staticmethod
     def is_whole(number: Column) -> Column:
         return number == F.floor(number)

@@ -27,18 +27,36 @@ _LOWEST = -(2 ** 63)
 
 
 def _decode(changelog: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
-    staged = changelog.withColumn("_v", F.try_parse_json(F.col("value").cast("string")))
+    # Staged projections: each message is parsed once, each field looked up
+    # once and typed once; the checks then only compare small columns.
+    base = ["seq", "batch_id", "value"]
+    parsed = changelog.select(*base, F.try_parse_json(F.col("value").cast("string")).alias("_v"))
     j = json_checks(F.col("_v"))
-    checks: list[tuple[Column, str]] = [(F.col("_v").isNull(), "not JSON"),
-                                        (~j.is_object(), "not a JSON object")]
+    looked_up = parsed.select(
+        *base, F.col("_v").isNull().alias("_not_json"), j.is_object().alias("_object"),
+        *[j.field(name).alias(f"_f_{name}") for name, _ in fields])
+    typed_cols = []
+    for name, kind in fields:
+        f = json_checks(F.col(f"_f_{name}"))
+        typed_cols.append((F.col(f"_f_{name}").isNull() | F.is_variant_null(F.col(f"_f_{name}")))
+                          .alias(f"_missing_{name}"))
+        if kind == "text":
+            typed_cols.append(f.self_kind().alias(f"_kind_{name}"))
+            typed_cols.append(f.self_string().alias(name))
+        else:
+            typed_cols.append(f.self_number().alias(name))
+    typed = looked_up.select(*base, "_not_json", "_object", *typed_cols)
+
+    checks: list[tuple[Column, str]] = [(F.col("_not_json"), "not JSON"),
+                                        (~F.col("_object"), "not a JSON object")]
     values: dict[str, Column] = {}
     for name, kind in fields:
-        checks.append((j.missing(name), f"missing field {name}"))
+        checks.append((F.col(f"_missing_{name}"), f"missing field {name}"))
         if kind == "text":
-            checks.append((~j.is_string(name), f"wrong type of {name}"))
-            values[name] = j.string(name)
+            checks.append((F.col(f"_kind_{name}") != "STRING", f"wrong type of {name}"))
+            values[name] = F.col(name)
             continue
-        number = j.number(name)
+        number = F.col(name)
         checks.append((number.isNull(), f"wrong type of {name}"))
         if kind == "count":
             checks.append((~json_checks.is_whole(number), f"{name} is not a whole number"))
@@ -49,8 +67,7 @@ def _decode(changelog: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     reason = F.when(checks[0][0], F.lit(checks[0][1]))
     for cond, text in checks[1:]:
         reason = reason.when(cond, F.lit(text))
-    return staged.select("seq", "batch_id", "value", reason.alias("reason"),
-                         *[v.alias(k) for k, v in values.items()])
+    return typed.select(*base, reason.alias("reason"), *[v.alias(k) for k, v in values.items()])
 
 
 def decode_event_updates(changelog: DataFrame) -> DataFrame:
@@ -63,77 +80,104 @@ def decode_topic_updates(changelog: DataFrame) -> DataFrame:
     return _decode(changelog, TOPIC_UPDATE_FIELDS)
 
 
-def accepted(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull()).drop("reason", "value")
+def _accepted(updates: DataFrame, before: Column | None = None) -> Column:
+    """Whether a row is applied: decoded without a reason, and before ``before``.
 
+    Decoded rows are never filtered directly: a filter on ``reason`` would
+    be pushed below the decoding and repeat the parsing per reference.
+    Folds instead aggregate conditionally and keep keys with an accepted row.
+    """
+    ok = F.col("reason").isNull() if "reason" in updates.columns else F.lit(True)
+    if before is not None:
+        ok = ok & (before.isNull() | (F.col("seq") < before))
+    return ok
 
-def rejects(decoded: DataFrame) -> DataFrame:
-    """The quarantine: one row per rejected message (copies collapse)."""
-    return decoded.where(F.col("reason").isNotNull()) \
-        .select("seq", "batch_id", "value", "reason").distinct()
 
+def rejects(decoded: DataFrame) -> DataFrame:
+    """The quarantine: one row per rejected message, copies collapsed by seq.
 
-def before_first_reject(decoded: DataFrame) -> DataFrame:
-    """Accepted messages positioned before the first rejected one: what an
-    in-order consumer applies before it stops at the bad message."""
-    first_bad = decoded.where(F.col("reason").isNotNull()).select(F.min("seq")).scalar()
-    return accepted(decoded.where(first_bad.isNull() | (F.col("seq") < first_bad)))
+    Accepted messages only carry their seq through the shuffle.
+    """
+    bad = F.col("reason").isNotNull()
+    per_seq = decoded.groupBy("seq").agg(
+        F.max_by(F.struct("batch_id", "value", "reason"), F.when(bad, F.col("seq"))).alias("_r"),
+        F.count(F.when(bad, 1)).alias("_bad"))
+    return per_seq.where(F.col("_bad") > 0).select("seq", "_r.batch_id", "_r.value", "_r.reason")
 
 
-def first_reject_seq(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNotNull()).select(F.min("seq").alias("seq"))
+def first_reject_seq(decoded: DataFrame) -> Column:
+    """Seq of the first rejected message (null if none), as a scalar subquery."""
+    return decoded.select(F.min(F.when(F.col("reason").isNotNull(), F.col("seq")))).scalar()
 
 
-def fold_event_updates(updates: DataFrame, base: DataFrame | None = None) -> DataFrame:
+def fold_event_updates(updates: DataFrame, base: DataFrame | None = None,
+                       before: Column | None = None) -> DataFrame:
     """Upsert event updates into a current table (``base``, may be absent).
 
     Per event: a row already in ``base`` keeps its descriptive columns, a
-    new event takes them from its earliest update; yes and no come from the
-    latest update, replacing, never adding.  ``updates`` may be raw accepted
-    messages (``seq``) or per-batch compactions (``first_seq``/``last_seq``);
-    the fold is associative and idempotent, so batches can be applied in
-    any grouping and replayed.  One shuffle on ``event_id``.
+    new event takes them from its earliest accepted update; yes and no come
+    from the latest accepted update, replacing, never adding.  ``updates``
+    may be decoded messages (with ``reason``; only accepted ones apply,
+    and with ``before`` only those positioned before it) or per-batch
+    folds (``first_seq``/``last_seq``).  The fold is associative and
+    idempotent, so batches can be applied in any grouping and replayed.
+    One shuffle on ``event_id``.
     """
+    ok = _accepted(updates, before)
     if "first_seq" not in updates.columns:
         updates = updates.withColumn("first_seq", F.col("seq")).withColumn("last_seq", F.col("seq"))
-    parts = [updates.select(*STORED_EVENT_COLUMNS, F.lit(1).alias("_prio"), "first_seq", "last_seq")]
+    parts = [updates.select(*STORED_EVENT_COLUMNS, F.lit(1).alias("_prio"), "first_seq", "last_seq",
+                            ok.alias("_ok"))]
     if base is not None:
         last = F.col("last_seq") if "last_seq" in base.columns else F.lit(None).cast("long")
         parts.append(base.select(*STORED_EVENT_COLUMNS, F.lit(0).alias("_prio"),
-                                 F.lit(None).cast("long").alias("first_seq"), last.alias("last_seq")))
+                                 F.lit(None).cast("long").alias("first_seq"), last.alias("last_seq"),
+                                 F.lit(True).alias("_ok")))
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    ok = F.col("_ok")
     folded = both.groupBy("event_id").agg(
-        F.min_by(F.struct(*STORED_EVENT_DESCRIPTIVE), F.struct("_prio", "first_seq")).alias("_d"),
-        F.max_by(F.struct("yes", "no"), F.coalesce(F.col("last_seq"), F.lit(_LOWEST))).alias("_c"),
-        F.min("first_seq").alias("first_seq"),
-        F.max("last_seq").alias("last_seq"),
+        F.min_by(F.struct(*STORED_EVENT_DESCRIPTIVE), F.when(ok, F.struct("_prio", "first_seq")))
+        .alias("_d"),
+        F.max_by(F.struct("yes", "no"), F.when(ok, F.coalesce(F.col("last_seq"), F.lit(_LOWEST))))
+        .alias("_c"),
+        F.min(F.when(ok, F.col("first_seq"))).alias("first_seq"),
+        F.max(F.when(ok, F.col("last_seq"))).alias("last_seq"),
+        F.count(F.when(ok, 1)).alias("_n"),
     )
-    return folded.select("event_id", *[F.col(f"_d.{c}").alias(c) for c in STORED_EVENT_DESCRIPTIVE],
-                         "_c.yes", "_c.no", "first_seq", "last_seq")
+    return folded.where(F.col("_n") > 0).select(
+        "event_id", *[F.col(f"_d.{c}").alias(c) for c in STORED_EVENT_DESCRIPTIVE],
+        "_c.yes", "_c.no", "first_seq", "last_seq")
 
 
-def fold_topic_updates(updates: DataFrame, base: DataFrame | None = None) -> DataFrame:
-    """Upsert topic updates: per exact (country, topic_name) the latest count
-    replaces the stored one; new keys are inserted; others are kept."""
+def fold_topic_updates(updates: DataFrame, base: DataFrame | None = None,
+                       before: Column | None = None) -> DataFrame:
+    """Upsert topic updates: per exact (country, topic_name) the latest
+    accepted count replaces the stored one; new keys are inserted; others
+    are kept."""
+    ok = _accepted(updates, before)
     if "last_seq" not in updates.columns:
         updates = updates.withColumn("last_seq", F.col("seq"))
-    parts = [updates.select("country", "topic_name", "count", "last_seq")]
+    parts = [updates.select("country", "topic_name", "count", "last_seq", ok.alias("_ok"))]
     if base is not None:
         last = F.col("last_seq") if "last_seq" in base.columns else F.lit(None).cast("long")
-        parts.append(base.select("country", "topic_name", "count", last.alias("last_seq")))
+        parts.append(base.select("country", "topic_name", "count", last.alias("last_seq"),
+                                 F.lit(True).alias("_ok")))
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return both.groupBy("country", "topic_name").agg(
-        F.max_by("count", F.coalesce(F.col("last_seq"), F.lit(_LOWEST))).alias("count"),
-        F.max("last_seq").alias("last_seq"))
+    ok = F.col("_ok")
+    folded = both.groupBy("country", "topic_name").agg(
+        F.max_by("count", F.when(ok, F.coalesce(F.col("last_seq"), F.lit(_LOWEST)))).alias("count"),
+        F.max(F.when(ok, F.col("last_seq"))).alias("last_seq"),
+        F.count(F.when(ok, 1)).alias("_n"))
+    return folded.where(F.col("_n") > 0).drop("_n")
 
 
 def compact_event_changelog(changelog: DataFrame) -> DataFrame:
     """One row per event from accepted messages alone, with ``last_seq``."""
-    return fold_event_updates(accepted(decode_event_updates(changelog)))
+    return fold_event_updates(decode_event_updates(changelog))
 
 
 def compact_topic_changelog(changelog: DataFrame) -> DataFrame:
-    return fold_topic_updates(accepted(decode_topic_updates(changelog)))
+    return fold_topic_updates(decode_topic_updates(changelog))
 
 
 def encode_event_changelog(tallies: DataFrame) -> DataFrame:

@@ -127,24 +127,24 @@ def topic_changelog_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_changelog_compact_job(spark: SparkSession, folder: str) -> DataFrame:
-    folded = cl.fold_event_updates(cl.accepted(_event_changelog(spark, folder)))
+    folded = cl.fold_event_updates(_event_changelog(spark, folder))
     return folded.select(*STORED_EVENT_COLUMNS, "last_seq")
 
 
 def topic_changelog_compact_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.fold_topic_updates(cl.accepted(_topic_changelog(spark, folder)))
+    return cl.fold_topic_updates(_topic_changelog(spark, folder))
 
 
 def event_changelog_upsert_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The current event table after the whole changelog, as one batch fold."""
     base = read_table(spark, folder, "event_current")
-    folded = cl.fold_event_updates(cl.accepted(_event_changelog(spark, folder)), base)
+    folded = cl.fold_event_updates(_event_changelog(spark, folder), base)
     return folded.select(*STORED_EVENT_COLUMNS)
 
 
 def topic_changelog_upsert_batch(spark: SparkSession, folder: str) -> DataFrame:
     base = read_table(spark, folder, "topic_current")
-    folded = cl.fold_topic_updates(cl.accepted(_topic_changelog(spark, folder)), base)
+    folded = cl.fold_topic_updates(_topic_changelog(spark, folder), base)
     return folded.select("country", "topic_name", "count")
 
 

@@ -28,7 +28,7 @@ from rsvpflow.sources.tables import read_table
 from rsvpflow.streaming import jobs, sinks, stateful
 from rsvpflow.streaming.stores import latest_batch, read_store
 
-ROWS_PER_BATCH = 2000
+ROWS_PER_BATCH = 20000
 # A published changelog batch is a handful of files; its consumer takes many per batch.
 CHANGELOG_FILES_PER_BATCH = 64
 

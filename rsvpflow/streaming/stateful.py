@@ -18,7 +18,7 @@ from rsvpflow.operators.live import DROP, LIMIT, buffer_size
 from rsvpflow.operators.rankings import top_k
 from rsvpflow.operators.upsert import fold_concat
 from rsvpflow.streaming.sinks import Sink
-from rsvpflow.streaming.stores import latest_batch, read_store, write_batch
+from rsvpflow.streaming.stores import previous_batch, read_store, write_batch
 
 
 def top_k_sink(store: str, schema: T.StructType, key: str, order: Callable[[], list[Column]],
@@ -31,7 +31,7 @@ def top_k_sink(store: str, schema: T.StructType, key: str, order: Callable[[], l
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = latest_batch(spark, store, schema, before=batch_id).select(*schema.fieldNames())
+        prev = previous_batch(spark, store, schema, batch_id).select(*schema.fieldNames())
         prev = prev.drop("rank").withColumn("_prio", F.lit(0))
         changed = batch.select(*prev.columns[:-1]).withColumn("_prio", F.lit(1))
         both = prev.unionByName(changed)
@@ -56,12 +56,13 @@ def buffer_sink(store: str, schema: T.StructType, limit: int = LIMIT, drop: int
     """
     buffer_store, meta_store = f"{store}/buffer", f"{store}/meta"
     columns = schema.fieldNames()
+    buffer_schema = T.StructType([T.StructField("rank", T.IntegerType())] + schema.fields)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
-            meta = latest_batch(spark, meta_store, _META, before=batch_id).collect()
+            meta = previous_batch(spark, meta_store, _META, batch_id).collect()
             accepted_before, high_before = (meta[0]["accepted"], meta[0]["high_seq"]) if meta else (0, None)
             is_new = F.col("seq") > F.lit(high_before if high_before is not None else -(2 ** 63))
             new = batch.where(is_new)
@@ -70,9 +71,7 @@ def buffer_sink(store: str, schema: T.StructType, limit: int = LIMIT, drop: int
             accepted = accepted_before + stats["n"]
             highs = [v for v in (high_before, stats["high"]) if v is not None]
             high = max(highs) if highs else None
-            prev = latest_batch(spark, buffer_store, T.StructType([T.StructField("rank", T.IntegerType())]
-                                                                  + schema.fields),
-                                before=batch_id).select(*columns)
+            prev = previous_batch(spark, buffer_store, buffer_schema, batch_id).select(*columns)
             candidates = prev.unionByName(new.select(*columns))
             kept = top_k(candidates, [F.desc("seq")], limit) \
                 .where(F.col("rank") <= buffer_size(F.lit(accepted), limit, drop))
@@ -122,12 +121,13 @@ def changelog_upsert_sink(store: str, decode: Callable[[DataFrame], DataFrame],
         try:
             first_bad = None
             if strict:
-                first_bad = decoded.where(F.col("reason").isNotNull()).agg(F.min("seq")).collect()[0][0]
-                good = decoded if first_bad is None else decoded.where(F.col("seq") < F.lit(first_bad))
+                first_bad = decoded.agg(F.min(F.when(F.col("reason").isNotNull(), F.col("seq")))) \
+                    .collect()[0][0]
+                before = None if first_bad is None else F.lit(first_bad)
+                write_batch(fold(decoded, None, before), f"{store}/updates", batch_id)
             else:
                 write_batch(cl.rejects(decoded), f"{store}/quarantine", batch_id)
-                good = decoded
-            write_batch(fold(cl.accepted(good)), f"{store}/updates", batch_id)
+                write_batch(fold(decoded), f"{store}/updates", batch_id)
         finally:
             decoded.unpersist()
         if first_bad is not None:

@@ -48,3 +48,20 @@ def latest_batch(spark: SparkSession, store: str, schema: T.StructType,
         rows = rows.where(F.col("batch_id") < F.lit(before))
     newest = rows.select(F.max("batch_id")).scalar()
     return rows.where(F.col("batch_id") == newest)
+
+
+def previous_batch(spark: SparkSession, store: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The snapshot written by the batch before ``batch_id``.
+
+    Micro-batch ids are consecutive and every batch writes its snapshot
+    before it commits, so the previous folder is read directly; listing
+    every earlier batch is only the fallback.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], with_batch_id(schema))
+    try:
+        return spark.read.schema(with_batch_id(schema)).parquet(batch_folder(store, batch_id - 1))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return latest_batch(spark, store, schema, before=batch_id)

@@ -75,8 +75,7 @@ def test_upsert_replaces_counts_and_keeps_first_descriptive_values(spark):
     log = _log(spark, [_msg(yes=5, event_name="New"), _msg(yes=6, no=2, event_name="Newer"),
                        _msg(event_id="e2", yes=1, event_name="First"),
                        _msg(event_id="e2", yes=2, event_name="Second")])
-    out = {r.event_id: r for r in cl.fold_event_updates(cl.accepted(cl.decode_event_updates(log)),
-                                                          base).collect()}
+    out = {r.event_id: r for r in cl.fold_event_updates(cl.decode_event_updates(log), base).collect()}
     assert (out["e1"].group_city, out["e1"].event_name, out["e1"].yes, out["e1"].no) == \
         ("Old Town", "Old", 6, 2)
     assert (out["e2"].event_name, out["e2"].yes) == ("First", 2)
@@ -85,17 +84,18 @@ def test_upsert_replaces_counts_and_keeps_first_descriptive_values(spark):
 
 def test_replaying_the_changelog_changes_nothing(spark):
     log = _log(spark, [_msg(yes=5), _msg(yes=7)])
-    once = cl.fold_event_updates(cl.accepted(cl.decode_event_updates(log)))
-    twice = cl.fold_event_updates(cl.accepted(cl.decode_event_updates(log.unionByName(log))))
+    once = cl.fold_event_updates(cl.decode_event_updates(log))
+    twice = cl.fold_event_updates(cl.decode_event_updates(log.unionByName(log)))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
 def test_strict_consumer_applies_only_messages_before_the_first_reject(spark):
     log = _log(spark, [_msg(yes=5), _msg(event_id="e2"), "ping", _msg(yes=9), "[]"])
     decoded = cl.decode_event_updates(log)
-    applied = cl.fold_event_updates(cl.before_first_reject(decoded)).collect()
+    first_bad = cl.first_reject_seq(decoded)
+    applied = cl.fold_event_updates(decoded, before=first_bad).collect()
     assert sorted((r.event_id, r.yes) for r in applied) == [("e1", 5), ("e2", 3)]
-    assert cl.first_reject_seq(decoded).first().seq == 2
+    assert spark.range(1).select(first_bad.alias("s")).first().s == 2
 
 
 @settings(max_examples=6, deadline=None)
@@ -104,13 +104,13 @@ def test_strict_consumer_applies_only_messages_before_the_first_reject(spark):
        st.lists(st.integers(1, 11), max_size=4))
 def test_any_split_into_batches_gives_the_same_table(spark, updates, cuts):
     values = [_msg(event_id=e, yes=y) for e, y in updates]
-    whole = cl.fold_event_updates(cl.accepted(cl.decode_event_updates(_log(spark, values))))
+    whole = cl.fold_event_updates(cl.decode_event_updates(_log(spark, values)))
     log = _log(spark, values)
     edges = sorted({0, len(values), *[c for c in cuts if c < len(values)]})
     table = None
     for low, high in zip(edges, edges[1:]):
         part = log.where((log.seq >= low) & (log.seq < high))
-        table = cl.fold_event_updates(cl.accepted(cl.decode_event_updates(part)), table)
+        table = cl.fold_event_updates(cl.decode_event_updates(part), table)
     expected = {}
     for e, y in updates:
         expected[e] = y

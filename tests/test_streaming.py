@@ -100,7 +100,7 @@ def test_strict_upsert_stops_at_the_first_reject(spark, smoke_dir):
     log = read_table(spark, smoke_dir, "event_changelog")
     decoded = cl.decode_event_updates(log)
     base = read_table(spark, smoke_dir, "event_current")
-    expected = cl.fold_event_updates(cl.before_first_reject(decoded), base) \
+    expected = cl.fold_event_updates(decoded, base, cl.first_reject_seq(decoded)) \
         .select(*S.STORED_EVENT_COLUMNS)
     got = streams.event_changelog_to_current_strict(spark, smoke_dir, rows_per_batch=20)
     assert _rows(got) == _rows(expected)
