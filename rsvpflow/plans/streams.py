@@ -29,6 +29,9 @@ from rsvpflow.streaming import jobs, sinks, stateful
 from rsvpflow.streaming.stores import latest_batch, read_store
 
 ROWS_PER_BATCH = 20000
+# Stored folds (current tables, the concatenating upsert) are compacted into
+# a base snapshot every this many micro-batches.
+COMPACT_EVERY = 8
 # A published changelog batch is a handful of files; its consumer takes many per batch.
 CHANGELOG_FILES_PER_BATCH = 64
 
@@ -282,7 +285,8 @@ def stream_upsert_concat(spark: SparkSession, folder: str,
     """The concatenating upsert applied batch by batch into a stored table."""
     ws = Workspace(spark, "stream-concat")
     inserts = concat_inserts(_rsvp_stream(spark, folder, ws, rows_per_batch))
-    jobs.run(jobs.start_batches(inserts, ws.checkpoint("concat"), stateful.concat_sink(ws.path("concat"))))
+    sink = stateful.concat_sink(ws.path("concat"), COMPACT_EVERY)
+    jobs.run(jobs.start_batches(inserts, ws.checkpoint("concat"), sink))
     return stateful.concat_table(spark, ws.path("concat"))
 
 
@@ -290,7 +294,8 @@ def stream_upsert_concat(spark: SparkSession, folder: str,
 
 def _event_upsert(spark, ws, messages, base, strict=False):
     sink = stateful.changelog_upsert_sink(ws.path("current_events"), cl.decode_event_updates,
-                                          cl.fold_event_updates, strict)
+                                          cl.fold_event_updates, strict, EVENT_UPDATES, base,
+                                          COMPACT_EVERY)
     query = jobs.start_batches(messages, ws.checkpoint("current_events"), sink)
     stopped_at = _run_strict(query) if strict else jobs.run(query)
     current = stateful.current_table(spark, ws.path("current_events"), EVENT_UPDATES,
@@ -300,7 +305,8 @@ def _event_upsert(spark, ws, messages, base, strict=False):
 
 def _topic_upsert(spark, ws, messages, base, strict=False):
     sink = stateful.changelog_upsert_sink(ws.path("current_topics"), cl.decode_topic_updates,
-                                          cl.fold_topic_updates, strict)
+                                          cl.fold_topic_updates, strict, TOPIC_UPDATES, base,
+                                          COMPACT_EVERY)
     query = jobs.start_batches(messages, ws.checkpoint("current_topics"), sink)
     stopped_at = _run_strict(query) if strict else jobs.run(query)
     current = stateful.current_table(spark, ws.path("current_topics"), TOPIC_UPDATES,

@@ -55,7 +55,10 @@ def frame_parse_rejects(frames: DataFrame) -> DataFrame:
     reason = (F.when(F.col("not_json"), F.lit("not complete JSON"))
               .when(~F.col("is_object"), F.lit("not a JSON object"))
               .when(F.col("bad_type"), F.lit("field with unfitting type")))
-    return checked.select("seq", "payload", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # Each frame yields zero or one reject row.  Unlike a filter on the
+    # reason, this is not pushed below the parse, so each payload is parsed once.
+    row = F.struct("seq", "payload", reason.alias("reason"))
+    return checked.select(F.inline(F.filter(F.array(row), lambda r: r["reason"].isNotNull())))
 
 
 def read_json_lines(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:

@@ -18,7 +18,7 @@ from rsvpflow.operators.live import DROP, LIMIT, buffer_size
 from rsvpflow.operators.rankings import top_k
 from rsvpflow.operators.upsert import fold_concat
 from rsvpflow.streaming.sinks import Sink
-from rsvpflow.streaming.stores import previous_batch, read_store, write_batch
+from rsvpflow.streaming.stores import previous_batch, read_store, snapshot_since, write_batch
 
 
 def top_k_sink(store: str, schema: T.StructType, key: str, order: Callable[[], list[Column]],
@@ -82,19 +82,41 @@ def buffer_sink(store: str, schema: T.StructType, limit: int = LIMIT, drop: int
     return write
 
 
-def concat_sink(store: str) -> Sink:
-    """Fold each batch's inserts per key; the stored table folds the batches."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(fold_concat(batch), store, batch_id)
-    return write
+CONCAT_DELTA = T.StructType([T.StructField(c, T.StringType()) for c in ("customer_id", "name", "str")])
 
 
-CONCAT_DELTA = T.StructType([T.StructField(c, T.StringType()) for c in ("customer_id", "name", "str")])
+def _concat_state(spark, store: str, upto: int | None = None) -> DataFrame:
+    """Fold the newest base snapshot with the batches after it, newest first.
+
+    With ``upto`` (a compaction at that batch) only snapshots before it are
+    read, so the snapshot being written is never also read.
+    """
+    snapshot, since = snapshot_since(spark, store, CONCAT_DELTA, upto)
+
+    deltas = read_store(spark, f"{store}/updates", CONCAT_DELTA).where(F.col("batch_id") > F.lit(since))
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= F.lit(upto))
+    if snapshot is not None:
+        deltas = deltas.unionByName(snapshot.withColumn("batch_id", F.lit(since).cast("long")))
+    return fold_concat(deltas, order="batch_id")
+
+
+def concat_sink(store: str, compact_every: int = 0) -> Sink:
+    """Fold each batch's inserts per key; the stored table folds the batches.
+
+    Every ``compact_every`` batches the table so far is written as a base
+    snapshot, so reads fold only the snapshot and the batches after it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(fold_concat(batch), f"{store}/updates", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            write_batch(_concat_state(batch.sparkSession, store, batch_id), f"{store}/base", batch_id)
+    return write
 
 
 def concat_table(spark, store: str) -> DataFrame:
-    """The stored concatenating-upsert table: batches folded newest first."""
-    return fold_concat(read_store(spark, store, CONCAT_DELTA), order="batch_id")
+    """The stored concatenating-upsert table."""
+    return _concat_state(spark, store)
 
 
 class ChangelogRejected(RuntimeError):
@@ -105,8 +127,19 @@ class ChangelogRejected(RuntimeError):
         self.seq = seq
 
 
+def _folded(spark, store, schema, fold, base, upto=None):
+    # A compaction at ``upto`` reads only snapshots before it (see _concat_state).
+    snapshot, since = snapshot_since(spark, store, schema, upto)
+    updates = read_store(spark, f"{store}/updates", schema).where(F.col("batch_id") > F.lit(since))
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= F.lit(upto))
+    return fold(updates, snapshot if snapshot is not None else base)
+
+
 def changelog_upsert_sink(store: str, decode: Callable[[DataFrame], DataFrame],
-                          fold: Callable[[DataFrame], DataFrame], strict: bool = False) -> Sink:
+                          fold: Callable[..., DataFrame], strict: bool = False,
+                          schema: T.StructType | None = None, base: DataFrame | None = None,
+                          compact_every: int = 0) -> Sink:
     """Decode a batch of changelog messages and stage its upsert.
 
     Accepted messages are folded per key (latest totals, earliest
@@ -114,7 +147,9 @@ def changelog_upsert_sink(store: str, decode: Callable[[DataFrame], DataFrame],
     rejected ones go to ``quarantine`` with their seq and reason.  With
     ``strict`` the consumer applies the messages before the batch's first
     rejected one, then stops with an error naming its seq; a restart
-    re-runs the batch and stops at the same message.
+    re-runs the batch and stops at the same message.  Every
+    ``compact_every`` batches (with ``schema`` and the starting ``base``)
+    the current table is written as a base snapshot.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode(batch).persist()
@@ -130,13 +165,17 @@ def changelog_upsert_sink(store: str, decode: Callable[[DataFrame], DataFrame],
                 write_batch(fold(decoded), f"{store}/updates", batch_id)
         finally:
             decoded.unpersist()
+        if compact_every and schema is not None and (batch_id + 1) % compact_every == 0:
+            snapshot = _folded(batch.sparkSession, store, schema, fold, base, batch_id)
+            write_batch(snapshot, f"{store}/base", batch_id)
         if first_bad is not None:
             raise ChangelogRejected(first_bad)
     return write
 
 
 def current_table(spark, store: str, schema: T.StructType,
-                  fold: Callable[[DataFrame, DataFrame | None], DataFrame],
+                  fold: Callable[..., DataFrame],
                   base: DataFrame | None, columns: Sequence[str]) -> DataFrame:
-    """The current table: the base folded with every staged batch of updates."""
-    return fold(read_store(spark, f"{store}/updates", schema), base).select(*columns)
+    """The current table: the newest base snapshot (or the starting table)
+    folded with every staged batch after it."""
+    return _folded(spark, store, schema, fold, base).select(*columns)

@@ -65,3 +65,16 @@ def previous_batch(spark: SparkSession, store: str, schema: T.StructType, batch_
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return latest_batch(spark, store, schema, before=batch_id)
+
+
+def snapshot_since(spark: SparkSession, store: str, schema: T.StructType,
+                   below: int | None = None) -> tuple[DataFrame | None, int]:
+    """The newest base snapshot of a folded table (below batch ``below``) and
+    its batch id; ``(None, -1)`` before the first compaction."""
+    snapshots = read_store(spark, f"{store.rstrip('/')}/base", schema)
+    if below is not None:
+        snapshots = snapshots.where(F.col("batch_id") < F.lit(below))
+    newest = snapshots.agg(F.max("batch_id")).collect()[0][0]
+    if newest is None:
+        return None, -1
+    return snapshots.where(F.col("batch_id") == F.lit(newest)).drop("batch_id"), newest

@@ -124,3 +124,26 @@ def test_tails_each_see_every_new_row(spark, smoke_dir):
     from rsvpflow.sources.tables import read_table
     frames = read_table(spark, smoke_dir, "rsvp_frames")
     assert first.count() == frames.where((F.col("kind") == "text") & (F.col("seq") > 100)).count()
+
+
+def test_compacted_stores_equal_the_whole_fold(spark, smoke_dir, tmp_path):
+    from rsvpflow.operators.upsert import concat_inserts, upsert_concat
+    from rsvpflow.sources.tables import read_table
+    changelog = read_table(spark, smoke_dir, "event_changelog")
+    base = read_table(spark, smoke_dir, "event_current")
+    log = land_ordered_log(changelog, str(tmp_path / "changelog"), 15)
+    store = str(tmp_path / "current")
+    sink = stateful.changelog_upsert_sink(store, cl.decode_event_updates, cl.fold_event_updates,
+                                          schema=streams.EVENT_UPDATES, base=base, compact_every=2)
+    jobs.run(jobs.start_batches(read_log_stream(spark, log, S.CHANGELOG), str(tmp_path / "c1"), sink))
+    assert read_store(spark, f"{store}/base", streams.EVENT_UPDATES).select("batch_id").distinct().count() >= 2
+    got = stateful.current_table(spark, store, streams.EVENT_UPDATES, cl.fold_event_updates, base,
+                                 S.STORED_EVENT_COLUMNS)
+    assert _rows(got) == _rows(batch.event_changelog_upsert_batch(spark, smoke_dir))
+
+    rsvp_log = land_ordered_log(read_table(spark, smoke_dir, "rsvps"), str(tmp_path / "rsvps"), 150)
+    concat_store = str(tmp_path / "concat")
+    jobs.run(jobs.start_batches(concat_inserts(read_log_stream(spark, rsvp_log, S.RSVP)),
+                                str(tmp_path / "c2"), stateful.concat_sink(concat_store, 2)))
+    got = stateful.concat_table(spark, concat_store)
+    assert _rows(got) == _rows(upsert_concat(read_table(spark, smoke_dir, "rsvps")))
