@@ -15,28 +15,35 @@ from pyspark.sql import types as T
 
 def land_ordered_log(df: DataFrame, path: str, rows_per_file: int, order: str = "seq") -> str:
     """Append ``df`` to the log at ``path`` as files of about ``rows_per_file``
-    rows each, in ``order``.
+    rows each, in ``order`` (a whole-number column such as an arrival position).
 
     Used to replay a landed table through a streaming job (a backfill).
     Each file covers a contiguous range of ``order`` and is written by its
     own job, so file modification times follow the order and a file stream
     reader sees the files in sequence.  The source scan stays parallel with
     the range filter pushed down; only one file's rows meet in one task.
-    File bounds come from approximate quantiles, a handful of values.
+    Ranges split the span of ``order`` evenly, from one small aggregate.
     """
-    total = df.count()
-    files = max(1, -(-total // rows_per_file))
-    probabilities = [i / files for i in range(1, files)]
-    bounds = df.approxQuantile(order, probabilities, 0.5 / files) if files > 1 else []
-    edges = [None, *sorted(set(bounds)), None]
+    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
+                   F.count(F.lit(1)).alias("n")).first()
+    if not stats["n"]:
+        return path
+    files = max(1, -(-stats["n"] // rows_per_file))
+    lo, hi = stats["lo"], stats["hi"]
+    step = (hi - lo + 1) / files
+    bounds = sorted({lo + int(round(step * i)) for i in range(1, files)})
+    edges = [None, *bounds, None]
+    single_input = df.rdd.getNumPartitions() == 1
     for low, high in zip(edges, edges[1:]):
         cond = F.lit(True)
         if low is not None:
-            cond = cond & (F.col(order) > F.lit(low))
+            cond = cond & (F.col(order) >= F.lit(low))
         if high is not None:
-            cond = cond & (F.col(order) <= F.lit(high))
-        df.where(cond).repartition(1).sortWithinPartitions(order) \
-            .write.mode("append").parquet(path)
+            cond = cond & (F.col(order) < F.lit(high))
+        chunk = df.where(cond)
+        # One file per range: rows of a range from several input partitions
+        # meet in one task; a single input partition already writes one file.
+        (chunk if single_input else chunk.repartition(1)).write.mode("append").parquet(path)
     return path
 
 

@@ -53,3 +53,31 @@ def transform_to_sink(transform: Callable[[DataFrame], DataFrame], sink: Sink) -
     def write(batch: DataFrame, batch_id: int) -> None:
         sink(transform(batch), batch_id)
     return write
+
+
+def jdbc_append_sink(url: str, table: str, properties: dict[str, str] | None = None) -> Sink:
+    """Append each batch's rows, tagged with the batch id, to a database table.
+
+    Plain JDBC appends cannot replace a retried batch; the table should
+    carry ``batch_id`` so readers can drop a batch's repeated rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        writer = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write \
+            .format("jdbc").option("url", url).option("dbtable", table).mode("append")
+        for key, value in (properties or {}).items():
+            writer = writer.option(key, value)
+        writer.save()
+    return write
+
+
+def kafka_changelog_sink(options: dict[str, str], topic: str, keys: Sequence[str],
+                         encode: Callable[[DataFrame], DataFrame]) -> Sink:
+    """Publish changed totals to a Kafka topic, keyed by the aggregate key so
+    that each key's messages stay in order within one partition."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        messages = encode(batch).select(F.to_json(F.struct(*keys)).alias("key"), "value")
+        writer = messages.write.format("kafka").option("topic", topic)
+        for key, value in options.items():
+            writer = writer.option(key, value)
+        writer.save()
+    return write
