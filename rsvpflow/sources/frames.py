@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
+from rsvpflow.functions.json_codec import unfitting
 from rsvpflow.schemas import RSVP_COLUMNS, RSVP_WIRE
 
 TEXT_KIND = "text"
@@ -33,10 +32,6 @@ def parse_rsvps(log: DataFrame, value: str = "value") -> DataFrame:
     return log.select("seq", parsed.alias("r")).select("seq", *[f"r.{c}" for c in RSVP_COLUMNS[1:]])
 
 
-_CORRUPT = "_corrupt_record"
-_CHECK_SCHEMA = T.StructType(RSVP_WIRE.fields + [T.StructField(_CORRUPT, T.StringType())])
-
-
 def frame_parse_rejects(frames: DataFrame) -> DataFrame:
     """Text frames that are not one complete JSON object, or whose known
     fields have an unfitting JSON type: whole numbers for bigint fields,
@@ -44,13 +39,13 @@ def frame_parse_rejects(frames: DataFrame) -> DataFrame:
     String fields take any value, null always fits, and unknown or absent
     fields are fine.  Returns ``(seq, payload, reason)``.
     """
-    text = frames.where(F.col("kind") == TEXT_KIND).select("seq", "payload")
-    variant = F.try_parse_json("payload")
+    text = frames.where(F.col("kind") == TEXT_KIND) \
+        .select("seq", "payload", F.try_parse_json("payload").alias("_v"))
     checked = text.select(
         "seq", "payload",
-        variant.isNull().alias("not_json"),
-        F.schema_of_variant(variant).startswith("OBJECT").alias("is_object"),
-        F.from_json("payload", _CHECK_SCHEMA)[_CORRUPT].isNotNull().alias("bad_type"),
+        F.col("_v").isNull().alias("not_json"),
+        F.schema_of_variant("_v").startswith("OBJECT").alias("is_object"),
+        unfitting(F.col("_v"), RSVP_WIRE).alias("bad_type"),
     )
     reason = (F.when(F.col("not_json"), F.lit("not complete JSON"))
               .when(~F.col("is_object"), F.lit("not a JSON object"))

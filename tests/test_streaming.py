@@ -1,5 +1,7 @@
 """Streaming jobs: restarts, retried batches and agreement with batch results."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rsvpflow import schemas as S
@@ -147,3 +149,50 @@ def test_compacted_stores_equal_the_whole_fold(spark, smoke_dir, tmp_path):
                                 str(tmp_path / "c2"), stateful.concat_sink(concat_store, 2)))
     got = stateful.concat_table(spark, concat_store)
     assert _rows(got) == _rows(upsert_concat(read_table(spark, smoke_dir, "rsvps")))
+
+
+def _write_tables(spark, folder, rows):
+    rsvps(spark, rows).write.parquet(f"{folder}/rsvps.parquet")
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.integers(4, 25), st.integers(0, 2 ** 16))
+def test_any_micro_batch_split_gives_the_batch_table(spark, tmp_path_factory, rows_per_batch, seed):
+    import random
+    rng = random.Random(seed)
+    rows = [rsvp(i, event_id=rng.choice(["e1", "e2", "e3", None]),
+                 response=rng.choice(["yes", "no", "YES", None]),
+                 topics=rng.choice([["Jazz"], ["Jazz", "Jazz"], [None], None, []]),
+                 city=rng.choice(["A", None])) for i in range(40)]
+    folder = str(tmp_path_factory.mktemp("tables"))
+    _write_tables(spark, folder, rows)
+    df = rsvps(spark, rows)
+    tallies = event_tallies(df).dropna()
+    expected = tallies.select("event_id", "group_country", "group_city", "group_id", "group_name",
+                              F.col("group_lon").cast("float"), F.col("group_lat").cast("float"),
+                              "event_name", F.col("yes").cast("int"), F.col("no").cast("int"))
+    got = streams.rsvps_to_current_events(spark, folder, rows_per_batch=rows_per_batch)
+    assert _rows(got) == _rows(expected)
+    from rsvpflow.operators.tallies import topic_counts
+    counts = topic_counts(df).dropna().select("country", "topic_name", F.col("count").cast("int"))
+    assert _rows(streams.rsvps_to_current_topics(spark, folder, rows_per_batch=rows_per_batch)) == \
+        _rows(counts)
+
+
+def test_raw_log_resumes_without_loss_or_repeats(spark, smoke_dir, tmp_path):
+    from rsvpflow.sources.frames import text_frames
+    from rsvpflow.sources.logs import read_log
+    from rsvpflow.sources.tables import read_table
+    frames = read_table(spark, smoke_dir, "rsvp_frames")
+    feed, raw, ckpt = str(tmp_path / "feed"), str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    land_ordered_log(frames.where(F.col("seq") < 120), feed, 50)
+    jobs.run(jobs.raw_log_job(read_log_stream(spark, feed, S.FRAMES), raw, ckpt))
+    land_ordered_log(frames.where(F.col("seq") >= 120), feed, 50)
+    jobs.run(jobs.raw_log_job(read_log_stream(spark, feed, S.FRAMES), raw, ckpt))
+    assert _rows(read_log(spark, raw, S.RAW_LOG)) == _rows(text_frames(frames))
+
+
+def test_json_lines_scan_infers_the_schema(spark, smoke_dir):
+    df = streams.json_file_scan(spark, smoke_dir)
+    assert {"event", "group", "member", "rsvp_id"} <= set(df.columns)
+    assert dict(df.dtypes)["rsvp_id"] == "bigint"
