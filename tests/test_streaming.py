@@ -196,3 +196,37 @@ def test_json_lines_scan_infers_the_schema(spark, smoke_dir):
     df = streams.json_file_scan(spark, smoke_dir)
     assert {"event", "group", "member", "rsvp_id"} <= set(df.columns)
     assert dict(df.dtypes)["rsvp_id"] == "bigint"
+
+
+def test_every_sink_ignores_a_repeated_batch(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from rsvpflow.operators.upsert import concat_inserts
+    from rsvpflow.operators.tallies import topic_counts
+    df = rsvps(spark, [rsvp(i, event_id=f"e{i % 2}", topics=["Jazz"]) for i in range(6)])
+    tallies = event_tallies(df)
+    firsts = jobs.first_records(df, {"rsvp_id": "rsvp_id", "seq": "seq"})
+    pair = T.StructType([T.StructField("rsvp_id", T.LongType()), T.StructField("seq", T.LongType())])
+    changelog = spark.createDataFrame(
+        [(0, 0, '{"country": "us", "topic_name": "Jazz", "count": 3}'), (1, 0, "ping")],
+        "seq long, batch_id long, value string")
+    cases = [
+        (sinks.history_sink(str(tmp_path / "h")), tallies, [str(tmp_path / "h")]),
+        (sinks.changelog_sink(str(tmp_path / "c"), ["country", "topic_name"],
+                              cl.encode_topic_changelog), topic_counts(df), [str(tmp_path / "c")]),
+        (stateful.top_k_sink(str(tmp_path / "t"), streams.TOP_EVENTS, "event_id",
+                             lambda: [F.desc("yes"), F.asc("event_id")], 1), tallies,
+         [str(tmp_path / "t")]),
+        (stateful.buffer_sink(str(tmp_path / "b"), pair, limit=3, drop=2), firsts,
+         [str(tmp_path / "b/buffer"), str(tmp_path / "b/meta")]),
+        (stateful.concat_sink(str(tmp_path / "k"), 1), concat_inserts(df),
+         [str(tmp_path / "k/updates"), str(tmp_path / "k/base")]),
+        (stateful.changelog_upsert_sink(str(tmp_path / "u"), cl.decode_topic_updates,
+                                        cl.fold_topic_updates), changelog,
+         [str(tmp_path / "u/updates"), str(tmp_path / "u/quarantine")]),
+    ]
+    for sink, batch_df, stores in cases:
+        sink(batch_df, 0)
+        first = [_rows(spark.read.parquet(f"{s}/*")) for s in stores]
+        sink(batch_df, 0)
+        assert [_rows(spark.read.parquet(f"{s}/*")) for s in stores] == first
