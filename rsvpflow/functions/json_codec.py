@@ -9,13 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The JSON number grammar (RFC 8259), for numbers sent as strings.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-_WHOLE_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def encode_json(*columns: str | Column, keep_nulls: bool = False) -> Column:
@@ -86,32 +84,3 @@ class json_checks:
     def in_int_range(number: Column) -> Column:
         return number.between(INT_MIN, INT_MAX)
 
-
-def unfitting(variant: Column, dtype: T.DataType) -> Column:
-    """True when a parsed JSON value does not fit ``dtype``.
-
-    Null (JSON null or absent) always fits and strings take any value;
-    integral types need whole JSON numbers within 64 bits, fractional types
-    any number, structs objects whose known fields fit (unknown fields are
-    ignored) and arrays arrays whose elements fit.
-    """
-    present = variant.isNotNull() & ~F.is_variant_null(variant)
-    kind = F.schema_of_variant(variant)
-    if isinstance(dtype, T.StringType):
-        return F.lit(False)
-    if isinstance(dtype, T.IntegralType):
-        bad = ~kind.isin(*_WHOLE_KINDS)
-    elif isinstance(dtype, T.FractionalType):
-        bad = ~(kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL"))
-    elif isinstance(dtype, T.StructType):
-        bad = ~kind.startswith("OBJECT")
-        for field in dtype.fields:
-            child = F.variant_get(variant, f"$.{field.name}", "variant")
-            bad = bad | F.coalesce(unfitting(child, field.dataType), F.lit(False))
-    elif isinstance(dtype, T.ArrayType):
-        elements = F.try_variant_get(variant, "$", "array<variant>")
-        bad = ~kind.startswith("ARRAY") | F.coalesce(
-            F.exists(elements, lambda e: unfitting(e, dtype.elementType)), F.lit(False))
-    else:
-        raise TypeError(f"no JSON check for {dtype}")
-    return present & bad

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from rsvpflow.functions.json_codec import unfitting
+from pyspark.sql import types as T
+
 from rsvpflow.schemas import RSVP_COLUMNS, RSVP_WIRE
 
 TEXT_KIND = "text"
@@ -32,6 +33,13 @@ def parse_rsvps(log: DataFrame, value: str = "value") -> DataFrame:
     return log.select("seq", parsed.alias("r")).select("seq", *[f"r.{c}" for c in RSVP_COLUMNS[1:]])
 
 
+_CORRUPT = "_corrupt_record"
+_CHECK_SCHEMA = T.StructType(RSVP_WIRE.fields + [T.StructField(_CORRUPT, T.StringType())])
+# Explicit options keep the whole schema: without options Spark prunes a
+# parse down to the fields read, which would skip the type checks.
+_CHECK_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+
+
 def frame_parse_rejects(frames: DataFrame) -> DataFrame:
     """Text frames that are not one complete JSON object, or whose known
     fields have an unfitting JSON type: whole numbers for bigint fields,
@@ -45,7 +53,7 @@ def frame_parse_rejects(frames: DataFrame) -> DataFrame:
         "seq", "payload",
         F.col("_v").isNull().alias("not_json"),
         F.schema_of_variant("_v").startswith("OBJECT").alias("is_object"),
-        unfitting(F.col("_v"), RSVP_WIRE).alias("bad_type"),
+        F.from_json("payload", _CHECK_SCHEMA, _CHECK_OPTIONS)[_CORRUPT].isNotNull().alias("bad_type"),
     )
     reason = (F.when(F.col("not_json"), F.lit("not complete JSON"))
               .when(~F.col("is_object"), F.lit("not a JSON object"))
