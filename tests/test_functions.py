@@ -34,3 +34,15 @@ def test_name_initials(spark):
 def test_first_initial_only_first_word(spark):
     df = spark.createDataFrame([("Bo Diddley",)], "n string")
     assert df.select(name_initials(F.col("n"), 1).alias("i")).first().i == "B"
+
+
+def test_initials_match_a_plain_fold_on_landed_names(spark, data_dir):
+    from rsvpflow.plans.batch import name_initials_job
+
+    def initials(name):
+        if name is None:
+            return None
+        return "".join(w[0] for w in [p for p in name.strip().split(" ") if p][:3])
+
+    rows = name_initials_job(spark, f"{data_dir}/sf0.01").collect()
+    assert rows and all(r.initials == initials(r.member_name) for r in rows)

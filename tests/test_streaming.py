@@ -230,3 +230,21 @@ def test_every_sink_ignores_a_repeated_batch(spark, tmp_path):
         first = [_rows(spark.read.parquet(f"{s}/*")) for s in stores]
         sink(batch_df, 0)
         assert [_rows(spark.read.parquet(f"{s}/*")) for s in stores] == first
+
+
+def test_transform_runs_before_the_sink(spark, tmp_path):
+    store = str(tmp_path / "h")
+    sink = sinks.transform_to_sink(event_tallies, sinks.history_sink(store))
+    sink(rsvps(spark, [rsvp(0), rsvp(1)]), 7)
+    got = read_store(spark, store, S.EVENT_TALLY).collect()
+    assert [(r.event_id, r.yes, r.batch_id) for r in got] == [("e1", 2, 7)]
+
+
+def test_watermark_dedup_keeps_one_record_per_id_within_the_delay(spark, smoke_dir):
+    got = streams.stream_dedup_rsvps(spark, smoke_dir, delay="4 days", rows_per_batch=300)
+    expected = batch.distinct_valid_rsvps_job(spark, smoke_dir)
+    assert sorted({r.rsvp_id for r in got.collect()}) == sorted(r.rsvp_id for r in expected.collect())
+    # An id is passed on again only when its copies lie further apart than the delay.
+    spans = got.groupBy("rsvp_id").agg(F.count("*").alias("n"),
+                                       (F.max("mtime") - F.min("mtime")).alias("span"))
+    assert spans.where((F.col("n") > 1) & (F.col("span") < 4 * 86_400_000)).count() == 0
