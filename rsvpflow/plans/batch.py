@@ -104,6 +104,11 @@ def recent_rsvps_job(spark: SparkSession, folder: str, limit: int = live.LIMIT,
     return live.recent_rsvps(_rsvps(spark, folder), limit, drop)
 
 
+def raw_log_to_rsvps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole text frames parsed into RSVP rows with their arrival ``seq``."""
+    return _frames_rsvps(spark, folder)
+
+
 def frame_parse_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     return frame_parse_rejects(read_table(spark, folder, "rsvp_frames"))
 

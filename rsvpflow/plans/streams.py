@@ -9,6 +9,8 @@ same jobs read the live raw log or changelog instead of a replay.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -367,8 +369,8 @@ def topic_changelog_to_current_strict(spark: SparkSession, folder: str,
 
 def _log_stop(spark, table, seq):
     if seq is not None:
-        logger = spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("rsvpflow")
-        logger.warn(f"{table} upsert stopped at rejected changelog message seq {seq}")
+        logging.getLogger("rsvpflow").warning(
+            "%s upsert stopped at rejected changelog message seq %s", table, seq)
 
 
 def rsvps_to_current_events(spark: SparkSession, folder: str,
