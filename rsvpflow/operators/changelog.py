@@ -84,7 +84,7 @@ def _accepted(updates: DataFrame, before: Column | None = None) -> Column:
     """Whether a row is applied: decoded without a reason, and before ``before``.
 
     Decoded rows are never filtered directly: a filter on ``reason`` would
-    be pushed below the decoding and repeat the parsing per reference.
+    be pushed below the decoding and repeat the parsing for every use.
     Folds instead aggregate conditionally and keep keys with an accepted row.
     """
     ok = F.col("reason").isNull() if "reason" in updates.columns else F.lit(True)

@@ -48,3 +48,14 @@ def test_top_event_topics_pairs_each_event_with_its_country(spark):
     assert len(out) == 20
     assert {r.event_id for r in out} == {"e1", "e2"}
     assert max(r.topic_rank for r in out) == 10
+
+
+def test_ranked_outputs_arrive_in_order(spark, data_dir):
+    from rsvpflow.plans import batch
+    folder = f"{data_dir}/sf0.001"
+    for job, col in [(batch.top_events_job, "rank"), (batch.top_topics_job, "rank"),
+                     (batch.events_by_yes_job, "position"), (batch.topics_by_count_job, "position"),
+                     (batch.history_events_by_yes_job, "position"), (batch.recent_rsvps_job, "rank"),
+                     (batch.serve_trending_events_job, "rank")]:
+        values = [r[col] for r in job(spark, folder).collect()]
+        assert values == list(range(1, len(values) + 1)), job.__name__
