@@ -51,16 +51,23 @@ def test_top_k_refresh_equals_top_k_of_the_input_so_far(spark, tmp_path):
             for i in range(60)]
     df = rsvps(spark, rows)
     log = land_ordered_log(df, str(tmp_path / "log"), 15)
-    sink = stateful.top_k_sink(str(tmp_path / "top"), streams.TOP_EVENTS, "event_id",
-                               lambda: [F.desc_nulls_last("yes"), F.asc_nulls_last("event_id")], 3)
+    def order():
+        return [F.desc_nulls_last("yes"), F.asc_nulls_last("event_id")]
+
+    sink = stateful.top_k_sink(str(tmp_path / "top"), streams.TOP_EVENTS, "event_id", order, 3)
     jobs.run(jobs.start_update(event_tallies(read_log_stream(spark, log, S.RSVP)),
                                str(tmp_path / "ckpt"), sink))
-    got = latest_batch(spark, str(tmp_path / "top"), streams.TOP_EVENTS).orderBy("rank")
-    expected = event_tallies(df).orderBy(F.desc("yes"), "event_id").limit(3)
-    assert [r.event_id for r in got.collect()] == [r.event_id for r in expected.collect()]
+    snapshots = read_store(spark, str(tmp_path / "top"), streams.TOP_EVENTS)
+    batches = sorted(r.batch_id for r in snapshots.select("batch_id").distinct().collect())
+    assert batches == [0, 1, 2, 3]
+    for b in batches:
+        got = [r.event_id for r in snapshots.where(F.col("batch_id") == b).orderBy("rank").collect()]
+        seen = df.where(F.col("seq") < 15 * (b + 1))
+        expected = event_tallies(seen).orderBy(*order()).limit(3)
+        assert got == [r.event_id for r in expected.collect()]
 
 
-def test_live_buffer_across_batches_equals_batch_buffer(spark, tmp_path):
+def test_live_buffer_after_each_batch_equals_the_buffer_of_the_input_so_far(spark, tmp_path):
     rows = [rsvp(i, rsvp_id=(i % 9) + 1 if i < 30 else i, venue=(i % 5 != 0)) for i in range(80)]
     df = rsvps(spark, rows)
     log = land_ordered_log(df, str(tmp_path / "log"), 12)
@@ -72,8 +79,15 @@ def test_live_buffer_across_batches_equals_batch_buffer(spark, tmp_path):
     sink = stateful.buffer_sink(str(tmp_path / "buf"), schema, limit=10, drop=4)
     jobs.run(jobs.start_update(firsts, str(tmp_path / "ckpt"), sink))
     buffer_schema = T.StructType([T.StructField("rank", T.IntegerType())] + schema.fields)
-    got = latest_batch(spark, str(tmp_path / "buf/buffer"), buffer_schema).select("rank", "seq", "rsvp_id")
-    assert _rows(got) == _rows(recent_rsvps(df, limit=10, drop=4))
+    snapshots = read_store(spark, str(tmp_path / "buf/buffer"), buffer_schema)
+    batches = sorted(r.batch_id for r in snapshots.select("batch_id").distinct().collect())
+    assert len(batches) == 7
+    # 80 positions in 7 files of about 12: the files end at these positions.
+    ends = [round(80 / 7 * i) for i in range(1, 7)] + [80]
+    for b in batches:
+        got = snapshots.where(F.col("batch_id") == b).select("rank", "seq", "rsvp_id")
+        seen = df.where(F.col("seq") < ends[b])
+        assert _rows(got) == _rows(recent_rsvps(seen, limit=10, drop=4))
 
 
 def test_stream_jobs_match_batch_jobs(spark, smoke_dir):
