@@ -262,3 +262,28 @@ def test_watermark_dedup_keeps_one_record_per_id_within_the_delay(spark, smoke_d
     spans = got.groupBy("rsvp_id").agg(F.count("*").alias("n"),
                                        (F.max("mtime") - F.min("mtime")).alias("span"))
     assert spans.where((F.col("n") > 1) & (F.col("span") < 4 * 86_400_000)).count() == 0
+
+
+def test_published_totals_never_decrease_and_batches_hold_a_key_once(spark, smoke_dir, tmp_path):
+    import json
+
+    from rsvpflow.sources.tables import read_table
+    rows = read_table(spark, smoke_dir, "rsvps")
+    log = land_ordered_log(rows, str(tmp_path / "log"), 250)
+    changelog, history = str(tmp_path / "changelog"), str(tmp_path / "history")
+    sink = sinks.fan_out(sinks.history_sink(history),
+                         sinks.changelog_sink(changelog, ["event_id"], cl.encode_event_changelog))
+    jobs.run(jobs.start_update(event_tallies(read_log_stream(spark, log, S.RSVP)),
+                               str(tmp_path / "ckpt"), sink))
+    stored = read_store(spark, history, S.EVENT_TALLY)
+    assert stored.select("batch_id").distinct().count() == 4
+    assert stored.groupBy("batch_id", "event_id").count().where(F.col("count") > 1).count() == 0
+    messages = read_store(spark, changelog, streams.EVENT_MESSAGES).orderBy("seq").collect()
+    last = {}
+    for m in messages:
+        value = json.loads(m.value)
+        before = last.get(m.event_id, (0, 0))
+        assert value["yes"] >= before[0] and value["no"] >= before[1]
+        last[m.event_id] = (value["yes"], value["no"])
+    final = {r.event_id: (r.yes, r.no) for r in event_tallies(rows).collect()}
+    assert last == final
