@@ -70,22 +70,27 @@ def frames_to_top_events_job(spark: SparkSession, folder: str, k: int = 10) -> D
 
 
 def encode_event_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event tally as one JSON changelog message, null fields left out."""
     return cl.encode_event_changelog(event_tallies(_rsvps(spark, folder)))
 
 
 def encode_topic_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic count as one JSON changelog message, null fields left out."""
     return cl.encode_topic_changelog(topic_counts(_rsvps(spark, folder)))
 
 
 def approx_top_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Events holding at least 1% of all yes answers, with estimated counts."""
     return heavy_hitters.approx_top_events(_rsvps(spark, folder))
 
 
 def approx_topic_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Country and topic pairs holding at least 0.1% of all mentions, estimated."""
     return heavy_hitters.approx_topic_counts(_rsvps(spark, folder))
 
 
 def upsert_concat_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member and country, the event ids of their RSVPs joined newest first."""
     return upsert.upsert_concat(_rsvps(spark, folder))
 
 
@@ -96,11 +101,13 @@ def name_initials_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_valid_rsvps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid RSVPs, first valid record of each rsvp_id."""
     return live.distinct_valid_rsvps(_rsvps(spark, folder))
 
 
 def recent_rsvps_job(spark: SparkSession, folder: str, limit: int = live.LIMIT,
                      drop: int = live.DROP) -> DataFrame:
+    """The live buffer: newest valid distinct RSVPs, shedding rows past the limit."""
     return live.recent_rsvps(_rsvps(spark, folder), limit, drop)
 
 
@@ -110,6 +117,7 @@ def raw_log_to_rsvps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frame_parse_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of text frames that are not JSON objects or carry mistyped fields."""
     return frame_parse_rejects(read_table(spark, folder, "rsvp_frames"))
 
 
@@ -124,19 +132,23 @@ def _topic_changelog(spark, folder):
 
 
 def event_changelog_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of event changelog messages that cannot be decoded."""
     return cl.rejects(_event_changelog(spark, folder))
 
 
 def topic_changelog_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of topic changelog messages that cannot be decoded."""
     return cl.rejects(_topic_changelog(spark, folder))
 
 
 def event_changelog_compact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The event changelog compacted to one row per event with its last seq."""
     folded = cl.fold_event_updates(_event_changelog(spark, folder))
     return folded.select(*STORED_EVENT_COLUMNS, "last_seq")
 
 
 def topic_changelog_compact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic changelog compacted to one row per key with its last seq."""
     return cl.fold_topic_updates(_topic_changelog(spark, folder))
 
 
@@ -148,6 +160,7 @@ def event_changelog_upsert_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_changelog_upsert_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The current topic table after the whole changelog, as one batch fold."""
     base = read_table(spark, folder, "topic_current")
     folded = cl.fold_topic_updates(_topic_changelog(spark, folder), base)
     return folded.select("country", "topic_name", "count")
@@ -160,18 +173,22 @@ def _history(spark, folder):
 
 
 def history_events_by_yes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every history row, copies kept, numbered by yes answers."""
     return history.history_by_yes(_history(spark, folder))
 
 
 def history_to_current_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The current event table rebuilt from the history: each event's latest batch."""
     return history.history_to_current(_history(spark, folder))
 
 
 def history_dedup_batches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The event history without the rows retried batches appended twice."""
     return history.history_dedup_batches(_history(spark, folder))
 
 
 def history_events_as_of_job(spark: SparkSession, folder: str, batch_id: int = 10) -> DataFrame:
+    """The event table as it stood after a given batch."""
     return history.history_as_of(_history(spark, folder), batch_id)
 
 
@@ -184,40 +201,50 @@ def _topics(spark, folder):
 
 
 def events_by_yes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current event row, numbered by yes answers."""
     return serving.events_by_yes(_current(spark, folder))
 
 
 def topics_by_count_job(spark: SparkSession, folder: str, country: str = "us") -> DataFrame:
+    """Every topic of one country, numbered by count."""
     return serving.topics_by_count(_topics(spark, folder), country)
 
 
 def event_lookup_job(spark: SparkSession, folder: str, event_id: str | None = None) -> DataFrame:
+    """One event's current row; the most popular event by default."""
     return serving.event_lookup(_current(spark, folder), event_id)
 
 
 def serve_trending_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten top events in the served event shape."""
     return serving.serve_trending_events(_current(spark, folder))
 
 
 def serve_trending_topics_job(spark: SparkSession, folder: str, country: str = "us") -> DataFrame:
+    """The ten top topics of one country in the served topic shape."""
     return serving.serve_trending_topics(_topics(spark, folder), country)
 
 
 def served_events_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten top events as JSON answers."""
     return serving.served_events_json(_current(spark, folder))
 
 
 def served_topics_json_job(spark: SparkSession, folder: str, country: str = "us") -> DataFrame:
+    """One country's ten top topics as JSON answers."""
     return serving.served_topics_json(_topics(spark, folder), country)
 
 
 def event_markers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Map markers for the ten top events."""
     return serving.event_markers(_current(spark, folder))
 
 
 def top_event_topics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For each top event, the top topics of its group's country."""
     return serving.top_event_topics(_current(spark, folder), _topics(spark, folder))
 
 
 def top_topics_all_countries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten top topics of every country."""
     return serving.top_topics_all_countries(_topics(spark, folder))

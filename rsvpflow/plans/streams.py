@@ -196,6 +196,7 @@ def stream_event_tallies(spark: SparkSession, folder: str,
 
 def stream_topic_counts(spark: SparkSession, folder: str,
                         rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Topic counts kept up to date over the RSVP stream; changed keys go to a history sink."""
     ws = Workspace(spark, "stream-topics")
     counts = topic_counts(_rsvp_stream(spark, folder, ws, rows_per_batch))
     jobs.run(jobs.start_update(counts, ws.checkpoint("topics"),
@@ -216,6 +217,7 @@ def stream_event_history(spark: SparkSession, folder: str,
 
 def stream_topic_history(spark: SparkSession, folder: str,
                          rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Per topic key, its history row of the greatest batch id."""
     ws = Workspace(spark, "stream-topic-history")
     counts = topic_counts(_rsvp_stream(spark, folder, ws, rows_per_batch))
     jobs.run(jobs.start_update(counts, ws.checkpoint("topics"),
@@ -238,6 +240,7 @@ def stream_event_changelog(spark: SparkSession, folder: str,
 
 def stream_topic_changelog(spark: SparkSession, folder: str,
                            rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Per topic key, its last published changelog message."""
     ws = Workspace(spark, "stream-topic-changelog")
     counts = topic_counts(_rsvp_stream(spark, folder, ws, rows_per_batch))
     sink = sinks.changelog_sink(ws.path("topic_changelog"), ["country", "topic_name"],
@@ -340,6 +343,7 @@ def event_changelog_to_current(spark: SparkSession, folder: str,
 
 def topic_changelog_to_current(spark: SparkSession, folder: str,
                                rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Read the topic changelog from its start, quarantine bad messages and upsert counts."""
     ws = Workspace(spark, "topic-upsert")
     messages = _replayed(spark, folder, "topic_changelog", S.CHANGELOG, rows_per_batch, ws)
     return _topic_upsert(spark, ws, messages, read_table(spark, folder, "topic_current"))[0]
@@ -359,6 +363,7 @@ def event_changelog_to_current_strict(spark: SparkSession, folder: str,
 
 def topic_changelog_to_current_strict(spark: SparkSession, folder: str,
                                       rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """The in-order topic upsert that stops at the first undecodable message."""
     ws = Workspace(spark, "topic-upsert-strict")
     messages = _replayed(spark, folder, "topic_changelog", S.CHANGELOG, rows_per_batch, ws)
     current, stopped_at = _topic_upsert(spark, ws, messages,
@@ -388,6 +393,7 @@ def rsvps_to_current_events(spark: SparkSession, folder: str,
 
 def rsvps_to_current_topics(spark: SparkSession, folder: str,
                             rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """The whole topic chain: counts published, decoded and upserted into a fresh table."""
     ws = Workspace(spark, "topic-chain")
     counts = topic_counts(_rsvp_stream(spark, folder, ws, rows_per_batch))
     publish = sinks.changelog_sink(ws.path("topic_changelog"), ["country", "topic_name"],
