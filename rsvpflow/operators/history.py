@@ -23,8 +23,11 @@ def latest_per_key(history: DataFrame, keys: list[str], version: str = "batch_id
     One aggregation with map-side reduction: a key that changed in every
     batch is cut to one row per task before the shuffle.
     """
-    others = [c for c in history.columns if c not in keys]
-    latest = history.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
+    others = [c for c in history.columns if c not in keys and c != version]
+    # The largest (version, row) struct is the row of the latest version; rows
+    # sharing a key and version are copies, so the rest never decides.
+    latest = history.groupBy(*keys).agg(F.max(F.struct(version, *others)).alias("_row"))
+    others = [version, *others]
     return latest.select(*[F.col(f"_row.{c}").alias(c) if c in others else F.col(c)
                            for c in history.columns])
 

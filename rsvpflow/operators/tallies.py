@@ -34,9 +34,12 @@ def event_tallies(rsvps: DataFrame, order: str = "seq") -> DataFrame:
     row by ``order``, nulls kept.
     """
     flagged = response_flags(event_fields(rsvps))
-    first = F.min_by(F.struct(*EVENT_ATTRIBUTES), F.col(order)).alias("first")
+    # The smallest (position, attributes) struct is the first row's: positions
+    # are unique, so attributes never decide.  Cheaper than min_by; rows
+    # without a position are skipped.
+    keyed = F.when(F.col(order).isNotNull(), F.struct(F.col(order).alias("_o"), *EVENT_ATTRIBUTES))
     tallies = flagged.groupBy("event_id").agg(
-        first, F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+        F.min(keyed).alias("first"), F.sum("yes").alias("yes"), F.sum("no").alias("no"))
     return tallies.select("event_id", *[F.col(f"first.{c}").alias(c) for c in EVENT_ATTRIBUTES],
                           "yes", "no")
 
