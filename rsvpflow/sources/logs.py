@@ -74,3 +74,13 @@ def tail_log(log: DataFrame, mark: int) -> DataFrame:
     wholly at or below the mark.
     """
     return log.where(F.col("seq") > F.lit(mark)).select("seq", "value")
+
+
+def latest_mark(log: DataFrame) -> int:
+    """The newest position in a raw log, for a viewer that starts from now.
+
+    Take it once when the viewer first connects and keep it with the
+    viewer's checkpoint; a restarted viewer resumes from its checkpoint.
+    """
+    newest = log.agg(F.max("seq")).first()[0]
+    return -1 if newest is None else newest

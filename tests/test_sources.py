@@ -23,3 +23,14 @@ def test_tail_filter_reaches_the_scan(spark, tmp_path):
     assert sorted(r.seq for r in tail.collect()) == [7, 8, 9]
     plan = tail._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(seq,6)" in plan
+
+
+def test_a_viewer_starting_now_sees_only_newer_rows(spark, tmp_path):
+    from rsvpflow.sources.logs import latest_mark
+    raw = str(tmp_path / "raw")
+    spark.range(0, 5).select(F.col("id").alias("seq"), F.lit("old").alias("value")).write.parquet(raw)
+    mark = latest_mark(read_log(spark, raw, S.RAW_LOG))
+    spark.range(5, 8).select(F.col("id").alias("seq"), F.lit("new").alias("value")) \
+        .write.mode("append").parquet(raw)
+    assert {r.value for r in tail_log(read_log(spark, raw, S.RAW_LOG), mark).collect()} == {"new"}
+    assert latest_mark(read_log(spark, str(tmp_path / "raw"), S.RAW_LOG).where("seq < 0")) == -1
