@@ -38,15 +38,8 @@ COMPACT_EVERY = 8
 CHANGELOG_FILES_PER_BATCH = 64
 
 _STR, _LONG = T.StringType(), T.LongType()
-EVENT_MESSAGES = T.StructType([T.StructField("event_id", _STR), T.StructField("value", _STR),
-                               T.StructField("seq", _LONG), T.StructField("batch_id", _LONG)])
-TOPIC_MESSAGES = T.StructType([T.StructField("country", _STR), T.StructField("topic_name", _STR),
-                               T.StructField("value", _STR), T.StructField("seq", _LONG),
-                               T.StructField("batch_id", _LONG)])
-EVENT_UPDATES = T.StructType(S.STORED_EVENT.fields + [T.StructField("first_seq", _LONG),
-                                                      T.StructField("last_seq", _LONG)])
-TOPIC_UPDATES = T.StructType(S.STORED_TOPIC.fields + [T.StructField("last_seq", _LONG)])
-TOP_EVENTS = T.StructType([T.StructField("rank", T.IntegerType())] + S.EVENT_TALLY.fields)
+EVENT_MESSAGES, TOPIC_MESSAGES = S.EVENT_MESSAGES, S.TOPIC_MESSAGES
+EVENT_UPDATES, TOPIC_UPDATES, TOP_EVENTS = S.EVENT_UPDATES, S.TOPIC_UPDATES, S.TOP_EVENTS
 
 
 class Workspace:
@@ -118,10 +111,7 @@ def live_rsvp_feed(spark: SparkSession, folder: str, mark: int = 0,
     log = _raw_log(spark, folder, ws, rows_per_batch)
     rsvps = parse_rsvps(tail_log(read_log_stream(spark, log, S.RAW_LOG), mark))
     firsts = jobs.first_records(valid_rsvps(rsvps), FEED_COLUMNS)
-    schema = T.StructType([T.StructField("rsvp_id", _LONG), T.StructField("seq", _LONG),
-                           T.StructField("response", _STR), T.StructField("member_name", _STR),
-                           T.StructField("photo", _STR), T.StructField("event_name", _STR),
-                           T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])
+    schema = S.FEED_RECORD
     sink = stateful.buffer_sink(ws.path("buffer"), schema)
     jobs.run(jobs.start_update(firsts, ws.checkpoint("buffer"), sink))
     buffer_schema = T.StructType([T.StructField("rank", T.IntegerType())] + schema.fields)
@@ -402,3 +392,15 @@ def rsvps_to_current_topics(spark: SparkSession, folder: str,
     messages = spark.readStream.schema(TOPIC_MESSAGES).option("maxFilesPerTrigger", CHANGELOG_FILES_PER_BATCH) \
         .parquet(ws.path("topic_changelog/*"))
     return _topic_upsert(spark, ws, messages, None)[0]
+
+
+def service_catch_up(spark: SparkSession, folder: str,
+                     rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Run the whole service once over the landed feed frames and return the
+    current event table it materialized."""
+    from rsvpflow.plans.service import Service
+    ws = Workspace(spark, "service")
+    frames = _replayed(spark, folder, "rsvp_frames", S.FRAMES, rows_per_batch, ws)
+    service = Service(spark, ws.path("service"))
+    service.run(frames)
+    return service.current_events()

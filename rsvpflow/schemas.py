@@ -60,3 +60,17 @@ STORED_EVENT = _struct(
     ("yes", I), ("no", I),
 )
 STORED_TOPIC = _struct(("country", S), ("topic_name", S), ("count", I))
+
+# Changelog messages as the changelog sink stores them (seq is the batch id).
+EVENT_MESSAGES = _struct(("event_id", S), ("value", S), ("seq", L), ("batch_id", L))
+TOPIC_MESSAGES = _struct(("country", S), ("topic_name", S), ("value", S), ("seq", L),
+                         ("batch_id", L))
+# Staged upserts: folded rows with the first and last applied positions.
+EVENT_UPDATES = T.StructType(STORED_EVENT.fields + [T.StructField("first_seq", L),
+                                                    T.StructField("last_seq", L)])
+TOPIC_UPDATES = T.StructType(STORED_TOPIC.fields + [T.StructField("last_seq", L)])
+# A published top list of events.
+TOP_EVENTS = T.StructType([T.StructField("rank", I)] + EVENT_TALLY.fields)
+# What the live list and map keep of an RSVP.
+FEED_RECORD = _struct(("rsvp_id", L), ("seq", L), ("response", S), ("member_name", S),
+                      ("photo", S), ("event_name", S), ("lon", D), ("lat", D))

@@ -12,7 +12,7 @@ from rsvpflow.operators.tallies import event_tallies
 from rsvpflow.plans import batch, streams
 from rsvpflow.sources.logs import land_ordered_log, read_log_stream
 from rsvpflow.streaming import jobs, sinks, stateful
-from rsvpflow.streaming.stores import latest_batch, read_store
+from rsvpflow.streaming.stores import read_store
 from tests.builders import rsvp, rsvps
 
 
