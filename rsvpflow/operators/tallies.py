@@ -16,6 +16,10 @@ from rsvpflow.schemas import EVENT_ATTRIBUTES
 
 _GROUP_ATTRIBUTES = EVENT_ATTRIBUTES[:6]
 
+# Top-level RSVP fields each aggregate reads (to limit parsing to them).
+EVENT_TALLY_FIELDS = ("response", "event", "group")
+TOPIC_COUNT_FIELDS = ("group",)
+
 
 def event_fields(rsvps: DataFrame) -> DataFrame:
     """Flatten the event id, the group attributes, the event name and the answer."""

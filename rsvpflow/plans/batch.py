@@ -14,7 +14,7 @@ from rsvpflow.operators import changelog as cl
 from rsvpflow.operators import heavy_hitters, history, live, serving, upsert
 from rsvpflow.operators.rankings import (events_by_yes_order, top_k, top_k_per_group,
                                          topics_by_count_order)
-from rsvpflow.operators.tallies import event_tallies, topic_counts
+from rsvpflow.operators.tallies import EVENT_TALLY_FIELDS, event_tallies, topic_counts
 from rsvpflow.sources.frames import frame_parse_rejects, parse_rsvps, text_frames
 from rsvpflow.sources.tables import read_table
 from rsvpflow.schemas import STORED_EVENT_COLUMNS
@@ -25,8 +25,8 @@ def _rsvps(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rsvps")
 
 
-def _frames_rsvps(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_rsvps(text_frames(read_table(spark, folder, "rsvp_frames")))
+def _frames_rsvps(spark: SparkSession, folder: str, fields=None) -> DataFrame:
+    return parse_rsvps(text_frames(read_table(spark, folder, "rsvp_frames")), fields=fields)
 
 
 # --- aggregates over landed RSVPs -------------------------------------------
@@ -66,7 +66,8 @@ def top_events_per_country_job(spark: SparkSession, folder: str, k: int = 10) ->
 
 def frames_to_top_events_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Parse raw text frames, tally per event and rank the top ten."""
-    return top_k(event_tallies(_frames_rsvps(spark, folder)), events_by_yes_order(), k)
+    rsvps = _frames_rsvps(spark, folder, EVENT_TALLY_FIELDS)
+    return top_k(event_tallies(rsvps), events_by_yes_order(), k)
 
 
 def encode_event_changelog_job(spark: SparkSession, folder: str) -> DataFrame:

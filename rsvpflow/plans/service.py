@@ -19,8 +19,8 @@ from rsvpflow import schemas as S
 from rsvpflow.schemas import (EVENT_MESSAGES, EVENT_UPDATES, FEED_RECORD, TOPIC_MESSAGES,
                               TOPIC_UPDATES)
 from rsvpflow.operators import changelog as cl
-from rsvpflow.operators.live import FEED_COLUMNS, feed_rows, valid_rsvps
-from rsvpflow.operators.tallies import event_tallies, topic_counts
+from rsvpflow.operators.live import FEED_COLUMNS, LIVE_FEED_FIELDS, feed_rows, valid_rsvps
+from rsvpflow.operators.tallies import EVENT_TALLY_FIELDS, event_tallies, topic_counts
 from rsvpflow.sources.frames import parse_rsvps
 from rsvpflow.sources.logs import read_log_stream, tail_log
 from rsvpflow.streaming import jobs, sinks, stateful
@@ -49,14 +49,15 @@ class Service:
 
     def _rsvps(self) -> DataFrame:
         log = read_log_stream(self.spark, self.path("raw_log"), S.RAW_LOG, self.files_per_batch)
-        return parse_rsvps(log)
+        return parse_rsvps(log, fields=EVENT_TALLY_FIELDS)
 
     def aggregate(self, trigger=None):
         """Raw log -> both all-time aggregates -> history tables and changelogs."""
         rsvps = self._rsvps()
         events = sinks.fan_out(
             sinks.history_sink(self.path("event_history")),
-            sinks.changelog_sink(self.path("event_changelog"), ["event_id"], cl.encode_event_changelog))
+            sinks.changelog_sink(self.path("event_changelog"), ["event_id"],
+                                 cl.encode_event_changelog))
         topics = sinks.fan_out(
             sinks.history_sink(self.path("topic_history")),
             sinks.changelog_sink(self.path("topic_changelog"), ["country", "topic_name"],
@@ -68,7 +69,8 @@ class Service:
         """Changelogs -> keyed current tables (quarantining bad messages)."""
         started = []
         for name, schema, decode, fold, updates in (
-                ("event", EVENT_MESSAGES, cl.decode_event_updates, cl.fold_event_updates, EVENT_UPDATES),
+                ("event", EVENT_MESSAGES, cl.decode_event_updates, cl.fold_event_updates,
+                 EVENT_UPDATES),
                 ("topic", TOPIC_MESSAGES, cl.decode_topic_updates, cl.fold_topic_updates, TOPIC_UPDATES)):
             messages = self.spark.readStream.schema(schema) \
                 .option("maxFilesPerTrigger", 64).parquet(self.path(f"{name}_changelog/*"))
@@ -81,7 +83,8 @@ class Service:
     def live(self, mark: int = -1, trigger=None):
         """Raw log -> valid first records per id -> the newest-first live buffer."""
         log = read_log_stream(self.spark, self.path("raw_log"), S.RAW_LOG, self.files_per_batch)
-        firsts = jobs.first_records(valid_rsvps(parse_rsvps(tail_log(log, mark))), FEED_COLUMNS)
+        rsvps = parse_rsvps(tail_log(log, mark), fields=LIVE_FEED_FIELDS)
+        firsts = jobs.first_records(valid_rsvps(rsvps), FEED_COLUMNS)
         return jobs.start_update(firsts, self.checkpoint("live"),
                                  stateful.buffer_sink(self.path("live"), FEED_RECORD), trigger)
 

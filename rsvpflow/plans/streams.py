@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 from rsvpflow import schemas as S
 from rsvpflow.operators import changelog as cl
 from rsvpflow.operators.history import latest_per_key
-from rsvpflow.operators.live import DISTINCT_COLUMNS, FEED_COLUMNS, feed_rows, valid_rsvps
+from rsvpflow.operators.live import (DISTINCT_COLUMNS, FEED_COLUMNS, LIVE_FEED_FIELDS, feed_rows,
+                                     valid_rsvps)
 from rsvpflow.operators.rankings import events_by_yes_order
-from rsvpflow.operators.tallies import event_tallies, topic_counts
+from rsvpflow.operators.tallies import (EVENT_TALLY_FIELDS, TOPIC_COUNT_FIELDS, event_tallies,
+                                        topic_counts)
 from rsvpflow.operators.upsert import concat_inserts
 from rsvpflow.session import new_work_dir
 from rsvpflow.sources.frames import parse_rsvps, read_json_lines
@@ -79,7 +81,8 @@ def _rsvp_stream(spark, folder, ws, rows_per_batch):
 
 # --- the raw log -------------------------------------------------------------
 
-def feed_to_raw_log(spark: SparkSession, folder: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+def feed_to_raw_log(spark: SparkSession, folder: str,
+                    rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Append every whole text frame, verbatim and in arrival order, to the raw log."""
     ws = Workspace(spark, "raw-log")
     return read_log(spark, _raw_log(spark, folder, ws, rows_per_batch), S.RAW_LOG)
@@ -109,7 +112,8 @@ def live_rsvp_feed(spark: SparkSession, folder: str, mark: int = 0,
     id, and maintain the newest-first buffer across micro-batches."""
     ws = Workspace(spark, "live-feed")
     log = _raw_log(spark, folder, ws, rows_per_batch)
-    rsvps = parse_rsvps(tail_log(read_log_stream(spark, log, S.RAW_LOG), mark))
+    tail = tail_log(read_log_stream(spark, log, S.RAW_LOG), mark)
+    rsvps = parse_rsvps(tail, fields=LIVE_FEED_FIELDS)
     firsts = jobs.first_records(valid_rsvps(rsvps), FEED_COLUMNS)
     schema = S.FEED_RECORD
     sink = stateful.buffer_sink(ws.path("buffer"), schema)
@@ -139,7 +143,8 @@ def _final_events(spark, ws):
 
 def _final_topics(spark, ws):
     history = read_store(spark, ws.path("topic_history"), S.TOPIC_COUNT)
-    return latest_per_key(history, ["country", "topic_name"]).select("country", "topic_name", "count")
+    latest = latest_per_key(history, ["country", "topic_name"])
+    return latest.select("country", "topic_name", "count")
 
 
 def event_tally_stream_job(spark: SparkSession, folder: str,
@@ -147,8 +152,8 @@ def event_tally_stream_job(spark: SparkSession, folder: str,
     """Raw log -> all-time event tallies -> history table and changelog."""
     ws = Workspace(spark, "event-tallies")
     log = _raw_log(spark, folder, ws, rows_per_batch)
-    tallies = event_tallies(parse_rsvps(read_log_stream(spark, log, S.RAW_LOG)))
-    jobs.run(jobs.start_update(tallies, ws.checkpoint("events"), _event_sinks(ws)))
+    rsvps = parse_rsvps(read_log_stream(spark, log, S.RAW_LOG), fields=EVENT_TALLY_FIELDS)
+    jobs.run(jobs.start_update(event_tallies(rsvps), ws.checkpoint("events"), _event_sinks(ws)))
     return _final_events(spark, ws)
 
 
@@ -157,8 +162,8 @@ def topic_count_stream_job(spark: SparkSession, folder: str,
     """Raw log -> all-time topic counts -> history table and changelog."""
     ws = Workspace(spark, "topic-counts")
     log = _raw_log(spark, folder, ws, rows_per_batch)
-    counts = topic_counts(parse_rsvps(read_log_stream(spark, log, S.RAW_LOG)))
-    jobs.run(jobs.start_update(counts, ws.checkpoint("topics"), _topic_sinks(ws)))
+    rsvps = parse_rsvps(read_log_stream(spark, log, S.RAW_LOG), fields=TOPIC_COUNT_FIELDS)
+    jobs.run(jobs.start_update(topic_counts(rsvps), ws.checkpoint("topics"), _topic_sinks(ws)))
     return _final_topics(spark, ws)
 
 
@@ -167,7 +172,7 @@ def aggregate_fan_out_job(spark: SparkSession, folder: str,
     """Both aggregates into both sinks at once; returns the final event totals."""
     ws = Workspace(spark, "fan-out")
     log = _raw_log(spark, folder, ws, rows_per_batch)
-    rsvps = parse_rsvps(read_log_stream(spark, log, S.RAW_LOG))
+    rsvps = parse_rsvps(read_log_stream(spark, log, S.RAW_LOG), fields=EVENT_TALLY_FIELDS)
     queries = [jobs.start_update(event_tallies(rsvps), ws.checkpoint("events"), _event_sinks(ws)),
                jobs.start_update(topic_counts(rsvps), ws.checkpoint("topics"), _topic_sinks(ws))]
     jobs.run_until_any_ends(spark, queries, stop_all_on_end=False)
@@ -245,7 +250,8 @@ def stream_top_events(spark: SparkSession, folder: str, k: int = 10,
     """The top ten events, republished after every micro-batch."""
     ws = Workspace(spark, "stream-top-events")
     tallies = event_tallies(_rsvp_stream(spark, folder, ws, rows_per_batch))
-    sink = stateful.top_k_sink(ws.path("top_events"), TOP_EVENTS, "event_id", events_by_yes_order, k)
+    sink = stateful.top_k_sink(ws.path("top_events"), TOP_EVENTS, "event_id",
+                               events_by_yes_order, k)
     jobs.run(jobs.start_update(tallies, ws.checkpoint("events"), sink))
     return latest_batch(spark, ws.path("top_events"), TOP_EVENTS).select(*TOP_EVENTS.fieldNames())
 
@@ -272,7 +278,8 @@ def stream_recent_rsvps(spark: SparkSession, folder: str,
     jobs.run(jobs.start_update(firsts, ws.checkpoint("buffer"),
                                stateful.buffer_sink(ws.path("buffer"), schema)))
     buffer_schema = T.StructType([T.StructField("rank", T.IntegerType())] + schema.fields)
-    return latest_batch(spark, ws.path("buffer/buffer"), buffer_schema).select("rank", "seq", "rsvp_id")
+    buffer = latest_batch(spark, ws.path("buffer/buffer"), buffer_schema)
+    return buffer.select("rank", "seq", "rsvp_id")
 
 
 def stream_upsert_concat(spark: SparkSession, folder: str,
@@ -305,7 +312,8 @@ def _topic_upsert(spark, ws, messages, base, strict=False):
     query = jobs.start_batches(messages, ws.checkpoint("current_topics"), sink)
     stopped_at = _run_strict(query) if strict else jobs.run(query)
     current = stateful.current_table(spark, ws.path("current_topics"), TOPIC_UPDATES,
-                                     cl.fold_topic_updates, base, ["country", "topic_name", "count"])
+                                     cl.fold_topic_updates, base,
+                                     ["country", "topic_name", "count"])
     return current, stopped_at
 
 
@@ -374,9 +382,11 @@ def rsvps_to_current_events(spark: SparkSession, folder: str,
     and upserted into a fresh current event table."""
     ws = Workspace(spark, "event-chain")
     tallies = event_tallies(_rsvp_stream(spark, folder, ws, rows_per_batch))
-    publish = sinks.changelog_sink(ws.path("event_changelog"), ["event_id"], cl.encode_event_changelog)
+    publish = sinks.changelog_sink(ws.path("event_changelog"), ["event_id"],
+                                   cl.encode_event_changelog)
     jobs.run(jobs.start_update(tallies, ws.checkpoint("publish"), publish))
-    messages = spark.readStream.schema(EVENT_MESSAGES).option("maxFilesPerTrigger", CHANGELOG_FILES_PER_BATCH) \
+    messages = spark.readStream.schema(EVENT_MESSAGES) \
+        .option("maxFilesPerTrigger", CHANGELOG_FILES_PER_BATCH) \
         .parquet(ws.path("event_changelog/*"))
     return _event_upsert(spark, ws, messages, None)[0]
 
@@ -389,7 +399,8 @@ def rsvps_to_current_topics(spark: SparkSession, folder: str,
     publish = sinks.changelog_sink(ws.path("topic_changelog"), ["country", "topic_name"],
                                    cl.encode_topic_changelog)
     jobs.run(jobs.start_update(counts, ws.checkpoint("publish"), publish))
-    messages = spark.readStream.schema(TOPIC_MESSAGES).option("maxFilesPerTrigger", CHANGELOG_FILES_PER_BATCH) \
+    messages = spark.readStream.schema(TOPIC_MESSAGES) \
+        .option("maxFilesPerTrigger", CHANGELOG_FILES_PER_BATCH) \
         .parquet(ws.path("topic_changelog/*"))
     return _topic_upsert(spark, ws, messages, None)[0]
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rsvpflow.schemas import RSVP_COLUMNS, RSVP_WIRE
+from rsvpflow.schemas import RSVP_WIRE
 
 TEXT_KIND = "text"
 
@@ -21,16 +23,20 @@ def text_frames(frames: DataFrame) -> DataFrame:
         .select("seq", F.col("payload").alias("value"))
 
 
-def parse_rsvps(log: DataFrame, value: str = "value") -> DataFrame:
+def parse_rsvps(log: DataFrame, value: str = "value", fields: Sequence[str] | None = None) -> DataFrame:
     """Parse raw log rows into RSVP records with the fixed wire schema.
 
     Unknown fields are ignored and a field of the wrong type becomes null
     while the rest of the record is kept.  A message that is not JSON at
     all becomes a row of nulls (with its ``seq``), which aggregates keep as
-    the null-key group.
+    the null-key group.  ``fields`` limits the parse to the top-level
+    fields a job reads; the parser then skips the others instead of
+    building them.
     """
-    parsed = F.from_json(F.col(value).cast("string"), RSVP_WIRE)
-    return log.select("seq", parsed.alias("r")).select("seq", *[f"r.{c}" for c in RSVP_COLUMNS[1:]])
+    wanted = RSVP_WIRE if fields is None else \
+        T.StructType([f for f in RSVP_WIRE.fields if f.name in set(fields)])
+    parsed = F.from_json(F.col(value).cast("string"), wanted)
+    return log.select("seq", parsed.alias("r")).select("seq", *[f"r.{c}" for c in wanted.fieldNames()])
 
 
 _CORRUPT = "_corrupt_record"
