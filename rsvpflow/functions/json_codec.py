@@ -25,7 +25,7 @@ def encode_json(*columns: str | Column, keep_nulls: bool = False) -> Column:
     return F.to_json(F.struct(*columns), options)
 
 
-class json_checks:
+class JsonChecks:
     """Field lookups and type tests on a VARIANT column holding a JSON object."""
 
     def __init__(self, variant: Column):

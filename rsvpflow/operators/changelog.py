@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rsvpflow.functions.json_codec import encode_json, json_checks
+from rsvpflow.functions.json_codec import encode_json, JsonChecks
 from rsvpflow.schemas import EVENT_TALLY_COLUMNS, STORED_EVENT_COLUMNS, STORED_EVENT_DESCRIPTIVE
 
 # Fields of an event update in message order, with how each is checked:
@@ -31,13 +31,13 @@ def _decode(changelog: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     # once and typed once; the checks then only compare small columns.
     base = ["seq", "batch_id", "value"]
     parsed = changelog.select(*base, F.try_parse_json(F.col("value").cast("string")).alias("_v"))
-    j = json_checks(F.col("_v"))
+    j = JsonChecks(F.col("_v"))
     looked_up = parsed.select(
         *base, F.col("_v").isNull().alias("_not_json"), j.is_object().alias("_object"),
         *[j.field(name).alias(f"_f_{name}") for name, _ in fields])
     typed_cols = []
     for name, kind in fields:
-        f = json_checks(F.col(f"_f_{name}"))
+        f = JsonChecks(F.col(f"_f_{name}"))
         typed_cols.append((F.col(f"_f_{name}").isNull() | F.is_variant_null(F.col(f"_f_{name}")))
                           .alias(f"_missing_{name}"))
         if kind == "text":
@@ -59,8 +59,8 @@ def _decode(changelog: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
         number = F.col(name)
         checks.append((number.isNull(), f"wrong type of {name}"))
         if kind == "count":
-            checks.append((~json_checks.is_whole(number), f"{name} is not a whole number"))
-            checks.append((~json_checks.in_int_range(number), f"{name} out of 32-bit range"))
+            checks.append((~JsonChecks.is_whole(number), f"{name} is not a whole number"))
+            checks.append((~JsonChecks.in_int_range(number), f"{name} out of 32-bit range"))
             values[name] = number.try_cast("int")
         else:
             values[name] = number.try_cast("float")
