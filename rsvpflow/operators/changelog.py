@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rsvpflow.functions.json_codec import encode_json, JsonChecks
+from rsvpflow.functions.json_codec import JsonChecks, encode_json
 from rsvpflow.schemas import EVENT_TALLY_COLUMNS, STORED_EVENT_COLUMNS, STORED_EVENT_DESCRIPTIVE
 
 # Fields of an event update in message order, with how each is checked:
