@@ -94,15 +94,15 @@ def _accepted(updates: DataFrame, before: Column | None = None) -> Column:
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
-    """The quarantine: one row per rejected message, copies collapsed by seq.
+    """The quarantine: one row per rejected message, exact copies collapsed.
 
-    Accepted messages only carry their seq through the shuffle.
+    Each message yields zero or one row (a generator, not a filter, so the
+    decoding is not repeated below it); only rejected messages reach the
+    de-duplicating shuffle.
     """
-    bad = F.col("reason").isNotNull()
-    per_seq = decoded.groupBy("seq").agg(
-        F.max_by(F.struct("batch_id", "value", "reason"), F.when(bad, F.col("seq"))).alias("_r"),
-        F.count(F.when(bad, 1)).alias("_bad"))
-    return per_seq.where(F.col("_bad") > 0).select("seq", "_r.batch_id", "_r.value", "_r.reason")
+    row = F.struct("seq", "batch_id", "value", "reason")
+    bad = decoded.select(F.inline(F.filter(F.array(row), lambda r: r["reason"].isNotNull())))
+    return bad.distinct()
 
 
 def first_reject_seq(decoded: DataFrame) -> Column:

@@ -127,3 +127,10 @@ def test_encoded_tally_round_trips(spark):
     assert list(value) == ["event_id", "group_city", "group_id", "group_name", "group_lon",
                            "event_name", "yes", "no"]
     assert value["group_lon"] == 1.5 and value["yes"] == 3
+
+
+def test_distinct_bad_messages_sharing_a_position_are_all_quarantined(spark):
+    df = spark.createDataFrame([(3, 3, "ping"), (3, 3, "[]"), (3, 3, "ping"), (4, 4, _msg())],
+                               "seq long, batch_id long, value string")
+    got = sorted((r.seq, r.value) for r in cl.rejects(cl.decode_event_updates(df)).collect())
+    assert got == [(3, "[]"), (3, "ping")]
