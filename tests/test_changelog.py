@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from rsvpflow.operators import changelog as cl
 from rsvpflow.schemas import STORED_EVENT
 
+# Made-up changelog messages; the cases below break them on purpose.
 GOOD = {"event_id": "e1", "group_city": "Town", "group_country": "us", "group_id": "g1",
         "group_name": "G", "group_lon": 1.25, "group_lat": -2.5, "event_name": "Jazz",
         "yes": 3, "no": 1}

@@ -79,6 +79,7 @@ def test_six_json_lines_give_five_events(spark):
 
 
 def test_malformed_frames_form_the_null_key(spark):
+    # Made-up frames, truncated or not JSON on purpose.
     log = spark.createDataFrame([(0, '{"event": {"event_id": "x"'), (1, "ping"), (2, "")],
                                 "seq long, value string")
     got = event_tallies(parse_rsvps(log)).collect()
