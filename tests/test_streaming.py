@@ -287,3 +287,27 @@ def test_published_totals_never_decrease_and_batches_hold_a_key_once(spark, smok
         last[m.event_id] = (value["yes"], value["no"])
     final = {r.event_id: (r.yes, r.no) for r in event_tallies(rows).collect()}
     assert last == final
+
+
+def test_a_restarted_strict_consumer_stops_at_the_same_message(spark, tmp_path):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    # Made-up changelog; the message at seq 5 is broken on purpose.
+    values = [f'{{"country": "de", "topic_name": "T{i}", "count": {i}}}' for i in range(10)]
+    values[5] = '{"country": "de", "topic_name": "T5", "count": 12.5}'
+    df = spark.createDataFrame([(i, 0, v) for i, v in enumerate(values)],
+                               "seq long, batch_id long, value string")
+    log = land_ordered_log(df, str(tmp_path / "log"), 4)
+    store, ckpt = str(tmp_path / "current"), str(tmp_path / "ckpt")
+    sink = stateful.changelog_upsert_sink(store, cl.decode_topic_updates, cl.fold_topic_updates,
+                                          strict=True)
+    tables = []
+    for _ in range(2):
+        query = jobs.start_batches(read_log_stream(spark, log, S.CHANGELOG), ckpt, sink)
+        with pytest.raises(StreamingQueryException, match="at seq 5"):
+            query.awaitTermination()
+        tables.append(_rows(stateful.current_table(spark, store, streams.TOPIC_UPDATES,
+                                                   cl.fold_topic_updates, None,
+                                                   ["country", "topic_name", "count"])))
+    assert tables[0] == tables[1] == sorted((("de", f"T{i}", i) for i in range(5)), key=repr)
