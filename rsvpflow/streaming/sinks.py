@@ -1,8 +1,11 @@
 """Sinks for update-mode aggregates, applied per micro-batch.
 
 A sink is a function ``(batch_df, batch_id) -> None`` for ``foreachBatch``.
-Every sink replaces its own output for a retried batch id, so a batch that
-is delivered twice leaves every table unchanged.
+The file sinks replace their own output for a retried batch id, so a batch
+that is delivered twice leaves every table unchanged.  The JDBC and Kafka
+appends are at least once: they tag rows with the batch id (JDBC) or carry
+totals keyed by the aggregate key (Kafka), so a repeat is harmless to readers
+that keep the latest total per key.
 """
 
 from __future__ import annotations
