@@ -53,3 +53,28 @@ def test_the_service_ends_when_any_query_ends(spark, smoke_dir, tmp_path):
     with pytest.raises(StreamingQueryException):
         jobs.run_until_any_ends(spark, [steady, failing])
     assert not steady.isActive and not failing.isActive
+
+
+def test_continuous_service_stops_all_queries_when_one_ends(spark, smoke_dir, tmp_path):
+    import threading
+    import time
+
+    frames = read_table(spark, smoke_dir, "rsvp_frames")
+    feed = land_ordered_log(frames, str(tmp_path / "feed"), 500)
+    service = Service(spark, str(tmp_path / "service"))
+
+    def stop_ingest_when_running():
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            active = spark.streams.active
+            if len(active) == 6 and all(q.lastProgress for q in active):
+                ingest = [q for q in active if "raw_log" in str(q.lastProgress.get("sink", {}))]
+                (ingest or active)[0].stop()
+                return
+            time.sleep(0.5)
+
+    stopper = threading.Thread(target=stop_ingest_when_running)
+    stopper.start()
+    service.run(read_log_stream(spark, feed, S.FRAMES), {"processingTime": "1 second"})
+    stopper.join()
+    assert spark.streams.active == []
