@@ -36,3 +36,13 @@ def name_initials(name: Column | str, words: int = 3) -> Column:
 def first_initial(name: Column | str) -> Column:
     """The one-letter fallback avatar: first code point of the first word."""
     return name_initials(name, 1)
+
+
+# Reference SQL (DuckDB): initials of every distinct member name.
+NAME_INITIALS_SQL = r"""
+SELECT member_name,
+       CASE WHEN member_name IS NULL THEN NULL ELSE array_to_string(list_transform(list_slice(
+         list_filter(string_split(regexp_replace(member_name, '^\s+|\s+$', '', 'g'), ' '),
+                     lambda p: p <> ''), 1, 3), lambda p: substring(p, 1, 1)), '') END AS initials
+FROM (SELECT DISTINCT member.member_name AS member_name FROM rsvps)
+"""

@@ -77,3 +77,10 @@ def read_json_lines(spark: SparkSession, path: str, sampling_ratio: float = 1.0)
     on large inputs.  Lines that do not parse land in ``_corrupt_record``.
     """
     return spark.read.option("samplingRatio", sampling_ratio).json(path)
+
+
+# Reference SQL (DuckDB): the raw log, every whole text frame verbatim.
+RAW_LOG_SQL = "SELECT seq, payload AS value FROM rsvp_frames WHERE kind = 'text'"
+
+# Reference SQL (DuckDB): a viewer's tail from mark 0.
+LIVE_TAIL_SQL = "SELECT seq, payload AS value FROM rsvp_frames WHERE kind = 'text' AND seq > 0"
