@@ -39,7 +39,7 @@ COMPACT_EVERY = 8
 # A published changelog batch is a handful of files; its consumer takes many per batch.
 CHANGELOG_FILES_PER_BATCH = 64
 
-_STR, _LONG = T.StringType(), T.LongType()
+_LONG = T.LongType()
 EVENT_MESSAGES, TOPIC_MESSAGES = S.EVENT_MESSAGES, S.TOPIC_MESSAGES
 EVENT_UPDATES, TOPIC_UPDATES, TOP_EVENTS = S.EVENT_UPDATES, S.TOPIC_UPDATES, S.TOP_EVENTS
 
