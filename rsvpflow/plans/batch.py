@@ -249,3 +249,15 @@ def top_event_topics_job(spark: SparkSession, folder: str) -> DataFrame:
 def top_topics_all_countries_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ten top topics of every country."""
     return serving.top_topics_all_countries(_topics(spark, folder))
+
+
+def serve_events_after_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The served top ten events read from the current table that applying
+    the event changelog to ``event_current`` produces."""
+    return serving.serve_trending_events(event_changelog_upsert_batch(spark, folder))
+
+
+def serve_topics_after_upsert_job(spark: SparkSession, folder: str,
+                                  country: str = "us") -> DataFrame:
+    """One country's served top ten topics after applying the topic changelog."""
+    return serving.serve_trending_topics(topic_changelog_upsert_batch(spark, folder), country)

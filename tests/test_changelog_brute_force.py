@@ -128,3 +128,12 @@ def test_topic_upsert(spark, folder):
     got = {(r.country, r.topic_name): r["count"]
            for r in batch.topic_changelog_upsert_batch(spark, folder).collect()}
     assert got == table
+
+
+def test_serving_after_the_upsert(spark, folder):
+    base = read_table(spark, folder, "event_current").collect()
+    table = _fold_events(spark, folder, base)
+    ranked = sorted((r for r in table.values() if r["yes"] is not None),
+                    key=lambda r: (-r["yes"], r["event_id"]))[:10]
+    got = batch.serve_events_after_upsert_job(spark, folder).orderBy("rank").collect()
+    assert [(r.eventId, r.yesResponse) for r in got] == [(r["event_id"], r["yes"]) for r in ranked]
