@@ -87,16 +87,18 @@ def run_until_any_ends(spark: SparkSession, queries: Sequence[StreamingQuery],
     ``stop_all_on_end=False`` (for ``availableNow`` runs) queries that
     finish cleanly let the others run to their own end.
     """
-    spark.streams.resetTerminated()
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
+        while True:
+            # Reset before looking, so a query ending after the look still
+            # wakes the wait below.
             spark.streams.resetTerminated()
             for q in queries:
                 if not q.isActive and q.exception() is not None:
                     raise q.exception()
-            if stop_all_on_end:
+            running = [q for q in queries if q.isActive]
+            if not running or (stop_all_on_end and len(running) < len(queries)):
                 break
+            spark.streams.awaitAnyTermination()
     finally:
         for q in queries:
             if q.isActive:
