@@ -59,3 +59,22 @@ def test_ranked_outputs_arrive_in_order(spark, data_dir):
                      (batch.serve_trending_events_job, "rank")]:
         values = [r[col] for r in job(spark, folder).collect()]
         assert values == list(range(1, len(values) + 1)), job.__name__
+
+
+def test_json_answers_parse_back_to_the_served_rows(spark, data_dir):
+    import json
+
+    from rsvpflow.plans import batch
+    folder = f"{data_dir}/sf0.001"
+    served = {r["rank"]: r.asDict() for r in batch.serve_trending_events_job(spark, folder).collect()}
+    answers = batch.served_events_json_job(spark, folder).collect()
+    assert len(answers) == len(served)
+    for r in answers:
+        value = json.loads(r.value)
+        assert list(value) == ["eventId", "eventName", "groupId", "groupName", "groupCountry",
+                               "groupLon", "groupLat", "yesResponse", "noResponse"]
+        row = served[r["rank"]]
+        assert all(value[k] == row[k] if not isinstance(row[k], float)
+                   else abs(value[k] - row[k]) < 1e-4 for k in value)
+    topics = batch.served_topics_json_job(spark, folder).collect()
+    assert all(list(json.loads(r.value)) == ["country", "topicName", "count"] for r in topics)
