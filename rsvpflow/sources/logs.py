@@ -28,9 +28,9 @@ def land_ordered_log(df: DataFrame, path: str, rows_per_file: int, order: str =
                    F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return path
-    files = max(1, -(-stats["n"] // rows_per_file))
     lo, hi = stats["lo"], stats["hi"]
-    step = (hi - lo + 1) / files
+    files = 1 if lo is None else max(1, -(-stats["n"] // rows_per_file))
+    step = 0 if lo is None else (hi - lo + 1) / files
     bounds = sorted({lo + int(round(step * i)) for i in range(1, files)})
     edges = [None, *bounds, None]
     single_input = df.rdd.getNumPartitions() == 1
@@ -40,6 +40,9 @@ def land_ordered_log(df: DataFrame, path: str, rows_per_file: int, order: str =
             cond = cond & (F.col(order) >= F.lit(low))
         if high is not None:
             cond = cond & (F.col(order) < F.lit(high))
+        if low is None:
+            # Rows without a position have no place in the order: they go first.
+            cond = cond | F.col(order).isNull()
         chunk = df.where(cond)
         # One file per range: rows of a range from several input partitions
         # meet in one task; a single input partition already writes one file.

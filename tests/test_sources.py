@@ -34,3 +34,13 @@ def test_a_viewer_starting_now_sees_only_newer_rows(spark, tmp_path):
         .write.mode("append").parquet(raw)
     assert {r.value for r in tail_log(read_log(spark, raw, S.RAW_LOG), mark).collect()} == {"new"}
     assert latest_mark(read_log(spark, str(tmp_path / "raw"), S.RAW_LOG).where("seq < 0")) == -1
+
+
+def test_rows_without_a_position_are_landed_too(spark, tmp_path):
+    rows = [(None, "a"), (3, "b"), (None, "c"), (7, "d"), (9, "e")]
+    df = spark.createDataFrame(rows, "seq long, value string")
+    path = land_ordered_log(df, str(tmp_path / "log"), 2)
+    assert sorted(r.value for r in spark.read.parquet(path).collect()) == ["a", "b", "c", "d", "e"]
+    only_nulls = spark.createDataFrame([(None, "x")], "seq long, value string")
+    path = land_ordered_log(only_nulls, str(tmp_path / "nulls"), 2)
+    assert [r.value for r in spark.read.parquet(path).collect()] == ["x"]
