@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.llm import (
-    bpe_codec, decontaminate, language_id, main_text, quality, surrogates, token_counts, token_files, url_rules)
+    bpe_codec, decontaminate, jaccard_join, language_id, main_text, quality, surrogates, token_counts, token_files, url_rules)
 from rsvpflow.session import new_work_dir
 from rsvpflow.sources.tables import read_table
 
@@ -75,13 +75,15 @@ def benchmark_search_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("row.*", (F.size("items") > 0).alias("contaminated"), "items")
 
 
-def private_data_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text with surrogates for personal data and secrets.
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key in the setting spark.rsvpflow.surrogateKey; without it, every run draws its own."""
+    return (spark.conf.get("spark.rsvpflow.surrogateKey", None) or secrets.token_hex(32)).encode()
+
 
-    The key comes from the setting spark.rsvpflow.surrogateKey; without it, each run draws its own.
-    """
-    key = spark.conf.get("spark.rsvpflow.surrogateKey", None) or secrets.token_hex(32)
-    done = surrogates.replace_private_data(read_table(spark, sf_dir, "documents"), key.encode(), ["doc_id"])
+def private_data_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text with surrogates for personal data and secrets."""
+    docs = read_table(spark, sf_dir, "documents")
+    done = surrogates.replace_private_data(docs, surrogate_key(spark), ["doc_id"])
     return done.select("row.*", "text", "n_replaced")
 
 
@@ -93,3 +95,8 @@ def quality_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = quality.judge(spark.read.parquet(path).select("row.*", "*"), "lang")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "log_perplexity")
+
+
+def jaccard_groups_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their four-word shingles."""
+    return jaccard_join.jaccard_groups(read_table(spark, sf_dir, "documents"))
