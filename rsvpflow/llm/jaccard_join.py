@@ -30,6 +30,8 @@ from rsvpflow.llm.components import connected_components, stored
 from rsvpflow.llm.shingles import shingle_sets
 from rsvpflow.llm.texts import map_slices, slices
 
+#: Bits of a shingle's hash that are stored.
+HASH_BITS = 48
 #: Counters of the frequency table, as a power of two, and the counters that travel in one row.
 TABLE_BITS, PART = 22, 1 << 16
 #: Common rare shingles that a pair needs; sets smaller than SMALL need one.
@@ -40,11 +42,29 @@ FEW = 200
 BLOCK = 500
 
 
+def pack(shingles: np.ndarray) -> bytes:
+    """Sorted hashes cut to HASH_BITS, in as few bytes."""
+    return np.unique(shingles >> np.uint64(64 - HASH_BITS)).view(np.uint8).reshape(-1, 8)[:, :HASH_BITS // 8].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The hashes that pack has stored."""
+    parts = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BITS // 8)
+    whole = np.zeros((len(parts), 8), np.uint8)
+    whole[:, :HASH_BITS // 8] = parts
+    return whole.view("<u8").ravel()
+
+
+def counters(shingles: np.ndarray) -> np.ndarray:
+    """The counter in the frequency table that each shingle falls on."""
+    return shingles >> np.uint64(HASH_BITS - TABLE_BITS)
+
+
 def shingle_table(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """id, node (a hash of the set, null if it is empty), n_shingles, and shingles as sorted 64-bit hashes."""
+    """id, node (a hash of the set, null if it is empty), n_shingles, and shingles as packed hashes."""
     def work(batch):
-        sets = [s.tobytes() for s in shingle_sets(batch.column(1).to_pylist(), words)]
-        return {"id": batch.column(0), "n_shingles": [len(s) // 8 for s in sets], "shingles": sets,
+        sets = [pack(s) for s in shingle_sets(batch.column(1).to_pylist(), words)]
+        return {"id": batch.column(0), "n_shingles": [len(s) * 8 // HASH_BITS for s in sets], "shingles": sets,
                 "node": [xxhash.xxh3_64_intdigest(s) - (1 << 63) if s else None for s in sets]}
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -56,8 +76,8 @@ def frequency_table(sets: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << TABLE_BITS, np.uint32)
         for batch in slices(batches):
-            hashes = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u8")
-            total += np.bincount(hashes >> np.uint64(64 - TABLE_BITS), minlength=len(total)).astype(np.uint32)
+            places = counters(unpack(b"".join(batch.column(0).to_pylist()))).astype(np.int64)
+            total += np.bincount(places, minlength=len(total)).astype(np.uint32)
         parts = [zlib.compress(p.tobytes(), 1) for p in np.split(total, len(total) // PART)]
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(len(parts)), pa.int32()), "counts": parts})
 
@@ -107,8 +127,8 @@ def entries(sets: DataFrame, table: np.ndarray, percent: int) -> DataFrame:
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(node)
-                shingles = np.frombuffer(packed, "<u8")
-                found, pairs = index_entries(shingles, often[shingles >> np.uint64(64 - TABLE_BITS)], percent)
+                shingles = unpack(packed)
+                found, pairs = index_entries(shingles, often[counters(shingles)], percent)
                 out.append(found)
                 nodes.append(node)
                 sizes.append(len(shingles))
@@ -140,21 +160,6 @@ def pairs_by_meeting(index: DataFrame, percent: int) -> DataFrame:
     return meetings.where((F.col("met") >= MEETINGS) | (F.col("n") < SMALL)).select("a", "b")
 
 
-def check_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar."""
-    def work(batch):
-        keep = []
-        for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(bool(similar(common, len(x), len(y), percent)))
-        return {"a": batch.column(0), "b": batch.column(1), "linked": keep}
-
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
-    return map_slices(both, "a long, b long, linked boolean", work).where("linked").select("a", "b")
-
-
 def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many shingles each set of left shares with each of right."""
     out = np.zeros((len(left), len(right)), np.float32)
@@ -172,18 +177,17 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return out
 
 
-def links_in_crowds(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among documents that meet under an entry of many: a, b.
+def compare_candidates(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among the nodes that candidates (a, b) connect: a, b.
 
-    These documents, mostly copies of one text with changes, are split into blocks by size, and each
-    two blocks of one crowd are compared as a whole.  A step returns links that connect as much as all.
+    Such a family, mostly copies of one text with changes, is split into blocks by size, and each
+    two of its blocks are compared as a whole, so a set travels once for each block it meets rather
+    than for each pair.  A step returns links that connect as much as all.
     """
-    crowded = index.where(F.col("documents") > FEW)
-    firsts = crowded.groupBy("entry").agg(F.min("node").alias("b"))
-    crowds = connected_components(crowded.join(firsts, "entry").select(F.col("node").alias("a"), "b"))
-    sized = crowded.select("node", "n").distinct().join(crowds, "node")
+    families = connected_components(candidates)
+    sized = sets.select("node", (F.octet_length("shingles") * 8 / HASH_BITS).cast("int").alias("n")).join(families, "node")
     place = F.row_number().over(Window.partitionBy("component").orderBy("n", "node")) - 1
-    blocks = stored(sized.withColumn("block", (place / BLOCK).cast("int")), "crowds")
+    blocks = stored(sized.withColumn("block", (place / BLOCK).cast("int")), "families")
     spans = blocks.groupBy("component", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     later = spans.select("component", F.col("block").alias("other"), F.col("low").alias("other_low"))
     steps = spans.join(later, "component").where(
@@ -195,7 +199,7 @@ def links_in_crowds(index: DataFrame, sets: DataFrame, percent: int) -> DataFram
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         first, second = rows["block"].iat[0], rows["other"].iat[0]
         a, b = rows[rows["side"] == first], rows[rows["side"] == second]
-        x, y = ([np.frombuffer(s, "<u8") for s in side["shingles"]] for side in (a, b))
+        x, y = ([unpack(s) for s in side["shingles"]] for side in (a, b))
         near = similar(common_counts(x, y), np.array([[len(s)] for s in x]), np.array([len(s) for s in y]), percent)
         return pd.DataFrame(spanning_links(near, a["node"].tolist(), b["node"].tolist()), columns=["a", "b"], dtype="int64")
 
@@ -234,14 +238,13 @@ def jaccard_groups(docs: DataFrame, words: int = 4, percent: int = 85, id_col: s
     index = entries(all_sets, frequency_table(all_sets), percent)
     documents = F.count("*").over(Window.partitionBy("entry")).alias("documents")
     index = stored(index.select("*", documents).where("documents > 1"), "index")
-    pairs = stored(pairs_by_meeting(index, percent), "pairs")
     crowded = index.where(F.col("documents") > FEW)
-    wanted = pairs.select("a").union(pairs.select("b")).union(crowded.select("node")).distinct()
+    firsts = crowded.groupBy("entry").agg(F.min("node").alias("b"))
+    crowds = crowded.join(firsts, "entry").select(F.col("node").alias("a"), "b").where("a <> b").distinct()
+    candidates = stored(pairs_by_meeting(index, percent).union(crowds), "candidates")
+    wanted = candidates.select("a").union(candidates.select("b")).distinct()
     sets = stored(one_set_each(all_sets, wanted), "wanted")
-    links = check_pairs(pairs, sets, percent)
-    if not crowded.isEmpty():
-        links = links.union(links_in_crowds(index, sets, percent))
-    groups = connected_components(links)
+    groups = connected_components(compare_candidates(candidates, sets, percent))
     placed = all_sets.select("id", "n_shingles", "node").join(groups, "node", "left").select(
         "id", "n_shingles", F.coalesce("component", "node").alias("place"))
     firsts = placed.where("place is not null").groupBy("place").agg(F.min("id").alias("first"))

@@ -39,7 +39,7 @@ def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[name][:n]
 
 
-def blocks(texts: list[str | None], size: int = 1 << 20) -> Iterator[slice]:
+def blocks(texts: list[str | None], size: int = 1 << 18) -> Iterator[slice]:
     """Consecutive slices of texts with about size characters each; a longer text is a slice of its own."""
     start, total = 0, 0
     for i, text in enumerate(texts):
