@@ -37,7 +37,7 @@ TABLE_BITS, PART = 22, 1 << 16
 #: Common rare shingles that a pair needs; sets smaller than SMALL need one.
 MEETINGS, SMALL = 3, 16
 #: Documents under one index entry up to which its pairs are formed one by one.
-FEW = 200
+FEW = 40
 #: Documents compared with one another in one step.
 BLOCK = 500
 
