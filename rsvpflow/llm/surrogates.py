@@ -5,19 +5,19 @@ exactly the characters that may stand in each place: a digit becomes a digit, a
 small vowel a small vowel of the same script.  So a surrogate has its original's
 format, equal entities get equal surrogates in all documents however they are
 written, and different ones stay different.  A surrogate that some text of the
-corpus holds as an original would point to somebody else; it is permuted again
-until it is free, which keeps the mapping one to one.
+corpus holds as an original would point to somebody else.  Spark looks for such
+clashes over all documents; the entities concerned take another turn, with another
+permutation, until none is left.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from functools import lru_cache
 from hashlib import blake2b
 
-import numpy as np
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,9 +76,9 @@ def normal_form(kind: str, found: str) -> str:
     return found if kind == "name" else found.lower()
 
 
-def surrogate(kind: str, normal: str, key: bytes) -> str:
-    """The normal form's replacement, one step on."""
-    key = blake2b(kind.encode(), key=key, digest_size=32).digest()
+def surrogate(kind: str, normal: str, key: bytes, turn: int = 0) -> str:
+    """The normal form's replacement at some turn."""
+    key = blake2b(f"{kind} {turn}".encode(), key=key, digest_size=32).digest()
     if kind == "ip":
         parts = [int(p) for p in normal.split(".")]
         return ".".join(map(str, permute(parts, [256] * 4, key))) if max(parts) < 256 else normal
@@ -144,62 +144,63 @@ def replace_entities(text: str, change: Callable[[str, str], str]) -> tuple[str,
 
 
 class Replacer:
-    """Replaces entities, passing over surrogates in taken."""
+    """Replaces entities, those in turns (by digest) at a later turn than the first."""
 
-    def __init__(self, key: bytes, taken: bytes):
-        self.key, self.taken = key, frozenset(np.frombuffer(taken, "<i8").tolist())
+    def __init__(self, key: bytes, turns: dict[int, int]):
+        self.key, self.turns = key, turns
 
-    def __call__(self, kind: str, found: str) -> str:
-        new = surrogate(kind, normal_form(kind, found), self.key)
-        for _ in range(100):
-            if digest(kind, new) not in self.taken:
-                break
-            new = surrogate(kind, new, self.key)
-        return dressed(kind, found, new)
+    def new_form(self, kind: str, normal: str) -> str:
+        return surrogate(kind, normal, self.key, self.turns.get(digest(kind, normal), 0))
 
+    def __call__(self, kind: str, found: str) -> str:
+        return dressed(kind, found, self.new_form(kind, normal_form(kind, found)))
 
-@lru_cache(maxsize=1)
-def _replacer(key: bytes, taken: bytes) -> Replacer:
-    return Replacer(key, taken)
 
+def clashing_entities(docs: DataFrame, replacer: Broadcast, text_col: str = "text") -> DataFrame:
+    """Digests of entities whose surrogate is an original somewhere, or that of another entity too: entity.
 
-def taken_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
-    """Hashes of first surrogates that are also original entities of the corpus, itself included: entity."""
+    Of several entities with one surrogate, the first by digest may keep it.
+    """
     def work(batch):
-        originals, surrogates = set(), set()
+        seen = set()
 
         def note(kind: str, found: str) -> str:
             normal = normal_form(kind, found)
-            originals.add(digest(kind, normal))
-            surrogates.add(digest(kind, surrogate(kind, normal, key)))
+            entity = digest(kind, normal)
+            seen.update([(entity, None), (digest(kind, replacer.value.new_form(kind, normal)), entity)])
             return found
 
         for text in batch.column(0).to_pylist():
             if text:
                 replace_entities(text, note)
-        return {"entity": [*originals, *surrogates], "original": [True] * len(originals) + [False] * len(surrogates)}
+        return {"value": [v for v, _ in seen], "owner": [o for _, o in seen]}
 
-    seen = map_slices(docs.select(text_col), "entity long, original boolean", work)
-    both = seen.groupBy("entity").agg(F.bool_or("original").alias("a"), F.bool_or(~F.col("original")).alias("b"))
-    return both.where("a and b").select("entity")
+    values = map_slices(docs.select(text_col), "value long, owner long", work).groupBy("value").agg(
+        F.bool_or(F.col("owner").isNull()).alias("original"), F.array_sort(F.collect_set("owner")).alias("owners"))
+    late = F.when(F.col("original"), F.col("owners")).otherwise(F.slice("owners", 2, F.greatest(F.size("owners"), F.lit(1))))
+    return values.where("size(owners) > 1 or original and size(owners) > 0").select(F.explode(late).alias("entity")).distinct()
 
 
 def replace_private_data(docs: DataFrame, key: bytes, keep: list[str], text_col: str = "text",
-                         most_taken: int = 20_000_000) -> DataFrame:
+                         most_clashes: int = 1_000_000) -> DataFrame:
     """Every whole text with surrogates: ``row`` with the columns keep, text, n_replaced.
 
     Handles e-mail and IP addresses, phone, card and account numbers, keys and passwords, and names
     after a form of address.  key, 16 to 64 bytes, decides the mapping; keep it secret.  A null text
-    stays null.  Raises ValueError should more than most_taken surrogates collide with originals.
+    stays null.  Raises ValueError should more than most_clashes entities clash, for they go to all executors.
     """
-    taken = taken_surrogates(docs, key, text_col).limit(most_taken + 1).toPandas()["entity"].to_numpy("<i8")
-    if len(taken) > most_taken:
-        raise ValueError(f"over {most_taken} surrogates are originals elsewhere in the corpus")
-    shipped = docs.sparkSession.sparkContext.broadcast(taken.tobytes())
+    turns: dict[int, int] = {}
+    while True:
+        replacer = docs.sparkSession.sparkContext.broadcast(Replacer(key, dict(turns)))
+        clashes = clashing_entities(docs, replacer, text_col).limit(most_clashes + 1).collect()
+        if not clashes:
+            break
+        turns |= {r["entity"]: turns.get(r["entity"], 0) + 1 for r in clashes}
+        if len(turns) > most_clashes:
+            raise ValueError(f"the surrogates of over {most_clashes} entities clash")
 
     def work(texts):
-        replacer = _replacer(key, shipped.value)
-        done = [(None, 0) if t is None else replace_entities(t, replacer) for t in texts]
+        done = [(None, 0) if t is None else replace_entities(t, replacer.value) for t in texts]
         return {"text": [t for t, _ in done], "n_replaced": [n for _, n in done]}
 
     return annotate(docs, keep, text_col, "text string, n_replaced long", work)
