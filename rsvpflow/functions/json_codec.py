@@ -7,7 +7,7 @@ Python round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The JSON number grammar (RFC 8259), for numbers sent as strings.
@@ -25,6 +25,20 @@ def encode_json(*columns: str | Column, keep_nulls: bool = False) -> Column:
     return F.to_json(F.struct(*columns), options)
 
 
+def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the column ``text`` as a VARIANT if it is one complete JSON value, else null.
+
+    Spark's parser stops after the first value and ignores what follows.
+    So the text is parsed, once, as the first element of a list that ends
+    with the text's hash; anything after the value breaks or shifts the list.
+    """
+    value = F.col(text).cast("string")
+    listed = F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]"))
+    rows = rows.withColumn("_list", F.try_parse_json(listed))
+    whole = F.try_variant_get("_list", "$[1]", "bigint") == F.xxhash64(value)
+    return rows.withColumn(name, F.when(whole, F.variant_get("_list", "$[0]", "variant"))).drop("_list")
+
+
 class JsonChecks:
     """Field lookups and type tests on a VARIANT column holding a JSON object."""
 

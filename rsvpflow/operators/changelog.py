@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rsvpflow.functions.json_codec import JsonChecks, encode_json
+from rsvpflow.functions.json_codec import JsonChecks, encode_json, with_parsed_json
 from rsvpflow.schemas import EVENT_TALLY_COLUMNS, STORED_EVENT_COLUMNS, STORED_EVENT_DESCRIPTIVE
 
 # Fields of an event update in message order, with how each is checked:
@@ -30,7 +30,7 @@ def _decode(changelog: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     # Staged projections: each message is parsed once, each field looked up
     # once and typed once; the checks then only compare small columns.
     base = ["seq", "batch_id", "value"]
-    parsed = changelog.select(*base, F.try_parse_json(F.col("value").cast("string")).alias("_v"))
+    parsed = with_parsed_json(changelog.select(*base), "value", "_v")
     j = JsonChecks(F.col("_v"))
     looked_up = parsed.select(
         *base, F.col("_v").isNull().alias("_not_json"), j.is_object().alias("_object"),

@@ -106,7 +106,7 @@ def json_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     return read_json_lines(spark, ws.path("lines"))
 
 
-def live_rsvp_feed(spark: SparkSession, folder: str, mark: int = 0,
+def live_rsvp_feed(spark: SparkSession, folder: str, mark: int = -1,
                    rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """The live list and map: tail the raw log, keep valid first records per
     id, and maintain the newest-first buffer across micro-batches."""

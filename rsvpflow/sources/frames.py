@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rsvpflow.functions.json_codec import with_parsed_json
 from rsvpflow.schemas import RSVP_WIRE
 
 TEXT_KIND = "text"
@@ -43,7 +44,8 @@ _CORRUPT = "_corrupt_record"
 _CHECK_SCHEMA = T.StructType(RSVP_WIRE.fields + [T.StructField(_CORRUPT, T.StringType())])
 # Explicit options keep the whole schema: without options Spark prunes a
 # parse down to the fields read, which would skip the type checks.
-_CHECK_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_CHECK_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                  "allowNonNumericNumbers": "false"}
 
 
 def frame_parse_rejects(frames: DataFrame) -> DataFrame:
@@ -53,8 +55,7 @@ def frame_parse_rejects(frames: DataFrame) -> DataFrame:
     String fields take any value, null always fits, and unknown or absent
     fields are fine.  Returns ``(seq, payload, reason)``.
     """
-    text = frames.where(F.col("kind") == TEXT_KIND) \
-        .select("seq", "payload", F.try_parse_json("payload").alias("_v"))
+    text = with_parsed_json(frames.where(F.col("kind") == TEXT_KIND).select("seq", "payload"), "payload", "_v")
     checked = text.select(
         "seq", "payload",
         F.col("_v").isNull().alias("not_json"),

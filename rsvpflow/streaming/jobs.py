@@ -63,14 +63,18 @@ def dedup_rsvps(rsvps: DataFrame, delay: str = "4 days") -> DataFrame:
 
 
 def first_records(valid: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Streaming state per rsvp_id: its first valid record and its last seq."""
+    """Streaming state per rsvp_id: its first valid record, and whether the id is new.
+
+    All rows of a micro-batch share one timestamp, so an id is new when its
+    earliest and latest ones are equal, in whatever order its files come.
+    """
     others = {k: v for k, v in columns.items() if k not in ("rsvp_id", "seq")}
-    aggs = [F.min("seq").alias("seq"), F.max("seq").alias("last_seq")]
+    aggs = [F.min("seq").alias("seq"), (F.min("_at") == F.max("_at")).alias("is_new")]
     if others:
         record = F.struct(*[F.col(v).alias(k) for k, v in others.items()])
         aggs.append(F.min_by(record, F.col("seq")).alias("_r"))
-    agg = valid.groupBy("rsvp_id").agg(*aggs)
-    return agg.select("rsvp_id", "seq", *[F.col(f"_r.{k}").alias(k) for k in others], "last_seq")
+    agg = valid.withColumn("_at", F.current_timestamp()).groupBy("rsvp_id").agg(*aggs)
+    return agg.select("rsvp_id", "seq", *[F.col(f"_r.{k}").alias(k) for k in others], "is_new")
 
 
 def run(*queries: StreamingQuery) -> None:

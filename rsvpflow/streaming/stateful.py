@@ -42,41 +42,37 @@ def top_k_sink(store: str, schema: T.StructType, key: str, order: Callable[[], l
     return write
 
 
-_META = T.StructType([T.StructField("accepted", T.LongType()), T.StructField("high_seq", T.LongType())])
+_META = T.StructType([T.StructField("accepted", T.LongType())])
 
 
 def buffer_sink(store: str, schema: T.StructType, limit: int = LIMIT, drop: int = DROP) -> Sink:
     """Keep the live buffer from first-record-per-id updates.
 
     The batch holds, for every id it touched, the id's first valid record
-    (lowest seq, from the streaming aggregation's state) and ``last_seq``.
-    An id is new when its first record lies past the highest position seen
-    before; the accepted count and that position are carried in a one-row
-    meta table next to the buffer.
+    (lowest seq, from the streaming aggregation's state) and whether it is
+    new.  The newest ``2 * limit`` rows are carried on in ``rows``, where a
+    touched id's row replaces its older one; ``buffer`` is cut from them to
+    the size that the accepted count in ``meta`` gives.  A copy that arrives
+    late but lies earlier in the log can move an id down and out; the spare
+    ``limit`` rows are there to take its place.
     """
-    buffer_store, meta_store = f"{store}/buffer", f"{store}/meta"
+    rows_store, buffer_store, meta_store = f"{store}/rows", f"{store}/buffer", f"{store}/meta"
     columns = schema.fieldNames()
-    buffer_schema = T.StructType([T.StructField("rank", T.IntegerType())] + schema.fields)
+    ranked = T.StructType([T.StructField("rank", T.IntegerType())] + schema.fields)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
             meta = previous_batch(spark, meta_store, _META, batch_id).collect()
-            accepted_before, high_before = (meta[0]["accepted"], meta[0]["high_seq"]) if meta else (0, None)
-            is_new = F.col("seq") > F.lit(high_before if high_before is not None else -(2 ** 63))
-            new = batch.where(is_new)
-            stats = batch.agg(F.max("last_seq").alias("high"),
-                              F.count(F.when(is_new, 1)).alias("n")).collect()[0]
-            accepted = accepted_before + stats["n"]
-            highs = [v for v in (high_before, stats["high"]) if v is not None]
-            high = max(highs) if highs else None
-            prev = previous_batch(spark, buffer_store, buffer_schema, batch_id).select(*columns)
-            candidates = prev.unionByName(new.select(*columns))
-            kept = top_k(candidates, [F.desc("seq")], limit) \
-                .where(F.col("rank") <= buffer_size(F.lit(accepted), limit, drop))
-            write_batch(kept, buffer_store, batch_id)
-            write_batch(spark.createDataFrame([(accepted, high)], _META), meta_store, batch_id)
+            accepted = (meta[0]["accepted"] if meta else 0) + batch.where("is_new").count()
+            carried = previous_batch(spark, rows_store, ranked, batch_id).select(*columns)
+            carried = carried.join(batch.select("rsvp_id"), "rsvp_id", "left_anti").select(*columns)
+            rows = top_k(carried.unionByName(batch.select(*columns)), [F.desc("seq")], 2 * limit).persist()
+            write_batch(rows, rows_store, batch_id)
+            write_batch(rows.where(F.col("rank") <= buffer_size(F.lit(accepted), limit, drop)), buffer_store, batch_id)
+            write_batch(spark.createDataFrame([(accepted,)], _META), meta_store, batch_id)
+            rows.unpersist()
         finally:
             batch.unpersist()
     return write

@@ -135,3 +135,12 @@ def test_distinct_bad_messages_sharing_a_position_are_all_quarantined(spark):
                                "seq long, batch_id long, value string")
     got = sorted((r.seq, r.value) for r in cl.rejects(cl.decode_event_updates(df)).collect())
     assert got == [(3, "[]"), (3, "ping")]
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # Made-up messages; only the first is one JSON object.
+    good = '{"country": "us", "topic_name": "Jazz", "count": 3}'
+    values = [good, good + " junk", good + good, good + "," + good]
+    df = spark.createDataFrame([(i, 0, v) for i, v in enumerate(values)], "seq long, batch_id long, value string")
+    got = {r.seq: r.reason for r in cl.decode_topic_updates(df).collect()}
+    assert got == {0: None, 1: "not JSON", 2: "not JSON", 3: "not JSON"}

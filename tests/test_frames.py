@@ -30,6 +30,16 @@ def test_quarantine_reasons(spark):
     assert got[1] == "field with unfitting type"
 
 
+def test_only_one_complete_object_passes(spark):
+    # Made-up frames with something after the object, or numbers that are none.
+    payloads = ['{"rsvp_id":1} junk', '{"rsvp_id":1} {"rsvp_id":2}', '{"rsvp_id":1},{"rsvp_id":2}', '{"rsvp_id":1}]',
+                '{"venue":{"lon":"NaN"}}', '{"venue":{"lat":"Infinity"}}', ' {"rsvp_id":1} \n']
+    df = spark.createDataFrame([(i, "text", p) for i, p in enumerate(payloads)], "seq long, kind string, payload string")
+    got = {r.seq: r.reason for r in frame_parse_rejects(df).collect()}
+    assert got == {0: "not complete JSON", 1: "not complete JSON", 2: "not complete JSON", 3: "not complete JSON",
+                   4: "field with unfitting type", 5: "field with unfitting type"}
+
+
 def test_text_frames_pass_verbatim(spark):
     df = spark.createDataFrame(FRAMES, "seq long, kind string, payload string")
     got = text_frames(df).collect()

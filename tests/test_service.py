@@ -3,10 +3,12 @@ from pyspark.sql import functions as F
 from rsvpflow import schemas as S
 from rsvpflow.operators import live
 from rsvpflow.operators.tallies import event_tallies, topic_counts
+from rsvpflow.plans import streams
 from rsvpflow.plans.service import Service
 from rsvpflow.sources.frames import parse_rsvps, text_frames
 from rsvpflow.sources.logs import land_ordered_log, read_log_stream
 from rsvpflow.sources.tables import read_table
+from rsvpflow.streaming import jobs
 
 
 def _rows(df):
@@ -33,6 +35,23 @@ def test_service_catches_up_and_resumes(spark, smoke_dir, tmp_path):
     assert _rows(service.live_feed()) == _rows(live.live_feed(parsed))
 
 
+def test_live_buffer_does_not_depend_on_file_order(spark, data_dir, tmp_path):
+    frames = read_table(spark, f"{data_dir}/sf0.01", "rsvp_frames")
+    feed = land_ordered_log(frames, str(tmp_path / "feed"), 80)
+    service = Service(spark, str(tmp_path / "service"), files_per_batch=8)
+    jobs.run(service.ingest(read_log_stream(spark, feed, S.FRAMES)))
+    jobs.run(service.live())
+    assert _rows(service.live_feed()) == _rows(live.live_feed(parse_rsvps(text_frames(frames))))
+
+
+def test_live_feed_keeps_the_first_frame(spark, tmp_path):
+    # Made-up frames of which all are valid.
+    payload = '{"rsvp_id": %d, "response": "yes", "venue": {"lon": 1.5, "lat": 2.5}, "member": {"member_name": "A"}}'
+    rows = [(i, "text", payload % (i + 1)) for i in range(5)]
+    spark.createDataFrame(rows, "seq long, kind string, payload string").write.parquet(str(tmp_path / "rsvp_frames.parquet"))
+    assert {r.rsvp_id for r in streams.live_rsvp_feed(spark, str(tmp_path)).collect()} == {1, 2, 3, 4, 5}
+
+
 def test_the_service_ends_when_any_query_ends(spark, smoke_dir, tmp_path):
     import pytest
     from pyspark.errors import StreamingQueryException
