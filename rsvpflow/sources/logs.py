@@ -22,16 +22,16 @@ def land_ordered_log(df: DataFrame, path: str, rows_per_file: int, order: str =
     own job, so file modification times follow the order and a file stream
     reader sees the files in sequence.  The source scan stays parallel with
     the range filter pushed down; only one file's rows meet in one task.
-    Ranges split the span of ``order`` evenly, from one small aggregate.
+    Ranges hold equal numbers of rows, whatever gaps ``order`` has; their
+    bounds come from one aggregate of quantiles.
     """
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if not stats["n"]:
+    n = df.count()
+    if not n:
         return path
-    lo, hi = stats["lo"], stats["hi"]
-    files = 1 if lo is None else max(1, -(-stats["n"] // rows_per_file))
-    step = 0 if lo is None else (hi - lo + 1) / files
-    bounds = sorted({lo + int(round(step * i)) for i in range(1, files)})
+    files = max(1, -(-n // rows_per_file))
+    shares = [i / files for i in range(1, files)]
+    found = df.agg(F.percentile_approx(order, shares, max(10_000, 100 * files))).first()[0] if shares else None
+    bounds = sorted({bound + 1 for bound in found or []})
     edges = [None, *bounds, None]
     single_input = df.rdd.getNumPartitions() == 1
     for low, high in zip(edges, edges[1:]):

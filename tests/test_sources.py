@@ -44,3 +44,13 @@ def test_rows_without_a_position_are_landed_too(spark, tmp_path):
     only_nulls = spark.createDataFrame([(None, "x")], "seq long, value string")
     path = land_ordered_log(only_nulls, str(tmp_path / "nulls"), 2)
     assert [r.value for r in spark.read.parquet(path).collect()] == ["x"]
+
+
+def test_landed_files_are_bounded_across_gaps(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rsvpflow.sources.logs import land_ordered_log
+    rows = spark.range(1000).union(spark.range(10 ** 9, 10 ** 9 + 1)).withColumnRenamed("id", "seq")
+    path = land_ordered_log(rows, str(tmp_path / "log"), 100)
+    sizes = spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in sizes) == 1001 and max(r["count"] for r in sizes) <= 101

@@ -82,8 +82,8 @@ def test_live_buffer_after_each_batch_equals_the_buffer_of_the_input_so_far(spar
     snapshots = read_store(spark, str(tmp_path / "buf/buffer"), buffer_schema)
     batches = sorted(r.batch_id for r in snapshots.select("batch_id").distinct().collect())
     assert len(batches) == 7
-    # 80 positions in 7 files of about 12: the files end at these positions.
-    ends = [round(80 / 7 * i) for i in range(1, 7)] + [80]
+    files = spark.read.parquet(log).groupBy(F.input_file_name()).agg(F.max("seq").alias("last"))
+    ends = sorted(r["last"] + 1 for r in files.collect())
     for b in batches:
         got = snapshots.where(F.col("batch_id") == b).select("rank", "seq", "rsvp_id")
         seen = df.where(F.col("seq") < ends[b])
