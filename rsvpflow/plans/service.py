@@ -28,12 +28,17 @@ from rsvpflow.streaming.stores import latest_batch
 
 @dataclass
 class Service:
-    """Where the service keeps its logs, tables and checkpoints."""
+    """Where the service keeps its logs, tables and checkpoints.
+
+    The aggregates read the service's own raw log, or ``log``, a stream of
+    ``(seq, value)`` such as ``positioned`` makes of a log with several partitions.
+    """
 
     spark: SparkSession
     root: str
     files_per_batch: int = 1
     compact_every: int = 8
+    log: DataFrame | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -48,7 +53,9 @@ class Service:
         return jobs.raw_log_job(frames, self.path("raw_log"), self.checkpoint("raw_log"), trigger)
 
     def _rsvps(self) -> DataFrame:
-        log = read_log_stream(self.spark, self.path("raw_log"), S.RAW_LOG, self.files_per_batch)
+        log = self.log
+        if log is None:
+            log = read_log_stream(self.spark, self.path("raw_log"), S.RAW_LOG, self.files_per_batch)
         return parse_rsvps(log, fields=EVENT_TALLY_FIELDS)
 
     def aggregate(self, trigger=None):

@@ -27,8 +27,8 @@ from rsvpflow.operators.tallies import (EVENT_TALLY_FIELDS, TOPIC_COUNT_FIELDS,
 from rsvpflow.operators.upsert import concat_inserts
 from rsvpflow.session import new_work_dir
 from rsvpflow.sources.frames import parse_rsvps, read_json_lines
-from rsvpflow.sources.logs import land_ordered_log, read_log, read_log_stream, tail_log
-from rsvpflow.sources.tables import read_table
+from rsvpflow.sources.logs import land_ordered_log, positioned, read_log, read_log_stream, tail_log
+from rsvpflow.sources.tables import read_table, stream_table
 from rsvpflow.streaming import jobs, sinks, stateful
 from rsvpflow.streaming.stores import latest_batch, read_store
 
@@ -415,3 +415,13 @@ def service_catch_up(spark: SparkSession, folder: str,
     service = Service(spark, ws.path("service"))
     service.run(frames)
     return service.current_events()
+
+
+def partitioned_log_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Both aggregates, with history and changelogs, over a raw log with several
+    partitions; returns the final event tallies, whatever order the partitions came in."""
+    from rsvpflow.plans.service import Service
+    ws = Workspace(spark, "partitioned-log")
+    log = positioned(stream_table(spark, folder, "log_records", S.LOG_RECORDS))
+    jobs.run(*Service(spark, ws.root, log=log).aggregate())
+    return _final_events(spark, ws)

@@ -34,6 +34,8 @@ RSVP_COLUMNS = RSVP.fieldNames()
 # Raw feed frames and the unkeyed raw log they are appended to.
 FRAMES = _struct(("seq", L), ("kind", S), ("payload", S))
 RAW_LOG = _struct(("seq", L), ("value", S))
+# Records of a raw log with several partitions.
+LOG_RECORDS = _struct(("partition", L), ("offset", L), ("timestamp", L), ("value", S))
 
 # A changelog message as stored: position, producing micro-batch, JSON text.
 CHANGELOG = _struct(("seq", L), ("batch_id", L), ("value", S))

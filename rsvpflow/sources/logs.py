@@ -3,7 +3,7 @@
 Offline, a log is a folder of parquet files with a ``seq`` column giving
 arrival order; a streaming reader takes a bounded number of files per
 micro-batch.  With a Kafka broker and the Kafka connector on the classpath,
-the same readers take ``fmt="kafka"`` and use the offset as ``seq``.
+the same readers take ``fmt="kafka"``; ``positioned`` gives its records their ``seq``.
 """
 
 from __future__ import annotations
@@ -63,11 +63,20 @@ def read_log_stream(spark: SparkSession, path: str, schema: T.StructType,
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
         for key, value in (kafka_options or {}).items():
             reader = reader.option(key, value)
-        return reader.load().select(F.col("offset").alias("seq"),
-                                    F.col("value").cast("string").alias("value"))
+        return positioned(reader.load())
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def positioned(records: DataFrame) -> DataFrame:
+    """Records of a log with several partitions as ``(seq, value)``.
+
+    An offset repeats across partitions, so ``seq`` is a struct of timestamp,
+    partition and offset: unique, and compared in that order.
+    """
+    return records.select(F.struct("timestamp", "partition", "offset").alias("seq"),
+                          F.col("value").cast("string").alias("value"))
+
+
 def tail_log(log: DataFrame, mark: int) -> DataFrame:
     """Rows of a raw log newer than ``mark``, passed on unchanged.
 

@@ -6,7 +6,7 @@ from rsvpflow.operators.tallies import event_tallies, topic_counts
 from rsvpflow.plans import streams
 from rsvpflow.plans.service import Service
 from rsvpflow.sources.frames import parse_rsvps, text_frames
-from rsvpflow.sources.logs import land_ordered_log, read_log_stream
+from rsvpflow.sources.logs import land_ordered_log, positioned, read_log_stream
 from rsvpflow.sources.tables import read_table
 from rsvpflow.streaming import jobs
 
@@ -97,3 +97,22 @@ def test_continuous_service_stops_all_queries_when_one_ends(spark, smoke_dir, tm
     service.run(read_log_stream(spark, feed, S.FRAMES), {"processingTime": "1 second"})
     stopper.join()
     assert spark.streams.active == []
+
+
+def test_partitions_may_be_read_in_any_order(spark, tmp_path):
+    # Made-up records: both partitions have an offset 5, and the earliest record is read last.
+    value = '{"response": "%s", "event": {"event_id": "e", "event_name": "%s"}, "group": {"group_country": "de"}}'
+    files = [[(0, 5, 30, value % ("yes", "third")), (0, 9, 40, None)],
+             [(1, 5, 30, value % ("no", "fourth")), (1, 6, 35, "ping")],
+             [(2, 1, 20, value % ("YES", "first"))]]
+    for rows in files:
+        df = spark.createDataFrame(rows, S.LOG_RECORDS).coalesce(1)
+        df.write.mode("append").parquet(str(tmp_path / "log_records.parquet"))
+    got = {r.event_id: (r.event_name, r.yes, r.no) for r in streams.partitioned_log_service(spark, str(tmp_path)).collect()}
+    assert got == {"e": ("first", 1, 1), None: (None, 0, 0)}
+
+
+def test_partitioned_log_gives_the_batch_tallies(spark, smoke_dir):
+    records = read_table(spark, smoke_dir, "log_records")
+    expected = event_tallies(parse_rsvps(positioned(records)))
+    assert _rows(streams.partitioned_log_service(spark, smoke_dir)) == _rows(expected)
