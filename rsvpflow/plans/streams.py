@@ -1,9 +1,10 @@
 """Streaming jobs over the landed tables of a folder.
 
-A landed table is first replayed into an ordered file log (a backfill), so
-each job reads it as a stream, a bounded number of rows per micro-batch, and
-writes its sinks under a fresh folder of the shared checkpoint root.  Each
-job returns the final state of its sink as a DataFrame.  In production the
+Jobs whose result does not depend on the order of arrival stream the files of
+a landed table as they are, a bounded number per micro-batch.  For the others
+the table is first replayed into an ordered file log (a backfill) with a bounded
+number of rows per file.  Each job writes its sinks under a fresh folder of the
+shared checkpoint root and returns the final state of its sink as a DataFrame.  In production the
 same jobs read the live raw log or changelog instead of a replay.
 """
 
@@ -180,30 +181,30 @@ def aggregate_fan_out_job(spark: SparkSession, folder: str,
 
 
 def stream_event_tallies(spark: SparkSession, folder: str,
-                         rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                         files_per_batch: int = 1) -> DataFrame:
     """Event tallies kept up to date over the RSVP stream; changed keys go to a history sink."""
     ws = Workspace(spark, "stream-tallies")
-    tallies = event_tallies(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    tallies = event_tallies(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
     jobs.run(jobs.start_update(tallies, ws.checkpoint("events"),
                                sinks.history_sink(ws.path("event_history"))))
     return _final_events(spark, ws)
 
 
 def stream_topic_counts(spark: SparkSession, folder: str,
-                        rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                        files_per_batch: int = 1) -> DataFrame:
     """Topic counts kept up to date over the RSVP stream; changed keys go to a history sink."""
     ws = Workspace(spark, "stream-topics")
-    counts = topic_counts(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    counts = topic_counts(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
     jobs.run(jobs.start_update(counts, ws.checkpoint("topics"),
                                sinks.history_sink(ws.path("topic_history"))))
     return _final_topics(spark, ws)
 
 
 def stream_event_history(spark: SparkSession, folder: str,
-                         rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                         files_per_batch: int = 1) -> DataFrame:
     """Per event, its history row of the greatest batch id."""
     ws = Workspace(spark, "stream-event-history")
-    tallies = event_tallies(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    tallies = event_tallies(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
     jobs.run(jobs.start_update(tallies, ws.checkpoint("events"),
                                sinks.history_sink(ws.path("event_history"))))
     history = read_store(spark, ws.path("event_history"), S.EVENT_TALLY)
@@ -211,10 +212,10 @@ def stream_event_history(spark: SparkSession, folder: str,
 
 
 def stream_topic_history(spark: SparkSession, folder: str,
-                         rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                         files_per_batch: int = 1) -> DataFrame:
     """Per topic key, its history row of the greatest batch id."""
     ws = Workspace(spark, "stream-topic-history")
-    counts = topic_counts(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    counts = topic_counts(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
     jobs.run(jobs.start_update(counts, ws.checkpoint("topics"),
                                sinks.history_sink(ws.path("topic_history"))))
     history = read_store(spark, ws.path("topic_history"), S.TOPIC_COUNT)
@@ -223,10 +224,10 @@ def stream_topic_history(spark: SparkSession, folder: str,
 
 
 def stream_event_changelog(spark: SparkSession, folder: str,
-                           rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                           files_per_batch: int = 1) -> DataFrame:
     """Per event, its last published changelog message."""
     ws = Workspace(spark, "stream-event-changelog")
-    tallies = event_tallies(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    tallies = event_tallies(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
     sink = sinks.changelog_sink(ws.path("event_changelog"), ["event_id"], cl.encode_event_changelog)
     jobs.run(jobs.start_update(tallies, ws.checkpoint("events"), sink))
     messages = read_store(spark, ws.path("event_changelog"), EVENT_MESSAGES)
@@ -234,10 +235,10 @@ def stream_event_changelog(spark: SparkSession, folder: str,
 
 
 def stream_topic_changelog(spark: SparkSession, folder: str,
-                           rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                           files_per_batch: int = 1) -> DataFrame:
     """Per topic key, its last published changelog message."""
     ws = Workspace(spark, "stream-topic-changelog")
-    counts = topic_counts(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    counts = topic_counts(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
     sink = sinks.changelog_sink(ws.path("topic_changelog"), ["country", "topic_name"],
                                 cl.encode_topic_changelog)
     jobs.run(jobs.start_update(counts, ws.checkpoint("topics"), sink))
@@ -246,10 +247,10 @@ def stream_topic_changelog(spark: SparkSession, folder: str,
 
 
 def stream_top_events(spark: SparkSession, folder: str, k: int = 10,
-                      rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                      files_per_batch: int = 1) -> DataFrame:
     """The top ten events, republished after every micro-batch."""
     ws = Workspace(spark, "stream-top-events")
-    tallies = event_tallies(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    tallies = event_tallies(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
     sink = stateful.top_k_sink(ws.path("top_events"), TOP_EVENTS, "event_id",
                                events_by_yes_order, k)
     jobs.run(jobs.start_update(tallies, ws.checkpoint("events"), sink))
@@ -269,10 +270,10 @@ def stream_dedup_rsvps(spark: SparkSession, folder: str, delay: str = "4 days",
 
 
 def stream_recent_rsvps(spark: SparkSession, folder: str,
-                        rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                        files_per_batch: int = 1) -> DataFrame:
     """The live buffer maintained batch by batch over the RSVP stream."""
     ws = Workspace(spark, "stream-recent")
-    valid = valid_rsvps(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    valid = valid_rsvps(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
     firsts = jobs.first_records(valid, {"rsvp_id": "rsvp_id", "seq": "seq"})
     schema = T.StructType([T.StructField("rsvp_id", _LONG), T.StructField("seq", _LONG)])
     jobs.run(jobs.start_update(firsts, ws.checkpoint("buffer"),

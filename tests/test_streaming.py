@@ -90,11 +90,20 @@ def test_live_buffer_after_each_batch_equals_the_buffer_of_the_input_so_far(spar
         assert _rows(got) == _rows(recent_rsvps(seen, limit=10, drop=4))
 
 
+def test_streams_of_files_in_mixed_order_match_batch_jobs(spark, smoke_dir, tmp_path):
+    folder = str(tmp_path)
+    spark.read.parquet(f"{smoke_dir}/rsvps.parquet").repartition(4).write.parquet(f"{folder}/rsvps.parquet")
+    tallies, counts = _rows(batch.event_tallies_job(spark, folder)), _rows(batch.topic_counts_job(spark, folder))
+    assert _rows(streams.stream_event_tallies(spark, folder)) == tallies
+    assert _rows(streams.stream_topic_counts(spark, folder)) == counts
+    history = streams.stream_event_history(spark, folder)
+    assert history.agg(F.max("batch_id")).first()[0] == 3 and _rows(history.drop("batch_id")) == tallies
+    assert _rows(streams.stream_event_changelog(spark, folder)) == _rows(batch.encode_event_changelog_job(spark, folder))
+    assert _rows(streams.stream_top_events(spark, folder)) == _rows(batch.top_events_job(spark, folder))
+    assert _rows(streams.stream_recent_rsvps(spark, folder)) == _rows(batch.recent_rsvps_job(spark, folder))
+
+
 def test_stream_jobs_match_batch_jobs(spark, smoke_dir):
-    assert _rows(streams.stream_event_tallies(spark, smoke_dir, rows_per_batch=300)) == \
-        _rows(batch.event_tallies_job(spark, smoke_dir))
-    assert _rows(streams.stream_recent_rsvps(spark, smoke_dir, rows_per_batch=300)) == \
-        _rows(batch.recent_rsvps_job(spark, smoke_dir))
     assert _rows(streams.stream_upsert_concat(spark, smoke_dir, rows_per_batch=300)) == \
         _rows(batch.upsert_concat_job(spark, smoke_dir))
     assert _rows(streams.event_changelog_to_current(spark, smoke_dir, rows_per_batch=20)) == \
