@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of column data that are turned into Python objects at a time.
 SLICE_BYTES = 4 << 20
+#: Spark's limit for the batches that it hands to Python; its own default of 64 MB is held several times per task.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -22,11 +24,15 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def map_slices(rows: DataFrame, schema: str, work: Callable[[pa.RecordBatch], dict]) -> DataFrame:
-    """Apply work to slices of rows; it returns the columns of schema, by name, as lists or arrays."""
+    """Apply work to slices of rows; it returns the columns of schema, by name, as lists or arrays.
+
+    From then on the session hands rows to Python in batches of about SLICE_BYTES too.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
     types = to_arrow_schema(_parse_datatype_string(schema))
+    rows.sparkSession.conf.set(BATCH_SETTING, str(SLICE_BYTES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
