@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # The JSON number grammar (RFC 8259), for numbers sent as strings.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+# Whether a JSON object may hold a field twice when it is parsed into a VARIANT.
+REPEATED_FIELDS = "spark.sql.variant.allowDuplicateKeys"
 _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -31,10 +33,17 @@ def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows.
     So the text is parsed, once, as the first element of a list that ends
     with the text's hash; anything after the value breaks or shifts the list.
+    Of a field given twice, the last one counts.
     """
     value = F.col(text).cast("string")
     listed = F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]"))
-    rows = rows.withColumn("_list", F.try_parse_json(listed))
+    conf = rows.sparkSession.conf
+    usual = conf.get(REPEATED_FIELDS, "false")
+    conf.set(REPEATED_FIELDS, "true")  # Spark reads it here, as it resolves the expression
+    try:
+        rows = rows.withColumn("_list", F.try_parse_json(listed))
+    finally:
+        conf.set(REPEATED_FIELDS, usual)
     whole = F.try_variant_get("_list", "$[1]", "bigint") == F.xxhash64(value)
     return rows.withColumn(name, F.when(whole, F.variant_get("_list", "$[0]", "variant"))).drop("_list")
 
@@ -51,29 +60,6 @@ class JsonChecks:
     def field(self, name: str) -> Column:
         return F.variant_get(self.v, f"$.{name}", "variant")
 
-    def missing(self, name: str) -> Column:
-        """Absent, or present as JSON null."""
-        f = self.field(name)
-        return f.isNull() | F.is_variant_null(f)
-
-    def kind(self, name: str) -> Column:
-        return F.schema_of_variant(self.field(name))
-
-    def is_string(self, name: str) -> Column:
-        return self.kind(name) == "STRING"
-
-    def number(self, name: str) -> Column:
-        """The field as a double when it is a JSON number or a string holding one."""
-        kind = self.kind(name)
-        numeric = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
-        text = F.variant_get(self.field(name), "$", "string")
-        from_text = F.when(text.rlike(JSON_NUMBER), text.try_cast("double"))
-        return F.when(numeric, F.try_variant_get(self.field(name), "$", "double")) \
-            .when(kind == "STRING", from_text)
-
-    def string(self, name: str) -> Column:
-        return F.variant_get(self.field(name), "$", "string")
-
     def self_kind(self) -> Column:
         """JSON type of the variant itself (for a field already looked up)."""
         return F.schema_of_variant(self.v)

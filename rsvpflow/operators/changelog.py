@@ -119,8 +119,10 @@ def fold_event_updates(updates: DataFrame, base: DataFrame | None = None,
     from the latest accepted update, replacing, never adding.  ``updates``
     may be decoded messages (with ``reason``; only accepted ones apply,
     and with ``before`` only those positioned before it) or per-batch
-    folds (``first_seq``/``last_seq``).  The fold is associative and
-    idempotent, so batches can be applied in any grouping and replayed.
+    folds (``first_seq``/``last_seq``).  ``base`` may itself be a fold; a row
+    that stems from the starting table has no ``first_seq``.  The fold is
+    associative and idempotent, so batches can be applied in any order and
+    grouping, and replayed.
     One shuffle on ``event_id``.
     """
     ok = _accepted(updates, before)
@@ -129,10 +131,9 @@ def fold_event_updates(updates: DataFrame, base: DataFrame | None = None,
     parts = [updates.select(*STORED_EVENT_COLUMNS, F.lit(1).alias("_prio"), "first_seq", "last_seq",
                             ok.alias("_ok"))]
     if base is not None:
-        last = F.col("last_seq") if "last_seq" in base.columns else F.lit(None).cast("long")
-        parts.append(base.select(*STORED_EVENT_COLUMNS, F.lit(0).alias("_prio"),
-                                 F.lit(None).cast("long").alias("first_seq"), last.alias("last_seq"),
-                                 F.lit(True).alias("_ok")))
+        first, last = (F.col(c) if c in base.columns else F.lit(None).cast("long") for c in ("first_seq", "last_seq"))
+        parts.append(base.select(*STORED_EVENT_COLUMNS, F.when(first.isNull(), 0).otherwise(1).alias("_prio"),
+                                 first.alias("first_seq"), last.alias("last_seq"), F.lit(True).alias("_ok")))
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     ok = F.col("_ok")
     folded = both.groupBy("event_id").agg(
@@ -140,7 +141,7 @@ def fold_event_updates(updates: DataFrame, base: DataFrame | None = None,
         .alias("_d"),
         F.max_by(F.struct("yes", "no"), F.when(ok, F.coalesce(F.col("last_seq"), F.lit(_LOWEST))))
         .alias("_c"),
-        F.min(F.when(ok, F.col("first_seq"))).alias("first_seq"),
+        F.min(F.when(ok, F.struct("_prio", "first_seq")))["first_seq"].alias("first_seq"),
         F.max(F.when(ok, F.col("last_seq"))).alias("last_seq"),
         F.count(F.when(ok, 1)).alias("_n"),
     )
@@ -171,15 +172,6 @@ def fold_topic_updates(updates: DataFrame, base: DataFrame | None = None,
     return folded.where(F.col("_n") > 0).drop("_n")
 
 
-def compact_event_changelog(changelog: DataFrame) -> DataFrame:
-    """One row per event from accepted messages alone, with ``last_seq``."""
-    return fold_event_updates(decode_event_updates(changelog))
-
-
-def compact_topic_changelog(changelog: DataFrame) -> DataFrame:
-    return fold_topic_updates(decode_topic_updates(changelog))
-
-
 def encode_event_changelog(tallies: DataFrame) -> DataFrame:
     """One JSON message per event tally; null fields are left out."""
     return tallies.select("event_id", encode_json(*EVENT_TALLY_COLUMNS).alias("value"))

@@ -8,6 +8,8 @@ task before the single shuffle on the grouping key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,19 +34,20 @@ def event_fields(rsvps: DataFrame) -> DataFrame:
     )
 
 
-def event_tallies(rsvps: DataFrame, order: str = "seq") -> DataFrame:
+def event_tallies(rsvps: DataFrame, order: str = "seq",
+                  attributes: Sequence[str] = EVENT_ATTRIBUTES) -> DataFrame:
     """Per event id (null included): sums of the yes and no flags, and the
     group attributes and event name taken together from the event's first
-    row by ``order``, nulls kept.
+    row by ``order``, nulls kept.  ``attributes`` limits what is carried.
     """
     flagged = response_flags(event_fields(rsvps))
     # The smallest (position, attributes) struct is the first row's: positions
     # are unique, so attributes never decide.  Cheaper than min_by; rows
     # without a position are skipped.
-    keyed = F.when(F.col(order).isNotNull(), F.struct(F.col(order).alias("_o"), *EVENT_ATTRIBUTES))
+    keyed = F.when(F.col(order).isNotNull(), F.struct(F.col(order).alias("_o"), *attributes))
     tallies = flagged.groupBy("event_id").agg(
         F.min(keyed).alias("first"), F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-    return tallies.select("event_id", *[F.col(f"first.{c}").alias(c) for c in EVENT_ATTRIBUTES],
+    return tallies.select("event_id", *[F.col(f"first.{c}").alias(c) for c in attributes],
                           "yes", "no")
 
 

@@ -58,7 +58,7 @@ def top_topics_job(spark: SparkSession, folder: str, country: str = "gb", k: int
 
 def top_events_per_country_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """For every country, the ten events with most yes answers."""
-    tallies = event_tallies(_rsvps(spark, folder)) \
+    tallies = event_tallies(_rsvps(spark, folder), attributes=["group_country"]) \
         .where(F.col("group_country").isNotNull() & F.col("event_id").isNotNull())
     ranked = top_k_per_group(tallies, ["group_country"], events_by_yes_order(), k)
     return ranked.select("group_country", "rank", "event_id", "yes", "no")

@@ -24,6 +24,7 @@ from rsvpflow.operators.tallies import EVENT_TALLY_FIELDS, event_tallies, topic_
 from rsvpflow.sources.frames import parse_rsvps
 from rsvpflow.sources.logs import read_log_stream, tail_log
 from rsvpflow.streaming import jobs, sinks, stateful
+from rsvpflow.streaming import stores
 from rsvpflow.streaming.stores import latest_batch
 
 @dataclass
@@ -80,7 +81,7 @@ class Service:
                  EVENT_UPDATES),
                 ("topic", TOPIC_MESSAGES, cl.decode_topic_updates, cl.fold_topic_updates, TOPIC_UPDATES)):
             messages = self.spark.readStream.schema(schema) \
-                .option("maxFilesPerTrigger", 64).parquet(self.path(f"{name}_changelog/*"))
+                .option("maxBytesPerTrigger", stores.BATCH_BYTES).parquet(self.path(f"{name}_changelog/*"))
             sink = stateful.changelog_upsert_sink(self.path(f"current_{name}s"), decode, fold,
                                                   strict, updates, None, self.compact_every)
             started.append(jobs.start_batches(messages, self.checkpoint(f"current_{name}s"),

@@ -31,14 +31,12 @@ from rsvpflow.sources.frames import parse_rsvps, read_json_lines
 from rsvpflow.sources.logs import land_ordered_log, positioned, read_log, read_log_stream, tail_log
 from rsvpflow.sources.tables import read_table, stream_table
 from rsvpflow.streaming import jobs, sinks, stateful
-from rsvpflow.streaming.stores import latest_batch, read_store
+from rsvpflow.streaming.stores import BATCH_BYTES, latest_batch, read_store
 
 ROWS_PER_BATCH = 20000
 # Stored folds (current tables, the concatenating upsert) are compacted into
 # a base snapshot every this many micro-batches.
 COMPACT_EVERY = 8
-# A published changelog batch is a handful of files; its consumer takes many per batch.
-CHANGELOG_FILES_PER_BATCH = 64
 
 _LONG = T.LongType()
 EVENT_MESSAGES, TOPIC_MESSAGES = S.EVENT_MESSAGES, S.TOPIC_MESSAGES
@@ -332,19 +330,19 @@ def _run_strict(query):
 
 
 def event_changelog_to_current(spark: SparkSession, folder: str,
-                               rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                               files_per_batch: int = 1) -> DataFrame:
     """Read the event changelog from its start, quarantine bad messages and
     upsert totals into the current event table."""
     ws = Workspace(spark, "event-upsert")
-    messages = _replayed(spark, folder, "event_changelog", S.CHANGELOG, rows_per_batch, ws)
+    messages = stream_table(spark, folder, "event_changelog", S.CHANGELOG, files_per_batch)
     return _event_upsert(spark, ws, messages, read_table(spark, folder, "event_current"))[0]
 
 
 def topic_changelog_to_current(spark: SparkSession, folder: str,
-                               rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                               files_per_batch: int = 1) -> DataFrame:
     """Read the topic changelog from its start, quarantine bad messages and upsert counts."""
     ws = Workspace(spark, "topic-upsert")
-    messages = _replayed(spark, folder, "topic_changelog", S.CHANGELOG, rows_per_batch, ws)
+    messages = stream_table(spark, folder, "topic_changelog", S.CHANGELOG, files_per_batch)
     return _topic_upsert(spark, ws, messages, read_table(spark, folder, "topic_current"))[0]
 
 
@@ -387,7 +385,7 @@ def rsvps_to_current_events(spark: SparkSession, folder: str,
                                    cl.encode_event_changelog)
     jobs.run(jobs.start_update(tallies, ws.checkpoint("publish"), publish))
     messages = spark.readStream.schema(EVENT_MESSAGES) \
-        .option("maxFilesPerTrigger", CHANGELOG_FILES_PER_BATCH) \
+        .option("maxBytesPerTrigger", BATCH_BYTES) \
         .parquet(ws.path("event_changelog/*"))
     return _event_upsert(spark, ws, messages, None)[0]
 
@@ -401,7 +399,7 @@ def rsvps_to_current_topics(spark: SparkSession, folder: str,
                                    cl.encode_topic_changelog)
     jobs.run(jobs.start_update(counts, ws.checkpoint("publish"), publish))
     messages = spark.readStream.schema(TOPIC_MESSAGES) \
-        .option("maxFilesPerTrigger", CHANGELOG_FILES_PER_BATCH) \
+        .option("maxBytesPerTrigger", BATCH_BYTES) \
         .parquet(ws.path("topic_changelog/*"))
     return _topic_upsert(spark, ws, messages, None)[0]
 

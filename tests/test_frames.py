@@ -1,4 +1,4 @@
-from rsvpflow.sources.frames import frame_parse_rejects, text_frames
+from rsvpflow.sources.frames import frame_parse_rejects, parse_rsvps, text_frames
 
 # Made-up frames; some are deliberately broken to test the quarantine.
 FRAMES = [
@@ -40,6 +40,18 @@ def test_only_one_complete_object_passes(spark):
                    4: "field with unfitting type", 5: "field with unfitting type"}
 
 
+def test_repeated_unknown_fields_are_no_reason(spark):
+    # A made-up frame that gives a field twice.
+    df = spark.createDataFrame([(0, "text", '{"rsvp_id":1,"x":1,"x":2}')], "seq long, kind string, payload string")
+    assert frame_parse_rejects(df).count() == 0
+
+
+def test_messages_that_do_not_parse_become_rows_of_nulls(spark):
+    df = spark.createDataFrame([(0, None), (1, "ping"), (2, '{"rsvp_id":1}')], "seq long, value string")
+    assert [(r.seq, r.rsvp_id, r.event) for r in parse_rsvps(df).orderBy("seq").collect()] == [
+        (0, None, None), (1, None, None), (2, 1, None)]
+
+
 def test_text_frames_pass_verbatim(spark):
     df = spark.createDataFrame(FRAMES, "seq long, kind string, payload string")
     got = text_frames(df).collect()

@@ -106,9 +106,21 @@ def test_streams_of_files_in_mixed_order_match_batch_jobs(spark, smoke_dir, tmp_
 def test_stream_jobs_match_batch_jobs(spark, smoke_dir):
     assert _rows(streams.stream_upsert_concat(spark, smoke_dir, rows_per_batch=300)) == \
         _rows(batch.upsert_concat_job(spark, smoke_dir))
-    assert _rows(streams.event_changelog_to_current(spark, smoke_dir, rows_per_batch=20)) == \
+
+
+def test_changelog_upserts_take_files_in_any_order(spark, smoke_dir, tmp_path, monkeypatch):
+    from rsvpflow.sources.tables import read_table
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    mixed = str(tmp_path)
+    for kind in ("event", "topic"):
+        read_table(spark, smoke_dir, f"{kind}_current").write.parquet(f"{mixed}/{kind}_current.parquet")
+        log = read_table(spark, smoke_dir, f"{kind}_changelog")
+        for part in (2, 0, 3, 1):  # later messages may lie in earlier files
+            log.where(F.pmod(F.xxhash64("seq"), F.lit(4)) == part).coalesce(1).write.mode("append").parquet(
+                f"{mixed}/{kind}_changelog.parquet")
+    assert _rows(streams.event_changelog_to_current(spark, mixed)) == \
         _rows(batch.event_changelog_upsert_batch(spark, smoke_dir))
-    assert _rows(streams.topic_changelog_to_current(spark, smoke_dir, rows_per_batch=20)) == \
+    assert _rows(streams.topic_changelog_to_current(spark, mixed)) == \
         _rows(batch.topic_changelog_upsert_batch(spark, smoke_dir))
 
 
