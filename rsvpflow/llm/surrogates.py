@@ -7,7 +7,8 @@ format, equal entities get equal surrogates in all documents however they are
 written, and different ones stay different.  A surrogate that some text of the
 corpus holds as an original would point to somebody else.  Spark looks for such
 clashes over all documents; the entities concerned take another turn, with another
-permutation, until none is left.
+permutation, until none is left.  Where so few characters can change that this might
+never end, the entity gets a longer, newly coined word instead.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from hashlib import blake2b
+from math import prod
+from unicodedata import decimal
 
 import xxhash
 from pyspark import Broadcast
@@ -30,6 +33,10 @@ GROUPS = [
 ]
 _GROUP = {c: g for g in GROUPS for c in g}
 HEX = "0123456789abcdef"
+#: Stands for every secret without letters and digits, most of which are such masks already.
+MASK = "********"
+#: Entities of fewer forms than this are coined anew once they clash, all others after SHAPED_TURNS turns.
+LEAST_FORMS, SHAPED_TURNS = 1_000_000, 3
 #: Forms of address before a name, for men and for women; they stay as they are.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Don Doña Господин Госпожа".split()
 
@@ -51,7 +58,7 @@ def permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
     bounds = [sizes[:middle], sizes[middle:]]
     for turn in range(6):
         changed, other = turn % 2, halves[1 - turn % 2]
-        digest = blake2b(bytes([turn, len(values)]) + repr(other).encode(), key=key, digest_size=32).digest()
+        digest = blake2b(bytes([turn, len(values) % 256]) + repr(other).encode(), key=key, digest_size=32).digest()
         shift = int.from_bytes(digest, "big")
         moved = []
         for value, size in zip(halves[changed], bounds[changed]):
@@ -68,9 +75,24 @@ def luhn_digit(digits: str) -> int:
     return -total % 10
 
 
+def coined(like: str, key: bytes, turn: int) -> str:
+    """A keyed word of syllables in the script of another; every turn has longer ones, and so more of them."""
+    bits = int.from_bytes(blake2b(like.encode("utf-8", "surrogatepass"), key=key).digest(), "big")
+    vowels, consonants = GROUPS[5:7] if any(_GROUP.get(c) in GROUPS[5:] for c in like) else GROUPS[1:3]
+    word = ""
+    for _ in range(4 + turn):
+        for group in (consonants, vowels):
+            bits, at = divmod(bits, len(group))
+            word += group[at]
+    return word
+
+
 def normal_form(kind: str, found: str) -> str:
-    """How an entity is compared: without case or, for numbers, punctuation and country code."""
+    """How an entity is compared: without case or, for numbers, punctuation, script and country code."""
+    if kind == "ip":
+        return ".".join(str(int(part)) for part in found.split("."))
     if kind in ("phone", "account"):
+        found = "".join(str(decimal(c, c)) for c in found)
         plain = re.sub(r"[^0-9A-Za-z]", "", found)
         return plain[-10:] if kind == "phone" else plain
     return found if kind == "name" else found.lower()
@@ -81,12 +103,14 @@ def surrogate(kind: str, normal: str, key: bytes, turn: int = 0) -> str:
     key = blake2b(f"{kind} {turn}".encode(), key=key, digest_size=32).digest()
     if kind == "ip":
         parts = [int(p) for p in normal.split(".")]
-        return ".".join(map(str, permute(parts, [256] * 4, key))) if max(parts) < 256 else normal
+        return ".".join(map(str, permute(parts, [256 if max(parts) < 256 else 1000] * 4, key)))
+    if kind == "secret" and not any(map(str.isalnum, normal)):
+        return MASK
     start, end = 0, len(normal)
     if kind == "email":
         end = normal.index("@") + 1 + max(0, len(".".join(normal.partition("@")[2].split(".")[:-2])))
     elif kind == "phone":
-        start = max(0, end - 7)  # the area stays
+        start = max(0, end - 7) if turn < SHAPED_TURNS else 0  # the area stays
     elif kind == "account" and normal.isdigit():
         body = surrogate("digits", normal[:-1], key)
         return body + str((int(normal[-1]) - luhn_digit(normal[:-1]) + luhn_digit(body)) % 10)
@@ -94,7 +118,14 @@ def surrogate(kind: str, normal: str, key: bytes, turn: int = 0) -> str:
         end -= 1  # the last letter often tells a man's name from a woman's
     groups = [HEX] * len(normal) if kind == "secret" and set(normal) <= set(HEX) else list(map(_GROUP.get, normal))
     places = [i for i in range(start, end) if groups[i]]
-    moved = permute([groups[i].index(normal[i]) for i in places], [len(groups[i]) for i in places], key)
+    sizes = [len(groups[i]) for i in places]
+    if kind in ("email", "name", "secret") and (
+            not places or turn and prod(sizes) < LEAST_FORMS or turn >= SHAPED_TURNS):
+        word = coined(normal, key, turn)
+        if kind == "name":
+            return word.capitalize() + (normal[-1] if groups[-1] else "")
+        return word + normal[normal.index("@"):] if kind == "email" else word
+    moved = permute([groups[i].index(normal[i]) for i in places], sizes, key)
     out = list(normal)
     for i, value in zip(places, moved):
         out[i] = groups[i][value]
@@ -166,8 +197,9 @@ def clashing_entities(docs: DataFrame, replacer: Broadcast, text_col: str = "tex
 
         def note(kind: str, found: str) -> str:
             normal = normal_form(kind, found)
-            entity = digest(kind, normal)
-            seen.update([(entity, None), (digest(kind, replacer.value.new_form(kind, normal)), entity)])
+            entity, new = digest(kind, normal), replacer.value.new_form(kind, normal)
+            if new != MASK:  # it points to nobody
+                seen.update([(entity, None), (digest(kind, new), entity)])
             return found
 
         for text in batch.column(0).to_pylist():
