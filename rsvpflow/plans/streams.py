@@ -268,10 +268,13 @@ def stream_dedup_rsvps(spark: SparkSession, folder: str, delay: str = "4 days",
 
 
 def stream_recent_rsvps(spark: SparkSession, folder: str,
-                        files_per_batch: int = 1) -> DataFrame:
-    """The live buffer maintained batch by batch over the RSVP stream."""
+                        rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """The live buffer maintained batch by batch over the RSVP stream, in seq order.
+
+    The buffer carries only its newest rows on, so a repeated id must not come before its first record.
+    """
     ws = Workspace(spark, "stream-recent")
-    valid = valid_rsvps(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
+    valid = valid_rsvps(_rsvp_stream(spark, folder, ws, rows_per_batch))
     firsts = jobs.first_records(valid, {"rsvp_id": "rsvp_id", "seq": "seq"})
     schema = T.StructType([T.StructField("rsvp_id", _LONG), T.StructField("seq", _LONG)])
     jobs.run(jobs.start_update(firsts, ws.checkpoint("buffer"),

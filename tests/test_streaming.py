@@ -103,6 +103,14 @@ def test_streams_of_files_in_mixed_order_match_batch_jobs(spark, smoke_dir, tmp_
     assert _rows(streams.stream_recent_rsvps(spark, folder)) == _rows(batch.recent_rsvps_job(spark, folder))
 
 
+def test_live_buffer_when_the_newest_file_repeats_later_read_records(spark, tmp_path):
+    folder, path = str(tmp_path), str(tmp_path / "rsvps.parquet")
+    newest = [rsvp(5000 + i, rsvp_id=10_000 + i if i < 600 else i - 600) for i in range(1800)]
+    rsvps(spark, newest).coalesce(1).write.parquet(path)  # files are read from the oldest one on
+    rsvps(spark, [rsvp(i, rsvp_id=i) for i in range(1200)]).coalesce(1).write.mode("append").parquet(path)
+    assert _rows(streams.stream_recent_rsvps(spark, folder)) == _rows(batch.recent_rsvps_job(spark, folder))
+
+
 def test_stream_jobs_match_batch_jobs(spark, smoke_dir):
     assert _rows(streams.stream_upsert_concat(spark, smoke_dir, rows_per_batch=300)) == \
         _rows(batch.upsert_concat_job(spark, smoke_dir))
