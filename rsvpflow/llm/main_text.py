@@ -3,7 +3,7 @@
 The standard library's parser streams a page's events into lines, one per block
 of text.  A line's ratio of characters to tags, smoothed over its neighbours with
 a Gaussian, is high in prose and low in menus; the ratios fall into two clusters,
-and the parts of the page that hold lines of the upper one are its content.
+and the smallest part of the page that holds all lines of the upper one is its content.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ ASIDE_WORDS = frozenset(
 CONTAINERS = frozenset(
     "html body article main section div ul ol dl table tbody thead tfoot tr td th blockquote figure details center"
     .split()) | ASIDE_TAGS
+#: Containers that can be a page's content; lists, tables and quotations belong to the one around them.
+SECTIONS = frozenset("html body article main section div td center".split())
 #: Elements that begin a new line of text besides the containers.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figcaption caption summary title option".split())
 _WORD = re.compile(r"[a-z]+")
@@ -40,10 +42,11 @@ class LineParser(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, tuple[int, bool]]] = []
-        self.open: list[tuple[str, bool, tuple[int, bool]]] = [("", False, (0, False))]
+        self.lines: list[tuple[str, int, bool, int]] = []
+        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
+        self.parents, self.articles = [0], set()  # of regions, by number: the one around each, and the articles
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -61,9 +64,11 @@ class LineParser(HTMLParser):
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
             hidden = any(k == "hidden" for k, _ in attrs)
             marked = tag not in ("html", "body", "main") and not ASIDE_WORDS.isdisjoint(_WORD.findall(named))
-            self.regions += 1
-            if not region[1]:  # everything inside an article stays one region
-                region = self.regions, tag in ("article", "main")
+            if tag in SECTIONS and region not in self.articles:  # everything inside an article stays one region
+                self.parents.append(region)
+                region = len(self.parents) - 1
+                if tag in ("article", "main"):
+                    self.articles.add(region)
             self.open.append((tag, aside or tag in ASIDE_TAGS or marked or hidden, region))
         elif tag in BLOCKS:
             self.end_line()
@@ -88,6 +93,20 @@ class LineParser(HTMLParser):
     def handle_data(self, data):
         self.text.append(data)
 
+    def around(self, regions: set[int]) -> set[int]:
+        """The smallest region that holds all of these, with every region inside it."""
+        found = set(regions)
+        for region in range(len(self.parents) - 1, 0, -1):  # a region's number is higher than its parent's
+            if len(found) == 1:
+                break
+            if region in found:
+                found.remove(region)
+                found.add(self.parents[region])
+        for region, parent in enumerate(self.parents):
+            if parent in found:
+                found.add(region)
+        return found
+
 
 def smooth(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """Each value's mean with its neighbours, weighted by a Gaussian of their distance."""
@@ -121,12 +140,16 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if all(aside for _, _, aside, _ in lines):
         return ""
-    ratios = smooth(np.array([0.0 if aside else len(text) / max(tags, 1) for text, tags, aside, _ in lines]))
+    own = np.array([0.0 if aside else len(text) / max(tags, 1) for text, tags, aside, _ in lines])
+    ratios = smooth(own)
     in_page = np.array([not aside for _, _, aside, _ in lines])
-    dense = in_page & (ratios >= split_point(ratios[in_page]))
+    point = split_point(ratios[in_page])
+    dense = in_page & (ratios >= point)
     regions = {lines[i][3] for i in np.flatnonzero(dense)}
-    articles = {r for r in regions if r[1]}
-    return "\n".join(text for text, _, aside, region in lines if not aside and region in (articles or regions))
+    # a menu next to a long paragraph is dense by its neighbour alone and must not widen the content
+    prose = {lines[i][3] for i in np.flatnonzero(dense & (own >= point))}
+    content = regions & parser.articles or parser.around(prose or regions)
+    return "\n".join(text for text, _, aside, region in lines if not aside and region in content)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
