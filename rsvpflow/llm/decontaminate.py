@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rsvpflow.llm.shingles import PLAIN_WORDS, blocks, sequence_hashes, shingle_sets, word_hashes
+from rsvpflow.llm.shingles import PLAIN_WORDS, blocks, plain, sequence_hashes, shingle_sets, word_hashes
 from rsvpflow.llm.texts import map_slices
 
 #: Shingle hashes of items that one pass over the documents searches for (8 bytes each).
@@ -79,7 +79,7 @@ def find_items(docs: DataFrame, items: DataFrame, keep: list[str] | None = None,
     keep = docs.columns if keep is None else keep
 
     def prepare(batch):
-        texts = [(t or "").lower() for t in batch.column(1).to_pylist()]
+        texts = [plain(t) for t in batch.column(1).to_pylist()]
         counts = [n for part in blocks(texts) for n in np.diff(word_hashes(
             [t.encode("utf-8", "surrogatepass") for t in texts[part]], PLAIN_WORDS)[1])]
         return {"id": batch.column(0), "hashes": [s.tobytes() if n >= words else b"" for s, n in zip(
@@ -110,7 +110,7 @@ def _search(found: DataFrame, rows: list, words: int, percent: int) -> DataFrame
         index, texts = _index(*shipped.value, percent), batch.column(1).to_pylist()
         new = []
         for part in blocks(texts):
-            hashes, at = word_hashes([(t or "").lower().encode("utf-8", "surrogatepass") for t in texts[part]], PLAIN_WORDS)
+            hashes, at = word_hashes([plain(t).encode("utf-8", "surrogatepass") for t in texts[part]], PLAIN_WORDS)
             new += [index.contained(sequence_hashes(hashes[a:b], words)) for a, b in zip(at[:-1], at[1:])]
         return {"row": batch.column(0), "text": batch.column(1),
                 "items": [old + [ids[i] for i in more] for old, more in zip(batch.column(2).to_pylist(), new)]}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from unicodedata import category
 
 import numpy as np
 
@@ -10,6 +11,7 @@ SPACE = 0x20
 #: A-Z become lower case; the white space bytes tab to carriage return become a space.
 WHITE_SPACE_WORDS = bytes(SPACE if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Letters and digits only: every other ASCII byte becomes a space, so that punctuation does not count.
+#: For texts from plain, which does so with all other characters.
 PLAIN_WORDS = bytes(
     b if b >= 128 or chr(b).isalnum() and not 65 <= b <= 90 else b + 32 if 65 <= b <= 90 else SPACE for b in range(256)
 )
@@ -66,6 +68,19 @@ def word_hashes(texts: Iterable[bytes], table: bytes = WHITE_SPACE_WORDS) -> tup
     return hashes, np.searchsorted(starts, texts_at)
 
 
+def plain(text: str | None) -> str:
+    """The text in lower case, with spaces for characters beyond ASCII that are neither letters, marks nor digits."""
+    text = (text or "").lower()
+    if text.isascii():
+        return text
+    others = [c for c in set(text) if c > "\x7f" and category(c)[0] not in "LMN"]
+    if len(others) > 50:
+        return text.translate(dict.fromkeys(map(ord, others), " "))
+    for c in others:
+        text = text.replace(c, " ")
+    return text
+
+
 def shingle_sets(texts: list[str | None], k: int, table: bytes = WHITE_SPACE_WORDS) -> Iterator[np.ndarray]:
     """Each text's distinct k-word shingles as sorted 64-bit hashes.
 
