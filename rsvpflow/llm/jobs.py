@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import secrets
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.llm import (
-    bpe_codec, decontaminate, jaccard_join, language_id, main_text, quality, surrogates, token_counts, token_files, url_rules)
+    bpe_codec, decontaminate, jaccard_join, language_id, main_text, quality, ranked_search, simhash_groups, surrogates,
+    token_counts, token_files, url_rules, vector_codes)
+from rsvpflow.llm.components import stored
 from rsvpflow.session import new_work_dir
 from rsvpflow.sources.tables import read_table
 
@@ -100,3 +103,24 @@ def quality_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def jaccard_groups_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their four-word shingles."""
     return jaccard_join.jaccard_groups(read_table(spark, sf_dir, "documents"))
+
+
+def vector_codes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable embedding's code and error, the error of all vectors with its label, and a digest of the codebooks."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    codebooks = vector_codes.learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = stored(vector_codes.encode_vectors(vectors, codebooks, ["vec_id", "label"]).select("row.*", "code", "error"), "codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def simhash_groups_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints over four-word shingles differ in at most four bits."""
+    return simhash_groups.simhash_groups(read_table(spark, sf_dir, "documents"))
+
+
+def ranked_search_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that share the most weighted terms with each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -68,6 +68,16 @@ def word_hashes(texts: Iterable[bytes], table: bytes = WHITE_SPACE_WORDS) -> tup
     return hashes, np.searchsorted(starts, texts_at)
 
 
+def word_lists(text: bytes, table: bytes = WHITE_SPACE_WORDS, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text in order, in lists from about size bytes each, so that a very long text is never one list."""
+    text, start = text.translate(table), 0
+    while start < len(text):
+        end = text.find(b" ", start + size)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
+
+
 def plain(text: str | None) -> str:
     """The text in lower case, with spaces for characters beyond ASCII that are neither letters, marks nor digits."""
     text = (text or "").lower()
