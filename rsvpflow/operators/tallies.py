@@ -18,9 +18,9 @@ from rsvpflow.schemas import EVENT_ATTRIBUTES
 
 _GROUP_ATTRIBUTES = EVENT_ATTRIBUTES[:6]
 
-# Top-level RSVP fields each aggregate reads (to limit parsing to them).
-EVENT_TALLY_FIELDS = ("response", "event", "group")
-TOPIC_COUNT_FIELDS = ("group",)
+# RSVP fields each aggregate reads (to limit parsing to them).
+EVENT_TALLY_FIELDS = ("response", "event.event_id", "event.event_name", *[f"group.{c}" for c in _GROUP_ATTRIBUTES])
+TOPIC_COUNT_FIELDS = ("group.group_country", "group.group_topics")
 
 
 def event_fields(rsvps: DataFrame) -> DataFrame:

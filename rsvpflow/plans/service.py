@@ -20,7 +20,7 @@ from rsvpflow.schemas import (EVENT_MESSAGES, EVENT_UPDATES, FEED_RECORD, TOPIC_
                               TOPIC_UPDATES)
 from rsvpflow.operators import changelog as cl
 from rsvpflow.operators.live import FEED_COLUMNS, LIVE_FEED_FIELDS, feed_rows, valid_rsvps
-from rsvpflow.operators.tallies import EVENT_TALLY_FIELDS, event_tallies, topic_counts
+from rsvpflow.operators.tallies import EVENT_TALLY_FIELDS, TOPIC_COUNT_FIELDS, event_tallies, topic_counts
 from rsvpflow.sources.frames import parse_rsvps
 from rsvpflow.sources.logs import read_log_stream, tail_log
 from rsvpflow.streaming import jobs, sinks, stateful
@@ -57,7 +57,7 @@ class Service:
         log = self.log
         if log is None:
             log = read_log_stream(self.spark, self.path("raw_log"), S.RAW_LOG, self.files_per_batch)
-        return parse_rsvps(log, fields=EVENT_TALLY_FIELDS)
+        return parse_rsvps(log, fields=[*EVENT_TALLY_FIELDS, *TOPIC_COUNT_FIELDS])
 
     def aggregate(self, trigger=None):
         """Raw log -> both all-time aggregates -> history tables and changelogs."""

@@ -171,7 +171,7 @@ def aggregate_fan_out_job(spark: SparkSession, folder: str,
     """Both aggregates into both sinks at once; returns the final event totals."""
     ws = Workspace(spark, "fan-out")
     log = _raw_log(spark, folder, ws, rows_per_batch)
-    rsvps = parse_rsvps(read_log_stream(spark, log, S.RAW_LOG), fields=EVENT_TALLY_FIELDS)
+    rsvps = parse_rsvps(read_log_stream(spark, log, S.RAW_LOG), fields=[*EVENT_TALLY_FIELDS, *TOPIC_COUNT_FIELDS])
     queries = [jobs.start_update(event_tallies(rsvps), ws.checkpoint("events"), _event_sinks(ws)),
                jobs.start_update(topic_counts(rsvps), ws.checkpoint("topics"), _topic_sinks(ws))]
     jobs.run_until_any_ends(spark, queries, stop_all_on_end=False)

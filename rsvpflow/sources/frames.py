@@ -24,20 +24,43 @@ def text_frames(frames: DataFrame) -> DataFrame:
         .select("seq", F.col("payload").alias("value"))
 
 
+_END = "_end"
+
+
+def part_of(schema: T.StructType, fields: Sequence[str]) -> T.StructType:
+    """The given fields of a schema; ``a.b`` is field b of struct a, ``a`` is all of it."""
+    picked = []
+    for field in schema.fields:
+        inner = [f.partition(".")[2] for f in fields if f.partition(".")[0] == field.name]
+        if inner:
+            kind = field.dataType if "" in inner else part_of(field.dataType, inner)
+            picked.append(T.StructField(field.name, kind, field.nullable))
+    return T.StructType(picked)
+
+
 def parse_rsvps(log: DataFrame, value: str = "value", fields: Sequence[str] | None = None) -> DataFrame:
     """Parse raw log rows into RSVP records with the fixed wire schema.
 
     Unknown fields are ignored and a field of the wrong type becomes null
-    while the rest of the record is kept.  A message that is not JSON at
-    all becomes a row of nulls (with its ``seq``), which aggregates keep as
-    the null-key group.  ``fields`` limits the parse to the top-level
-    fields a job reads; the parser then skips the others instead of
-    building them.
+    while the rest of the record is kept.  A message that is not one whole
+    JSON object becomes a row of nulls (with its ``seq``), which aggregates keep as
+    the null-key group.  ``fields`` limits the parse to the fields a job
+    reads, such as ``response`` or ``event.event_id``; the parser then skips
+    the others instead of building them.
+
+    Spark's parser keeps the fields before a cut and ignores what follows an
+    object.  So each message is parsed as the first element of an array whose
+    second holds the message's hash: only behind a whole value is it found there.
     """
-    wanted = RSVP_WIRE if fields is None else \
-        T.StructType([f for f in RSVP_WIRE.fields if f.name in set(fields)])
-    parsed = F.from_json(F.col(value).cast("string"), wanted)
-    return log.select("seq", parsed.alias("r")).select("seq", *[f"r.{c}" for c in wanted.fieldNames()])
+    wanted = RSVP_WIRE if fields is None else part_of(RSVP_WIRE, fields)
+    element = T.StructType(wanted.fields + [T.StructField(_END, T.LongType())])
+    text = F.col(value).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    parsed = F.from_json(framed, T.ArrayType(element), {"allowNonNumericNumbers": "false"})
+    log = log.select("seq", F.xxhash64(text).alias(_END), parsed.alias("_parsed"))
+    whole = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))[_END] == F.col(_END))
+    log = log.select("seq", F.when(whole, F.get("_parsed", F.lit(0))).alias("r"))
+    return log.select("seq", *[f"r.{c}" for c in wanted.fieldNames()])
 
 
 _CORRUPT = "_corrupt_record"

@@ -1,4 +1,8 @@
+import json
+
+from rsvpflow.operators.tallies import EVENT_TALLY_FIELDS, event_tallies
 from rsvpflow.sources.frames import frame_parse_rejects, parse_rsvps, text_frames
+from rsvpflow.sources.tables import read_table
 
 # Made-up frames; some are deliberately broken to test the quarantine.
 FRAMES = [
@@ -52,6 +56,36 @@ def test_messages_that_do_not_parse_become_rows_of_nulls(spark):
         (0, None, None), (1, None, None), (2, 1, None)]
 
 
+def test_only_whole_objects_are_parsed(spark):
+    # Made-up messages, some deliberately broken; each with the id that counts.
+    messages = [('{"rsvp_id":1} junk', None), ('{"rsvp_id":1},{"rsvp_id":2}', None), ('{"rsvp_id":1}]', None), ('{"rsvp_id":1', None),
+                ('{"rsvp_id":1},{"_end":1}', None), ('[{"rsvp_id":1}]', None), ("[]", None), ("", None), ("7", None), ("{}", None),
+                (' {"rsvp_id":1} \n', 1), ('{"mtime":"x","rsvp_id":1}', 1), ('{"x":"%s [","rsvp_id":1}', 1)]
+    df = spark.createDataFrame([(i, m) for i, (m, _) in enumerate(messages)], "seq long, value string")
+    assert [r.rsvp_id for r in parse_rsvps(df).orderBy("seq").collect()] == [wanted for _, wanted in messages]
+
+
+def test_landed_frames_are_parsed_as_a_plain_parser_does(spark, data_dir):
+    def rsvp_id(payload):
+        try:
+            found = json.loads(payload)
+        except ValueError:
+            return None
+        return found.get("rsvp_id") if isinstance(found, dict) else None
+
+    log = text_frames(read_table(spark, f"{data_dir}/sf0.01", "rsvp_frames"))
+    parsed = {r.seq: r.rsvp_id for r in parse_rsvps(log).collect()}
+    assert parsed == {r.seq: rsvp_id(r.value) for r in log.collect()}
+
+
+def test_parsing_some_fields_reads_each_message_once(spark):
+    df = spark.createDataFrame([(0, '{"event":{"event_id":1,"event_name":"a"}}')], "seq long, value string")
+    rsvps = parse_rsvps(df, fields=EVENT_TALLY_FIELDS)
+    assert rsvps.schema["event"].dataType.fieldNames() == ["event_id", "event_name"]
+    plan = event_tallies(rsvps)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_text_frames_pass_verbatim(spark):
     df = spark.createDataFrame(FRAMES, "seq long, kind string, payload string")
     got = text_frames(df).collect()
