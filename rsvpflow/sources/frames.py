@@ -59,8 +59,9 @@ def parse_rsvps(log: DataFrame, value: str = "value", fields: Sequence[str] | No
     parsed = F.from_json(framed, T.ArrayType(element), {"allowNonNumericNumbers": "false"})
     log = log.select("seq", F.xxhash64(text).alias(_END), parsed.alias("_parsed"))
     whole = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))[_END] == F.col(_END))
-    log = log.select("seq", F.when(whole, F.get("_parsed", F.lit(0))).alias("r"))
-    return log.select("seq", *[f"r.{c}" for c in wanted.fieldNames()])
+    # One row each, from a generator: filters on the fields stay above it, so the parse is not repeated for them.
+    log = log.select("seq", F.inline(F.array(F.when(whole, F.get("_parsed", F.lit(0))))))
+    return log.select("seq", *wanted.fieldNames())
 
 
 _CORRUPT = "_corrupt_record"

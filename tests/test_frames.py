@@ -1,5 +1,6 @@
 import json
 
+from rsvpflow.operators.live import FEED_COLUMNS, LIVE_FEED_FIELDS, first_per_id, valid_rsvps
 from rsvpflow.operators.tallies import EVENT_TALLY_FIELDS, event_tallies
 from rsvpflow.sources.frames import frame_parse_rejects, parse_rsvps, text_frames
 from rsvpflow.sources.tables import read_table
@@ -82,8 +83,8 @@ def test_parsing_some_fields_reads_each_message_once(spark):
     df = spark.createDataFrame([(0, '{"event":{"event_id":1,"event_name":"a"}}')], "seq long, value string")
     rsvps = parse_rsvps(df, fields=EVENT_TALLY_FIELDS)
     assert rsvps.schema["event"].dataType.fieldNames() == ["event_id", "event_name"]
-    plan = event_tallies(rsvps)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    for job in event_tallies(rsvps), first_per_id(valid_rsvps(parse_rsvps(df, fields=LIVE_FEED_FIELDS)), FEED_COLUMNS):
+        assert job._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
 def test_text_frames_pass_verbatim(spark):
