@@ -2,8 +2,7 @@
 
 Per (customer_id, name) the stored string joins every inserted string,
 newest first, with ';'; once any inserted string is null the stored value
-stays null.  Folding is associative, so per-batch results fold the same
-way as single rows, ordered by batch instead of by seq.
+stays null.  Parts keep their positions, so batches can be merged in any order.
 """
 
 from __future__ import annotations
@@ -23,22 +22,30 @@ def concat_inserts(rsvps: DataFrame) -> DataFrame:
     return rows.where(F.col("customer_id").isNotNull() & F.col("name").isNotNull())
 
 
-def fold_concat(inserts: DataFrame, order: str = "seq") -> DataFrame:
-    """Fold inserts per key into the stored string, newest (highest ``order``) first.
+def insert_parts(inserts: DataFrame) -> DataFrame:
+    """Per key, its inserted strings with their positions.
 
     The whole string of a key is its result, so the key's parts meet in one
-    row by definition; collection is partial per task and only the parts
-    (order, string) travel.
+    row by definition; collection is partial per task.
     """
-    parts = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col("str").alias("s"))),
-                         asc=False)
-    joined = F.array_join(F.transform(parts, lambda p: p["s"]), ";")
-    complete = F.count(F.lit(1)) == F.count("str")
-    return inserts.groupBy(*KEY).agg(F.when(complete, joined).alias("str"))
+    part = F.struct(F.col("seq").alias("o"), F.col("str").alias("s"))
+    return inserts.groupBy(*KEY).agg(F.collect_list(part).alias("parts"))
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """One row per key from several, such as those of several batches."""
+    return parts.groupBy(*KEY).agg(F.flatten(F.collect_list("parts")).alias("parts"))
+
+
+def joined_parts(parts: DataFrame) -> DataFrame:
+    """Each key's stored string: its parts from the newest on, or null if one of them is."""
+    joined = F.array_join(F.transform(F.sort_array("parts", asc=False), lambda p: p["s"]), ";")
+    broken = F.exists("parts", lambda p: p["s"].isNull())
+    return parts.select(*KEY, F.when(~broken, joined).alias("str"))
 
 
 def upsert_concat(rsvps: DataFrame) -> DataFrame:
-    return fold_concat(concat_inserts(rsvps))
+    return joined_parts(insert_parts(concat_inserts(rsvps)))
 
 
 # Reference SQL (DuckDB): the concatenating upsert over ``rsvps``.

@@ -1,7 +1,8 @@
 """The whole RSVP service as one set of streaming queries.
 
-feed frames -> raw log -> event tallies and topic counts -> history tables
-and changelogs -> current tables; and raw log -> live buffer.  Every query
+feed frames -> raw log -> parsed log, a columnar table in which each message
+is parsed once for all its readers -> event tallies and topic counts -> history tables
+and changelogs -> current tables; and parsed log -> live buffer.  Every query
 has its own checkpoint under ``root``, so the service resumes where it
 stopped.  With a processing-time ``trigger`` all queries run together and
 the service ends when any query ends; without one it catches up once,
@@ -22,7 +23,7 @@ from rsvpflow.operators import changelog as cl
 from rsvpflow.operators.live import FEED_COLUMNS, LIVE_FEED_FIELDS, feed_rows, valid_rsvps
 from rsvpflow.operators.tallies import EVENT_TALLY_FIELDS, TOPIC_COUNT_FIELDS, event_tallies, topic_counts
 from rsvpflow.sources.frames import parse_rsvps
-from rsvpflow.sources.logs import read_log_stream, tail_log
+from rsvpflow.sources.logs import newer, read_log_stream
 from rsvpflow.streaming import jobs, sinks, stateful
 from rsvpflow.streaming import stores
 from rsvpflow.streaming.stores import latest_batch
@@ -31,8 +32,8 @@ from rsvpflow.streaming.stores import latest_batch
 class Service:
     """Where the service keeps its logs, tables and checkpoints.
 
-    The aggregates read the service's own raw log, or ``log``, a stream of
-    ``(seq, value)`` such as ``positioned`` makes of a log with several partitions.
+    It parses its own raw log, or ``log``, a stream of ``(seq, value)`` such as
+    ``positioned`` makes of a log with several partitions.
     """
 
     spark: SparkSession
@@ -53,14 +54,26 @@ class Service:
         """Feed frames -> the raw log (whole text frames, verbatim)."""
         return jobs.raw_log_job(frames, self.path("raw_log"), self.checkpoint("raw_log"), trigger)
 
-    def _rsvps(self) -> DataFrame:
+    def parse(self, trigger=None):
+        """Raw log -> the parsed log, with the columns that any of its readers needs."""
+        return jobs.start_append(self._parsed(), self.checkpoint("rsvps"), self.path("rsvps"), trigger)
+
+    def _parsed(self) -> DataFrame:
         log = self.log
         if log is None:
             log = read_log_stream(self.spark, self.path("raw_log"), S.RAW_LOG, self.files_per_batch)
-        return parse_rsvps(log, fields=[*EVENT_TALLY_FIELDS, *TOPIC_COUNT_FIELDS])
+        return parse_rsvps(log, fields=[*EVENT_TALLY_FIELDS, *TOPIC_COUNT_FIELDS, *LIVE_FEED_FIELDS])
+
+    def _rsvps(self) -> DataFrame:
+        return read_log_stream(self.spark, self.path("rsvps"), self._parsed().schema, self.files_per_batch)
+
+    def feed_record(self) -> T.StructType:
+        """What the live buffer keeps of an RSVP; its position is as in the log."""
+        position = self._parsed().schema["seq"]
+        return T.StructType([position if f.name == "seq" else f for f in FEED_RECORD.fields])
 
     def aggregate(self, trigger=None):
-        """Raw log -> both all-time aggregates -> history tables and changelogs."""
+        """Parsed log -> both all-time aggregates -> history tables and changelogs."""
         rsvps = self._rsvps()
         events = sinks.fan_out(
             sinks.history_sink(self.path("event_history")),
@@ -88,13 +101,15 @@ class Service:
                                               sink, trigger))
         return started
 
-    def live(self, mark: int = -1, trigger=None):
-        """Raw log -> valid first records per id -> the newest-first live buffer."""
-        log = read_log_stream(self.spark, self.path("raw_log"), S.RAW_LOG, self.files_per_batch)
-        rsvps = parse_rsvps(tail_log(log, mark), fields=LIVE_FEED_FIELDS)
+    def live(self, mark: int | dict[int, int] | None = None, viewer: str = "live", trigger=None):
+        """Parsed log -> valid first records per id -> the newest-first live buffer of a viewer.
+
+        With a ``mark`` from ``latest_mark``, a viewer who joins later gets only newer records.
+        """
+        rsvps = self._rsvps() if mark is None else newer(self._rsvps(), mark)
         firsts = jobs.first_records(valid_rsvps(rsvps), FEED_COLUMNS)
-        return jobs.start_update(firsts, self.checkpoint("live"),
-                                 stateful.buffer_sink(self.path("live"), FEED_RECORD), trigger)
+        return jobs.start_update(firsts, self.checkpoint(viewer),
+                                 stateful.buffer_sink(self.path(viewer), self.feed_record()), trigger)
 
     # --- running ------------------------------------------------------------------
 
@@ -102,10 +117,11 @@ class Service:
         """Run the service on a stream of feed frames."""
         if trigger is None:
             jobs.run(self.ingest(frames))
+            jobs.run(self.parse())
             jobs.run(*self.aggregate())
             jobs.run(*self.materialize(), self.live())
             return
-        queries = [self.ingest(frames, trigger), *self.aggregate(trigger),
+        queries = [self.ingest(frames, trigger), self.parse(trigger), *self.aggregate(trigger),
                    *self.materialize(trigger), self.live(trigger=trigger)]
         jobs.run_until_any_ends(self.spark, queries, stop_all_on_end=True)
 
@@ -119,6 +135,6 @@ class Service:
         return stateful.current_table(self.spark, self.path("current_topics"), TOPIC_UPDATES,
                                       cl.fold_topic_updates, None, ["country", "topic_name", "count"])
 
-    def live_feed(self) -> DataFrame:
-        schema = T.StructType([T.StructField("rank", T.IntegerType())] + FEED_RECORD.fields)
-        return feed_rows(latest_batch(self.spark, self.path("live/buffer"), schema))
+    def live_feed(self, viewer: str = "live") -> DataFrame:
+        schema = T.StructType([T.StructField("rank", T.IntegerType())] + self.feed_record().fields)
+        return feed_rows(latest_batch(self.spark, self.path(f"{viewer}/buffer"), schema))

@@ -1,9 +1,8 @@
 """Streaming jobs over the landed tables of a folder.
 
 Jobs whose result does not depend on the order of arrival stream the files of
-a landed table as they are, a bounded number per micro-batch.  For the others
-the table is first replayed into an ordered file log (a backfill) with a bounded
-number of rows per file.  Each job writes its sinks under a fresh folder of the
+a landed table as they are, a bounded number per micro-batch.  The others read
+the table by position (``sources/replay.py``).  Each job writes its sinks under a fresh folder of the
 shared checkpoint root and returns the final state of its sink as a DataFrame.  In production the
 same jobs read the live raw log or changelog instead of a replay.
 """
@@ -28,12 +27,12 @@ from rsvpflow.operators.tallies import (EVENT_TALLY_FIELDS, TOPIC_COUNT_FIELDS,
 from rsvpflow.operators.upsert import concat_inserts
 from rsvpflow.session import new_work_dir
 from rsvpflow.sources.frames import parse_rsvps, read_json_lines
-from rsvpflow.sources.logs import land_ordered_log, positioned, read_log, read_log_stream, tail_log
+from rsvpflow.sources.logs import positioned, read_log, read_log_stream, tail_log
+from rsvpflow.sources.replay import ordered_stream
 from rsvpflow.sources.tables import read_table, stream_table
 from rsvpflow.streaming import jobs, sinks, stateful
 from rsvpflow.streaming.stores import BATCH_BYTES, latest_batch, read_store
 
-ROWS_PER_BATCH = 20000
 # Stored folds (current tables, the concatenating upsert) are compacted into
 # a base snapshot every this many micro-batches.
 COMPACT_EVERY = 8
@@ -56,42 +55,36 @@ class Workspace:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
-    def replay(self, df: DataFrame, name: str, rows_per_batch: int) -> str:
-        return land_ordered_log(df, self.path(f"replay/{name}"), rows_per_batch)
 
-    def stream(self, name: str, schema: T.StructType) -> DataFrame:
-        return read_log_stream(self.spark, self.path(f"replay/{name}"), schema)
+def _in_order(spark: SparkSession, folder: str, table: str, schema: T.StructType, rows_per_batch: int) -> DataFrame:
+    return ordered_stream(spark, f"{folder.rstrip('/')}/{table}.parquet", schema, rows_per_batch)
 
 
-def _replayed(spark, folder, table, schema, rows_per_batch, ws):
-    ws.replay(read_table(spark, folder, table).select(*schema.fieldNames()), table, rows_per_batch)
-    return ws.stream(table, schema)
+def _stepwise(rows_per_batch: int) -> dict:
+    """The trigger for an ordered stream: one micro-batch for all there is, or one after another."""
+    return {"processingTime": "0 seconds"} if rows_per_batch else jobs.AVAILABLE_NOW
 
 
-def _raw_log(spark: SparkSession, folder: str, ws: Workspace, rows_per_batch: int) -> str:
-    frames = _replayed(spark, folder, "rsvp_frames", S.FRAMES, rows_per_batch, ws)
+def _raw_log(spark: SparkSession, folder: str, ws: Workspace, files_per_batch: int) -> str:
+    frames = stream_table(spark, folder, "rsvp_frames", S.FRAMES, files_per_batch)
     jobs.run(jobs.raw_log_job(frames, ws.path("raw_log"), ws.checkpoint("raw_log")))
     return ws.path("raw_log")
 
 
-def _rsvp_stream(spark, folder, ws, rows_per_batch):
-    return _replayed(spark, folder, "rsvps", S.RSVP, rows_per_batch, ws)
-
-
 # --- the raw log -------------------------------------------------------------
 
 def feed_to_raw_log(spark: SparkSession, folder: str,
-                    rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                    files_per_batch: int = 1) -> DataFrame:
     """Append every whole text frame, verbatim and in arrival order, to the raw log."""
     ws = Workspace(spark, "raw-log")
-    return read_log(spark, _raw_log(spark, folder, ws, rows_per_batch), S.RAW_LOG)
+    return read_log(spark, _raw_log(spark, folder, ws, files_per_batch), S.RAW_LOG)
 
 
 def live_tail(spark: SparkSession, folder: str, mark: int = 0,
-              rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+              files_per_batch: int = 1) -> DataFrame:
     """A viewer's tail of the raw log: every text message newer than ``mark``."""
     ws = Workspace(spark, "live-tail")
-    log = _raw_log(spark, folder, ws, rows_per_batch)
+    log = _raw_log(spark, folder, ws, files_per_batch)
     tail = tail_log(read_log_stream(spark, log, S.RAW_LOG), mark)
     jobs.run(jobs.start_append(tail, ws.checkpoint("viewer"), ws.path("viewer")))
     return read_log(spark, ws.path("viewer"), S.RAW_LOG)
@@ -106,11 +99,11 @@ def json_file_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_rsvp_feed(spark: SparkSession, folder: str, mark: int = -1,
-                   rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                   files_per_batch: int = 1) -> DataFrame:
     """The live list and map: tail the raw log, keep valid first records per
     id, and maintain the newest-first buffer across micro-batches."""
     ws = Workspace(spark, "live-feed")
-    log = _raw_log(spark, folder, ws, rows_per_batch)
+    log = _raw_log(spark, folder, ws, files_per_batch)
     tail = tail_log(read_log_stream(spark, log, S.RAW_LOG), mark)
     rsvps = parse_rsvps(tail, fields=LIVE_FEED_FIELDS)
     firsts = jobs.first_records(valid_rsvps(rsvps), FEED_COLUMNS)
@@ -147,34 +140,33 @@ def _final_topics(spark, ws):
 
 
 def event_tally_stream_job(spark: SparkSession, folder: str,
-                           rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                           files_per_batch: int = 1) -> DataFrame:
     """Raw log -> all-time event tallies -> history table and changelog."""
     ws = Workspace(spark, "event-tallies")
-    log = _raw_log(spark, folder, ws, rows_per_batch)
+    log = _raw_log(spark, folder, ws, files_per_batch)
     rsvps = parse_rsvps(read_log_stream(spark, log, S.RAW_LOG), fields=EVENT_TALLY_FIELDS)
     jobs.run(jobs.start_update(event_tallies(rsvps), ws.checkpoint("events"), _event_sinks(ws)))
     return _final_events(spark, ws)
 
 
 def topic_count_stream_job(spark: SparkSession, folder: str,
-                           rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                           files_per_batch: int = 1) -> DataFrame:
     """Raw log -> all-time topic counts -> history table and changelog."""
     ws = Workspace(spark, "topic-counts")
-    log = _raw_log(spark, folder, ws, rows_per_batch)
+    log = _raw_log(spark, folder, ws, files_per_batch)
     rsvps = parse_rsvps(read_log_stream(spark, log, S.RAW_LOG), fields=TOPIC_COUNT_FIELDS)
     jobs.run(jobs.start_update(topic_counts(rsvps), ws.checkpoint("topics"), _topic_sinks(ws)))
     return _final_topics(spark, ws)
 
 
-def aggregate_fan_out_job(spark: SparkSession, folder: str,
-                          rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
-    """Both aggregates into both sinks at once; returns the final event totals."""
+def aggregate_fan_out_job(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Both aggregates into both sinks at once, from one parse of the raw log; returns the final event totals."""
+    from rsvpflow.plans.service import Service
     ws = Workspace(spark, "fan-out")
-    log = _raw_log(spark, folder, ws, rows_per_batch)
-    rsvps = parse_rsvps(read_log_stream(spark, log, S.RAW_LOG), fields=[*EVENT_TALLY_FIELDS, *TOPIC_COUNT_FIELDS])
-    queries = [jobs.start_update(event_tallies(rsvps), ws.checkpoint("events"), _event_sinks(ws)),
-               jobs.start_update(topic_counts(rsvps), ws.checkpoint("topics"), _topic_sinks(ws))]
-    jobs.run_until_any_ends(spark, queries, stop_all_on_end=False)
+    service = Service(spark, ws.root)
+    jobs.run(service.ingest(stream_table(spark, folder, "rsvp_frames", S.FRAMES, files_per_batch)))
+    jobs.run(service.parse())
+    jobs.run_until_any_ends(spark, service.aggregate(), stop_all_on_end=False)
     return _final_events(spark, ws)
 
 
@@ -258,23 +250,20 @@ def stream_top_events(spark: SparkSession, folder: str, k: int = 10,
 # --- the live feed over the RSVP stream ---------------------------------------
 
 def stream_dedup_rsvps(spark: SparkSession, folder: str, delay: str = "4 days",
-                       rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                       rows_per_batch: int = 0) -> DataFrame:
     """Valid RSVPs without repeated ids, with state bounded by a watermark."""
     ws = Workspace(spark, "stream-dedup")
-    deduped = jobs.dedup_rsvps(_rsvp_stream(spark, folder, ws, rows_per_batch), delay)
+    deduped = jobs.dedup_rsvps(_in_order(spark, folder, "rsvps", S.RSVP, rows_per_batch), delay)
     rows = deduped.select(*[F.col(v).alias(k) for k, v in DISTINCT_COLUMNS.items()])
-    jobs.run(jobs.start_append(rows, ws.checkpoint("dedup"), ws.path("distinct")))
+    jobs.run(jobs.start_append(rows, ws.checkpoint("dedup"), ws.path("distinct"), _stepwise(rows_per_batch)),
+             stop=bool(rows_per_batch))
     return spark.read.parquet(ws.path("distinct"))
 
 
-def stream_recent_rsvps(spark: SparkSession, folder: str,
-                        rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
-    """The live buffer maintained batch by batch over the RSVP stream, in seq order.
-
-    The buffer carries only its newest rows on, so a repeated id must not come before its first record.
-    """
+def stream_recent_rsvps(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """The live buffer maintained batch by batch over the RSVP stream."""
     ws = Workspace(spark, "stream-recent")
-    valid = valid_rsvps(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    valid = valid_rsvps(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
     firsts = jobs.first_records(valid, {"rsvp_id": "rsvp_id", "seq": "seq"})
     schema = T.StructType([T.StructField("rsvp_id", _LONG), T.StructField("seq", _LONG)])
     jobs.run(jobs.start_update(firsts, ws.checkpoint("buffer"),
@@ -284,11 +273,10 @@ def stream_recent_rsvps(spark: SparkSession, folder: str,
     return buffer.select("rank", "seq", "rsvp_id")
 
 
-def stream_upsert_concat(spark: SparkSession, folder: str,
-                         rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+def stream_upsert_concat(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """The concatenating upsert applied batch by batch into a stored table."""
     ws = Workspace(spark, "stream-concat")
-    inserts = concat_inserts(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    inserts = concat_inserts(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
     sink = stateful.concat_sink(ws.path("concat"), COMPACT_EVERY)
     jobs.run(jobs.start_batches(inserts, ws.checkpoint("concat"), sink))
     return stateful.concat_table(spark, ws.path("concat"))
@@ -296,33 +284,33 @@ def stream_upsert_concat(spark: SparkSession, folder: str,
 
 # --- changelogs into current tables ------------------------------------------
 
-def _event_upsert(spark, ws, messages, base, strict=False):
+def _event_upsert(spark, ws, messages, base, strict=False, rows_per_batch=0):
     sink = stateful.changelog_upsert_sink(ws.path("current_events"), cl.decode_event_updates,
                                           cl.fold_event_updates, strict, EVENT_UPDATES, base,
                                           COMPACT_EVERY)
-    query = jobs.start_batches(messages, ws.checkpoint("current_events"), sink)
-    stopped_at = _run_strict(query) if strict else jobs.run(query)
+    query = jobs.start_batches(messages, ws.checkpoint("current_events"), sink, _stepwise(rows_per_batch))
+    stopped_at = _run_strict(query, bool(rows_per_batch)) if strict else jobs.run(query)
     current = stateful.current_table(spark, ws.path("current_events"), EVENT_UPDATES,
                                      cl.fold_event_updates, base, S.STORED_EVENT_COLUMNS)
     return current, stopped_at
 
 
-def _topic_upsert(spark, ws, messages, base, strict=False):
+def _topic_upsert(spark, ws, messages, base, strict=False, rows_per_batch=0):
     sink = stateful.changelog_upsert_sink(ws.path("current_topics"), cl.decode_topic_updates,
                                           cl.fold_topic_updates, strict, TOPIC_UPDATES, base,
                                           COMPACT_EVERY)
-    query = jobs.start_batches(messages, ws.checkpoint("current_topics"), sink)
-    stopped_at = _run_strict(query) if strict else jobs.run(query)
+    query = jobs.start_batches(messages, ws.checkpoint("current_topics"), sink, _stepwise(rows_per_batch))
+    stopped_at = _run_strict(query, bool(rows_per_batch)) if strict else jobs.run(query)
     current = stateful.current_table(spark, ws.path("current_topics"), TOPIC_UPDATES,
                                      cl.fold_topic_updates, base,
                                      ["country", "topic_name", "count"])
     return current, stopped_at
 
 
-def _run_strict(query):
+def _run_strict(query, stop):
     """Run an in-order consumer; return the seq it stopped at, if any."""
     try:
-        query.awaitTermination()
+        jobs.run(query, stop=stop)
     except StreamingQueryException as err:
         text = str(err)
         marker = "rejected changelog message at seq "
@@ -350,24 +338,26 @@ def topic_changelog_to_current(spark: SparkSession, folder: str,
 
 
 def event_changelog_to_current_strict(spark: SparkSession, folder: str,
-                                      rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                                      rows_per_batch: int = 0) -> DataFrame:
     """The in-order event upsert that stops at the first undecodable message;
     returns the table as committed before it (the stop is logged)."""
     ws = Workspace(spark, "event-upsert-strict")
-    messages = _replayed(spark, folder, "event_changelog", S.CHANGELOG, rows_per_batch, ws)
+    messages = _in_order(spark, folder, "event_changelog", S.CHANGELOG, rows_per_batch)
     current, stopped_at = _event_upsert(spark, ws, messages,
-                                        read_table(spark, folder, "event_current"), strict=True)
+                                        read_table(spark, folder, "event_current"), strict=True,
+                                        rows_per_batch=rows_per_batch)
     _log_stop(spark, "event", stopped_at)
     return current
 
 
 def topic_changelog_to_current_strict(spark: SparkSession, folder: str,
-                                      rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                                      rows_per_batch: int = 0) -> DataFrame:
     """The in-order topic upsert that stops at the first undecodable message."""
     ws = Workspace(spark, "topic-upsert-strict")
-    messages = _replayed(spark, folder, "topic_changelog", S.CHANGELOG, rows_per_batch, ws)
+    messages = _in_order(spark, folder, "topic_changelog", S.CHANGELOG, rows_per_batch)
     current, stopped_at = _topic_upsert(spark, ws, messages,
-                                        read_table(spark, folder, "topic_current"), strict=True)
+                                        read_table(spark, folder, "topic_current"), strict=True,
+                                        rows_per_batch=rows_per_batch)
     _log_stop(spark, "topic", stopped_at)
     return current
 
@@ -379,14 +369,15 @@ def _log_stop(spark, table, seq):
 
 
 def rsvps_to_current_events(spark: SparkSession, folder: str,
-                            rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                            rows_per_batch: int = 0) -> DataFrame:
     """The whole chain: tallies published as a changelog, decoded, quarantined
     and upserted into a fresh current event table."""
     ws = Workspace(spark, "event-chain")
-    tallies = event_tallies(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    tallies = event_tallies(_in_order(spark, folder, "rsvps", S.RSVP, rows_per_batch))
     publish = sinks.changelog_sink(ws.path("event_changelog"), ["event_id"],
                                    cl.encode_event_changelog)
-    jobs.run(jobs.start_update(tallies, ws.checkpoint("publish"), publish))
+    jobs.run(jobs.start_update(tallies, ws.checkpoint("publish"), publish, _stepwise(rows_per_batch)),
+             stop=bool(rows_per_batch))
     messages = spark.readStream.schema(EVENT_MESSAGES) \
         .option("maxBytesPerTrigger", BATCH_BYTES) \
         .parquet(ws.path("event_changelog/*"))
@@ -394,10 +385,10 @@ def rsvps_to_current_events(spark: SparkSession, folder: str,
 
 
 def rsvps_to_current_topics(spark: SparkSession, folder: str,
-                            rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                            files_per_batch: int = 1) -> DataFrame:
     """The whole topic chain: counts published, decoded and upserted into a fresh table."""
     ws = Workspace(spark, "topic-chain")
-    counts = topic_counts(_rsvp_stream(spark, folder, ws, rows_per_batch))
+    counts = topic_counts(stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch))
     publish = sinks.changelog_sink(ws.path("topic_changelog"), ["country", "topic_name"],
                                    cl.encode_topic_changelog)
     jobs.run(jobs.start_update(counts, ws.checkpoint("publish"), publish))
@@ -407,23 +398,39 @@ def rsvps_to_current_topics(spark: SparkSession, folder: str,
     return _topic_upsert(spark, ws, messages, None)[0]
 
 
-def service_catch_up(spark: SparkSession, folder: str,
-                     rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+def service_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole service once over the landed feed frames and return the
     current event table it materialized."""
     from rsvpflow.plans.service import Service
     ws = Workspace(spark, "service")
-    frames = _replayed(spark, folder, "rsvp_frames", S.FRAMES, rows_per_batch, ws)
     service = Service(spark, ws.path("service"))
-    service.run(frames)
+    service.run(_in_order(spark, folder, "rsvp_frames", S.FRAMES, 0))
     return service.current_events()
 
 
+def _partitioned_service(spark: SparkSession, folder: str, ws: Workspace):
+    """The service over the log with several partitions, its aggregates caught up."""
+    from rsvpflow.plans.service import Service
+    service = Service(spark, ws.root, log=positioned(stream_table(spark, folder, "log_records", S.LOG_RECORDS)))
+    jobs.run(service.parse())
+    jobs.run(*service.aggregate())
+    return service
+
+
 def partitioned_log_service(spark: SparkSession, folder: str) -> DataFrame:
     """Both aggregates, with history and changelogs, over a raw log with several
     partitions; returns the final event tallies, whatever order the partitions came in."""
-    from rsvpflow.plans.service import Service
     ws = Workspace(spark, "partitioned-log")
-    log = positioned(stream_table(spark, folder, "log_records", S.LOG_RECORDS))
-    jobs.run(*Service(spark, ws.root, log=log).aggregate())
+    _partitioned_service(spark, folder, ws)
     return _final_events(spark, ws)
+
+
+def partitioned_live_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The live list and map over a raw log with several partitions, beside both aggregates.
+
+    All three read one parsed log.  The newest RSVPs are those latest in log order: by time, then partition, then offset.
+    """
+    ws = Workspace(spark, "partitioned-feed")
+    service = _partitioned_service(spark, folder, ws)
+    jobs.run(service.live())
+    return service.live_feed()

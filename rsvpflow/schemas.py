@@ -71,6 +71,8 @@ TOPIC_MESSAGES = _struct(("country", S), ("topic_name", S), ("value", S), ("seq"
 EVENT_UPDATES = T.StructType(STORED_EVENT.fields + [T.StructField("first_seq", L),
                                                     T.StructField("last_seq", L)])
 TOPIC_UPDATES = T.StructType(STORED_TOPIC.fields + [T.StructField("last_seq", L)])
+# The concatenating upsert: inserted strings (s) with their positions (o) per key.
+CONCAT_PARTS = _struct(("customer_id", S), ("name", S), ("parts", T.ArrayType(_struct(("o", L), ("s", S)))))
 # A published top list of events.
 TOP_EVENTS = T.StructType([T.StructField("rank", I)] + EVENT_TALLY.fields)
 # What the live list and map keep of an RSVP.

@@ -77,7 +77,21 @@ def positioned(records: DataFrame) -> DataFrame:
                           F.col("value").cast("string").alias("value"))
 
 
-def tail_log(log: DataFrame, mark: int) -> DataFrame:
+def newer(rows: DataFrame, mark: int | dict[int, int]) -> DataFrame:
+    """Rows whose position lies behind ``mark``.
+
+    For a log with several partitions, ``mark`` holds the last offset already
+    seen of each; a partition that it does not name is read from its start.
+    """
+    if not isinstance(mark, dict):
+        return rows.where(F.col("seq") > F.lit(mark))
+    seen = F.lit(False)
+    for partition, offset in mark.items():
+        seen = seen | ((F.col("seq.partition") == partition) & (F.col("seq.offset") <= offset))
+    return rows.where(~seen)
+
+
+def tail_log(log: DataFrame, mark: int | dict[int, int]) -> DataFrame:
     """Rows of a raw log newer than ``mark``, passed on unchanged.
 
     Each viewer runs its own streaming query with its own checkpoint, so
@@ -85,14 +99,17 @@ def tail_log(log: DataFrame, mark: int) -> DataFrame:
     files the position filter is pushed to the scan, which skips row groups
     wholly at or below the mark.
     """
-    return log.where(F.col("seq") > F.lit(mark)).select("seq", "value")
+    return newer(log, mark).select("seq", "value")
 
 
-def latest_mark(log: DataFrame) -> int:
-    """The newest position in a raw log, for a viewer that starts from now.
+def latest_mark(log: DataFrame) -> int | dict[int, int]:
+    """The newest position in a raw log (for several partitions, in each), for a viewer that starts from now.
 
     Take it once when the viewer first connects and keep it with the
     viewer's checkpoint; a restarted viewer resumes from its checkpoint.
     """
+    if isinstance(log.schema["seq"].dataType, T.StructType):
+        newest = log.groupBy("seq.partition").agg(F.max("seq.offset").alias("offset"))
+        return {r["partition"]: r["offset"] for r in newest.collect()}
     newest = log.agg(F.max("seq")).first()[0]
     return -1 if newest is None else newest

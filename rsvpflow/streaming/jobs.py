@@ -77,10 +77,14 @@ def first_records(valid: DataFrame, columns: dict[str, str]) -> DataFrame:
     return agg.select("rsvp_id", "seq", *[F.col(f"_r.{k}").alias(k) for k in others], "is_new")
 
 
-def run(*queries: StreamingQuery) -> None:
-    """Wait for queries that stop on their own (``availableNow``)."""
+def run(*queries: StreamingQuery, stop: bool = False) -> None:
+    """Wait for queries that end on their own (``availableNow``); with ``stop``, end others once they have caught up."""
     for q in queries:
-        q.awaitTermination()
+        if stop:
+            q.processAllAvailable()
+            q.stop()
+        else:
+            q.awaitTermination()
 
 
 def run_until_any_ends(spark: SparkSession, queries: Sequence[StreamingQuery],

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rsvpflow.operators import changelog as cl
-from rsvpflow.operators.live import DROP, LIMIT, buffer_size
+from rsvpflow.operators.live import DROP, LIMIT, buffer_size, first_per_id
 from rsvpflow.operators.rankings import top_k
-from rsvpflow.operators.upsert import fold_concat
+from rsvpflow.operators.upsert import insert_parts, joined_parts, merge_parts
+from rsvpflow.schemas import CONCAT_PARTS
 from rsvpflow.streaming.sinks import Sink
-from rsvpflow.streaming.stores import previous_batch, read_store, snapshot_since, write_batch
+from rsvpflow.streaming.stores import batch_folder, previous_batch, read_store, snapshot_since, write_batch
 
 
 def top_k_sink(store: str, schema: T.StructType, key: str, order: Callable[[], list[Column]],
@@ -42,69 +43,79 @@ def top_k_sink(store: str, schema: T.StructType, key: str, order: Callable[[], l
     return write
 
 
-_META = T.StructType([T.StructField("accepted", T.LongType())])
+def _literal(value, kind: T.DataType) -> Column:
+    """A position as a constant: a number, or a struct of partition and offset."""
+    if isinstance(kind, T.StructType):
+        return F.struct(*[F.lit(value[f.name]).cast(f.dataType).alias(f.name) for f in kind.fields])
+    return F.lit(value).cast(kind)
 
 
 def buffer_sink(store: str, schema: T.StructType, limit: int = LIMIT, drop: int = DROP) -> Sink:
-    """Keep the live buffer from first-record-per-id updates.
+    """Keep the live buffer from first-record-per-id updates, whatever order the log is read in.
 
     The batch holds, for every id it touched, the id's first valid record
     (lowest seq, from the streaming aggregation's state) and whether it is
-    new.  The newest ``2 * limit`` rows are carried on in ``rows``, where a
-    touched id's row replaces its older one; ``buffer`` is cut from them to
-    the size that the accepted count in ``meta`` gives.  A copy that arrives
-    late but lies earlier in the log can move an id down and out; the spare
-    ``limit`` rows are there to take its place.
+    new.  ``firsts`` keeps all of these.  ``rows`` carries every id whose first
+    record is not before a floor, ``2 * limit`` of them at most; ``buffer`` is cut
+    from them to the size that the accepted count in ``meta`` gives.  A copy that
+    is read late but lies earlier in the log moves its id down and perhaps out.
+    Should that leave too few rows, they are taken anew from ``firsts``.
     """
-    rows_store, buffer_store, meta_store = f"{store}/rows", f"{store}/buffer", f"{store}/meta"
-    columns = schema.fieldNames()
+    columns, position = schema.fieldNames(), schema["seq"].dataType
     ranked = T.StructType([T.StructField("rank", T.IntegerType())] + schema.fields)
+    meta_schema = T.StructType([T.StructField("accepted", T.LongType()), T.StructField("floor", position)])
+
+    touched_schema = T.StructType([*schema.fields, T.StructField("is_new", T.BooleanType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        try:
-            meta = previous_batch(spark, meta_store, _META, batch_id).collect()
-            accepted = (meta[0]["accepted"] if meta else 0) + batch.where("is_new").count()
-            carried = previous_batch(spark, rows_store, ranked, batch_id).select(*columns)
-            carried = carried.join(batch.select("rsvp_id"), "rsvp_id", "left_anti").select(*columns)
-            rows = top_k(carried.unionByName(batch.select(*columns)), [F.desc("seq")], 2 * limit).persist()
-            write_batch(rows, rows_store, batch_id)
-            write_batch(rows.where(F.col("rank") <= buffer_size(F.lit(accepted), limit, drop)), buffer_store, batch_id)
-            write_batch(spark.createDataFrame([(accepted,)], _META), meta_store, batch_id)
+        write_batch(batch.select(*touched_schema.fieldNames()), f"{store}/firsts", batch_id)
+        touched = spark.read.schema(touched_schema).parquet(batch_folder(f"{store}/firsts", batch_id))
+        firsts = touched.select(*columns)
+        meta = previous_batch(spark, f"{store}/meta", meta_schema, batch_id).first()
+        accepted = (meta["accepted"] if meta else 0) + touched.where("is_new").count()
+        floor = meta["floor"] if meta else None
+        carried = previous_batch(spark, f"{store}/rows", ranked, batch_id).select(*columns)
+        carried = carried.join(firsts.select("rsvp_id"), "rsvp_id", "left_anti").select(*columns)
+        above = firsts if floor is None else firsts.where(F.col("seq") >= _literal(floor, position))
+        rows = top_k(carried.unionByName(above), [F.desc("seq")], 2 * limit).persist()
+        size = buffer_size(F.lit(accepted), limit, drop)
+        if floor is not None and rows.agg(F.count("*") < size).first()[0]:
             rows.unpersist()
-        finally:
-            batch.unpersist()
+            every = read_store(spark, f"{store}/firsts", schema).where(F.col("batch_id") <= batch_id)
+            every = first_per_id(every, {c: c for c in columns}).select(*columns)
+            rows = top_k(every, [F.desc("seq")], 2 * limit).persist()
+        last = rows.where(F.col("rank") == 2 * limit).first()
+        write_batch(rows, f"{store}/rows", batch_id)
+        write_batch(rows.where(F.col("rank") <= size), f"{store}/buffer", batch_id)
+        write_batch(spark.createDataFrame([(accepted, last["seq"] if last else floor)], meta_schema), f"{store}/meta", batch_id)
+        rows.unpersist()
     return write
 
 
-CONCAT_DELTA = T.StructType([T.StructField(c, T.StringType()) for c in ("customer_id", "name", "str")])
-
-
 def _concat_state(spark, store: str, upto: int | None = None) -> DataFrame:
-    """Fold the newest base snapshot with the batches after it, newest first.
+    """The parts of every key: those in the newest base snapshot and in the batches after it.
 
     With ``upto`` (a compaction at that batch) only snapshots before it are
     read, so the snapshot being written is never also read.
     """
-    snapshot, since = snapshot_since(spark, store, CONCAT_DELTA, upto)
-
-    deltas = read_store(spark, f"{store}/updates", CONCAT_DELTA).where(F.col("batch_id") > F.lit(since))
+    snapshot, since = snapshot_since(spark, store, CONCAT_PARTS, upto)
+    deltas = read_store(spark, f"{store}/updates", CONCAT_PARTS).where(F.col("batch_id") > F.lit(since))
     if upto is not None:
         deltas = deltas.where(F.col("batch_id") <= F.lit(upto))
-    if snapshot is not None:
-        deltas = deltas.unionByName(snapshot.withColumn("batch_id", F.lit(since).cast("long")))
-    return fold_concat(deltas, order="batch_id")
+    deltas = deltas.drop("batch_id")
+    return merge_parts(deltas if snapshot is None else deltas.unionByName(snapshot))
 
 
 def concat_sink(store: str, compact_every: int = 0) -> Sink:
-    """Fold each batch's inserts per key; the stored table folds the batches.
+    """Gather each batch's inserts per key; the stored table merges the batches.
 
+    Every insert keeps its position, so the log may be read in any order.
     Every ``compact_every`` batches the table so far is written as a base
-    snapshot, so reads fold only the snapshot and the batches after it.
+    snapshot, so reads merge only the snapshot and the batches after it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(fold_concat(batch), f"{store}/updates", batch_id)
+        write_batch(insert_parts(batch), f"{store}/updates", batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             write_batch(_concat_state(batch.sparkSession, store, batch_id), f"{store}/base", batch_id)
     return write
@@ -112,7 +123,7 @@ def concat_sink(store: str, compact_every: int = 0) -> Sink:
 
 def concat_table(spark, store: str) -> DataFrame:
     """The stored concatenating-upsert table."""
-    return _concat_state(spark, store)
+    return joined_parts(_concat_state(spark, store))
 
 
 class ChangelogRejected(RuntimeError):

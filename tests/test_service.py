@@ -6,7 +6,7 @@ from rsvpflow.operators.tallies import event_tallies, topic_counts
 from rsvpflow.plans import streams
 from rsvpflow.plans.service import Service
 from rsvpflow.sources.frames import parse_rsvps, text_frames
-from rsvpflow.sources.logs import land_ordered_log, positioned, read_log_stream
+from rsvpflow.sources.logs import land_ordered_log, latest_mark, positioned, read_log_stream
 from rsvpflow.sources.tables import read_table
 from rsvpflow.streaming import jobs
 
@@ -40,6 +40,7 @@ def test_live_buffer_does_not_depend_on_file_order(spark, data_dir, tmp_path):
     feed = land_ordered_log(frames, str(tmp_path / "feed"), 80)
     service = Service(spark, str(tmp_path / "service"), files_per_batch=8)
     jobs.run(service.ingest(read_log_stream(spark, feed, S.FRAMES)))
+    jobs.run(service.parse())
     jobs.run(service.live())
     assert _rows(service.live_feed()) == _rows(live.live_feed(parse_rsvps(text_frames(frames))))
 
@@ -86,7 +87,7 @@ def test_continuous_service_stops_all_queries_when_one_ends(spark, smoke_dir, tm
         deadline = time.time() + 120
         while time.time() < deadline:
             active = spark.streams.active
-            if len(active) == 6 and all(q.lastProgress for q in active):
+            if len(active) == 7 and all(q.lastProgress for q in active):
                 ingest = [q for q in active if "raw_log" in str(q.lastProgress.get("sink", {}))]
                 (ingest or active)[0].stop()
                 return
@@ -116,3 +117,29 @@ def test_partitioned_log_gives_the_batch_tallies(spark, smoke_dir):
     records = read_table(spark, smoke_dir, "log_records")
     expected = event_tallies(parse_rsvps(positioned(records)))
     assert _rows(streams.partitioned_log_service(spark, smoke_dir)) == _rows(expected)
+
+
+def test_partitioned_live_feed_shows_the_latest_in_log_order(spark, smoke_dir, tmp_path):
+    records = read_table(spark, smoke_dir, "log_records")
+    expected = _rows(live.live_feed(parse_rsvps(positioned(records))))
+    assert _rows(streams.partitioned_live_feed(spark, smoke_dir)) == expected
+    records.repartition(3).write.parquet(str(tmp_path / "log_records.parquet"))
+    assert _rows(streams.partitioned_live_feed(spark, str(tmp_path))) == expected
+
+
+def test_a_viewer_of_a_partitioned_log_gets_only_newer_records(spark, smoke_dir, tmp_path):
+    path = str(tmp_path / "log_records.parquet")
+    records = read_table(spark, smoke_dir, "log_records")
+    old = F.col("timestamp") < records.approxQuantile("timestamp", [0.5], 0)[0]
+    records.where(old).write.parquet(path)
+    log = positioned(spark.readStream.schema(S.LOG_RECORDS).parquet(path))
+    service = Service(spark, str(tmp_path / "service"), log=log)
+    mark = latest_mark(positioned(records.where(old)))
+    jobs.run(service.parse())
+    jobs.run(service.live())
+    records.where(~old).write.mode("append").parquet(path)
+    jobs.run(service.parse())
+    jobs.run(service.live(), service.live(mark, "late-viewer"))
+    assert _rows(service.live_feed()) == _rows(live.live_feed(parse_rsvps(positioned(records))))
+    late = positioned(records).join(positioned(records.where(old)).select("seq"), "seq", "left_anti")
+    assert _rows(service.live_feed("late-viewer")) == _rows(live.live_feed(parse_rsvps(late)))

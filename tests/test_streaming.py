@@ -111,8 +111,23 @@ def test_live_buffer_when_the_newest_file_repeats_later_read_records(spark, tmp_
     assert _rows(streams.stream_recent_rsvps(spark, folder)) == _rows(batch.recent_rsvps_job(spark, folder))
 
 
+def test_live_buffer_refills_when_many_rows_move_down(spark, smoke_dir, tmp_path):
+    """Copies of newest records are read before the first records of their ids: more than the buffer carries move away."""
+    folder, path = str(tmp_path), str(tmp_path / "rsvps.parquet")
+    parts = [[rsvp(9000 + i, rsvp_id=i) for i in range(1, 1500)], [rsvp(5000 + i, rsvp_id=3000 + i) for i in range(900)],
+             [rsvp(i, rsvp_id=i) for i in range(1, 1500)]]
+    for rows in parts:
+        rsvps(spark, rows).coalesce(1).write.mode("append").parquet(path)
+    assert _rows(streams.stream_recent_rsvps(spark, folder)) == _rows(batch.recent_rsvps_job(spark, folder))
+
+
+def test_concatenating_upsert_takes_files_in_any_order(spark, smoke_dir, tmp_path):
+    spark.read.parquet(f"{smoke_dir}/rsvps.parquet").repartition(10).write.parquet(f"{tmp_path}/rsvps.parquet")
+    assert _rows(streams.stream_upsert_concat(spark, str(tmp_path))) == _rows(batch.upsert_concat_job(spark, smoke_dir))
+
+
 def test_stream_jobs_match_batch_jobs(spark, smoke_dir):
-    assert _rows(streams.stream_upsert_concat(spark, smoke_dir, rows_per_batch=300)) == \
+    assert _rows(streams.stream_upsert_concat(spark, smoke_dir)) == \
         _rows(batch.upsert_concat_job(spark, smoke_dir))
 
 
@@ -136,7 +151,7 @@ def test_frame_stream_job_matches_batch_parse(spark, smoke_dir):
     from rsvpflow.sources.frames import parse_rsvps, text_frames
     from rsvpflow.sources.tables import read_table
     expected = event_tallies(parse_rsvps(text_frames(read_table(spark, smoke_dir, "rsvp_frames"))))
-    got = streams.event_tally_stream_job(spark, smoke_dir, rows_per_batch=60)
+    got = streams.event_tally_stream_job(spark, smoke_dir)
     assert _rows(got) == _rows(expected)
 
 
@@ -162,8 +177,8 @@ def test_chain_publishes_decodes_and_upserts(spark, smoke_dir):
 
 
 def test_tails_each_see_every_new_row(spark, smoke_dir):
-    first = streams.live_tail(spark, smoke_dir, mark=100, rows_per_batch=300)
-    second = streams.live_tail(spark, smoke_dir, mark=100, rows_per_batch=300)
+    first = streams.live_tail(spark, smoke_dir, mark=100)
+    second = streams.live_tail(spark, smoke_dir, mark=100)
     assert _rows(first) == _rows(second)
     assert first.where(F.col("seq") <= 100).count() == 0
     from rsvpflow.sources.tables import read_table
@@ -218,7 +233,7 @@ def test_any_micro_batch_split_gives_the_batch_table(spark, tmp_path_factory, ro
     assert _rows(got) == _rows(expected)
     from rsvpflow.operators.tallies import topic_counts
     counts = topic_counts(df).dropna().select("country", "topic_name", F.col("count").cast("int"))
-    assert _rows(streams.rsvps_to_current_topics(spark, folder, rows_per_batch=rows_per_batch)) == \
+    assert _rows(streams.rsvps_to_current_topics(spark, folder)) == \
         _rows(counts)
 
 

@@ -1,4 +1,6 @@
-from rsvpflow.operators.upsert import fold_concat, upsert_concat
+from pyspark.sql import functions as F
+
+from rsvpflow.operators.upsert import concat_inserts, insert_parts, joined_parts, merge_parts, upsert_concat
 from tests.builders import rsvp, rsvps
 
 
@@ -11,17 +13,14 @@ def test_newest_first_and_null_for_good(spark):
     assert got == {("m1", "us"): "z;y;x", ("m2", "us"): None}
 
 
-def test_batches_fold_like_rows(spark):
+def test_batches_merge_like_rows_in_any_order(spark):
     rows = [rsvp(i, event_id=f"v{i}", member_id=f"m{i % 2}") for i in range(6)]
     df = rsvps(spark, rows)
     whole = upsert_concat(df)
-    from rsvpflow.operators.upsert import concat_inserts
-    from pyspark.sql import functions as F
     inserts = concat_inserts(df)
     batches = None
-    for b, (low, high) in enumerate([(0, 2), (2, 5), (5, 6)]):
-        part = fold_concat(inserts.where((F.col("seq") >= low) & (F.col("seq") < high))) \
-            .withColumn("batch_id", F.lit(b))
+    for low, high in [(2, 5), (5, 6), (0, 2)]:
+        part = insert_parts(inserts.where((F.col("seq") >= low) & (F.col("seq") < high)))
         batches = part if batches is None else batches.unionByName(part)
-    folded = fold_concat(batches, order="batch_id")
-    assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, whole.collect()))
+    merged = joined_parts(merge_parts(batches))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
