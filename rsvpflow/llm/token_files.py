@@ -7,10 +7,13 @@ document id let a reader skip stripes; stripes are read in parallel.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
 from functools import lru_cache
+from itertools import islice
+from string import punctuation
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,29 +33,69 @@ ORC_OPTIONS = {
 }
 
 
+#: The letters before this one stay one letter each in lower case.
+LATIN = "\u0130"
+#: A to Z in lower case.
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+
+
 class WordEncoder:
     """Whole texts through a tokenizer that drops white space, asking the library once per distinct word.
 
-    Only for tokenizers in which no token spans white space, so that a text's ids are those of its words.
+    Only for tokenizers in which no token spans white space, so that a text's ids are those of its words,
+    which ignore case and take punctuation behind a letter or digit as a word of its own.
     """
 
-    def __init__(self, file: bytes, end_id: int, limit: int = 800_000):
+    def __init__(self, file: bytes, end_id: int, limit: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_buffer(file)
+        model, vocabulary = json.loads(file)["model"], self.tokenizer.get_vocab()
+        suffix = model.get("end_of_word_suffix") or "\0"
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.end, self.limit = array("I", [end_id]).tobytes(), limit
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids and the end id, as little-endian unsigned 32-bit integers."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = list(set().union(*words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
+        words = [words_of(t or "") for t in texts]
+        new = set().union(*words).difference(self.known)
+        if len(self.known) + 2 * len(new) > self.limit:
+            self.known = dict(islice(self.known.items(), self.limit // 4))  # the words met first are the frequent ones
+            new = set().union(*words).difference(self.known)
+        parts = {word: cut for word in new if (cut := closing(word))}
+        self.look_up((new - parts.keys()).union(*parts.values()).difference(self.known))
+        for word, (core, end) in parts.items():
+            self.known[word] = self.known[core] + self.known[end]
         return [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
 
+    def look_up(self, words: set[str]) -> None:
+        """Ask the library for the ids of words: at once for all that are Latin letters only, as the end of each can be told."""
+        plain = [w for w in words if w.isalpha() and max(w) < LATIN] if self.ends_word.any() else []
+        others = list(words.difference(plain))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+        if plain:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(plain, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+
+
+def words_of(text: str) -> list[str]:
+    """The words between spaces and line ends, A to Z in lower case; special tokens count only as they are written."""
+    if "<|" not in text:
+        text = text.lower() if text.isascii() else text.encode("utf-8", "surrogatepass").translate(LOWER).decode("utf-8", "surrogatepass")
+    return text.replace("\n", " ").split(" ")
+
+
+def closing(word: str) -> tuple[str, str] | None:
+    """A word and the punctuation that ends it, if a letter or digit comes before that."""
+    core = word.rstrip(punctuation)
+    if core != word and core and core[-1] < LATIN and core[-1].isalnum() and "<|" not in word:
+        return core, word[len(core):]
+    return None
+
 
 @lru_cache(maxsize=1)
 def _encoder(file: bytes, end_id: int) -> WordEncoder:
