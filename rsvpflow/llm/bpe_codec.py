@@ -26,11 +26,12 @@ from rsvpflow.llm.texts import Memo, map_slices
 class BpeCodec:
     """Encoder and decoder for a rank file: a base64 token and its rank, which is its id, on each line."""
 
-    def __init__(self, file: bytes, leaf_bytes: int = 32):
+    def __init__(self, file: bytes, leaf_bytes: int = 4):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.leaf_bytes = leaf_bytes
-        self.later = Memo(self._encode_part, 800_000)
+        self.later = Memo(self._encode_part, 600_000)
+        self.merged = Memo(self.merge, 400_000)  # leaves, windows and pairs of tokens recur in other words
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -61,7 +62,7 @@ class BpeCodec:
     def reduce(self, data: bytes) -> list[bytes]:
         """The tokens of one piece."""
         if len(data) <= self.leaf_bytes:
-            return self.merge(data)
+            return self.merged[data]
         middle = len(data) // 2
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
 
@@ -70,7 +71,7 @@ class BpeCodec:
         i = j = 1
         while True:
             i, j = min(i, len(left)), min(j, len(right))
-            window = self.merge(b"".join([*left[-i:], *right[:j]]))
+            window = self.merged[b"".join([*left[-i:], *right[:j]])]
             open_left = i < len(left) and not self.settled(left[-i - 1], window[0])
             open_right = j < len(right) and not self.settled(window[-1], right[j])
             if not open_left and not open_right:
@@ -78,7 +79,7 @@ class BpeCodec:
             i, j = i * (1 + open_left), j * (1 + open_right)
 
     def settled(self, a: bytes, b: bytes) -> bool:
-        return self.merge(a + b) == [a, b]
+        return self.merged[a + b] == [a, b]
 
     def merge(self, data: bytes) -> list[bytes]:
         """Merge from single bytes: the pair of lowest rank, the leftmost first, until none is left."""

@@ -73,8 +73,8 @@ def find_items(docs: DataFrame, items: DataFrame, keep: list[str] | None = None,
     """Which items each whole document contains: ``row`` with the columns keep (all by default), and ``items``.
 
     items is a sorted array of item ids, empty for a clean document and for a null or empty text.
-    Words are runs of letters and digits; case and punctuation do not count.  Items of fewer than
-    words words, null ones and items without an id are too unspecific to search for and never match.
+    Words are runs of letters and digits; case and punctuation do not count.  An item of fewer than
+    words words matches wherever all of them follow one another.  Items without words or without an id never match.
     """
     keep = docs.columns if keep is None else keep
 
@@ -82,12 +82,12 @@ def find_items(docs: DataFrame, items: DataFrame, keep: list[str] | None = None,
         texts = [plain(t) for t in batch.column(1).to_pylist()]
         counts = [n for part in blocks(texts) for n in np.diff(word_hashes(
             [t.encode("utf-8", "surrogatepass") for t in texts[part]], PLAIN_WORDS)[1])]
-        return {"id": batch.column(0), "hashes": [s.tobytes() if n >= words else b"" for s, n in zip(
-            shingle_sets(texts, words, PLAIN_WORDS), counts)]}
+        return {"id": batch.column(0), "hashes": [s.tobytes() for s in shingle_sets(texts, words, PLAIN_WORDS)],
+                "length": [min(n, words) for n in counts]}
 
     kind = items.schema[item_id_col].dataType.simpleString()
     sets = map_slices(items.select(item_id_col, item_text_col).where(F.col(item_id_col).isNotNull()),
-                      f"id {kind}, hashes binary", prepare).where("octet_length(hashes) > 0")
+                      f"id {kind}, hashes binary, length int", prepare).where("octet_length(hashes) > 0")
     total = sets.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0
     n_blocks = max(1, -(-total // (8 * BLOCK_HASHES)))
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(text_col).alias("text"),
@@ -95,13 +95,13 @@ def find_items(docs: DataFrame, items: DataFrame, keep: list[str] | None = None,
     for block in range(n_blocks):
         rows = sets.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block).orderBy("id").collect()
         if rows:
-            found = _search(found, rows, words, percent)
+            found = _search(found, rows, percent)
     return found.select("row", F.array_sort(F.array_distinct("items")).alias("items"))
 
 
-def _search(found: DataFrame, rows: list, words: int, percent: int) -> DataFrame:
+def _search(found: DataFrame, rows: list, percent: int) -> DataFrame:
     """One pass over the documents that adds the ids of the items in rows."""
-    ids = [r["id"] for r in rows]
+    ids, lengths = [r["id"] for r in rows], sorted({r["length"] for r in rows})  # shingles of short items are shorter
     shipped = found.sparkSession.sparkContext.broadcast((
         b"".join(bytes(r["hashes"]) for r in rows),
         np.array([len(r["hashes"]) // 8 for r in rows], "<i4").tobytes()))
@@ -111,7 +111,8 @@ def _search(found: DataFrame, rows: list, words: int, percent: int) -> DataFrame
         new = []
         for part in blocks(texts):
             hashes, at = word_hashes([plain(t).encode("utf-8", "surrogatepass") for t in texts[part]], PLAIN_WORDS)
-            new += [index.contained(sequence_hashes(hashes[a:b], words)) for a, b in zip(at[:-1], at[1:])]
+            new += [index.contained(np.concatenate([sequence_hashes(hashes[a:b], n) for n in lengths]))
+                    for a, b in zip(at[:-1], at[1:])]
         return {"row": batch.column(0), "text": batch.column(1),
                 "items": [old + [ids[i] for i in more] for old, more in zip(batch.column(2).to_pylist(), new)]}
 

@@ -24,6 +24,8 @@ UNKNOWN = "und"
 SHORTEST, LONGEST = 6, 12
 _CLASSES = 256
 _BLOCK_TEXTS = 256
+#: Letter triples whose vectors are made at a time.
+_TRIPLES = 8192
 
 
 @dataclass(frozen=True)
@@ -65,13 +67,19 @@ def _bundle(texts: list[str | None], dims: int) -> np.ndarray:
     keys = np.sort(np.searchsorted(text_ends, middle).astype(np.uint32) << 24 | triples)
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else keys
     found, columns = np.unique(keys[first] & 0xFFFFFF, return_inverse=True)
-    counts = np.zeros((len(texts), len(found)), dtype=np.float32)
-    counts[keys[first] >> 24, columns] = np.diff(np.r_[first, len(keys)])
-    letters = _letter_vectors(dims)
-    bound = np.roll(letters, 2, axis=1)[found >> 16]
-    bound *= np.roll(letters, 1, axis=1)[found >> 8 & 255]
-    bound *= letters[found & 255]
-    return counts @ bound
+    counts = np.diff(np.r_[first, len(keys)]).astype(np.float32)
+    order = np.argsort(columns, kind="stable")
+    letters, out = _letter_vectors(dims), np.zeros((len(texts), dims), dtype=np.float32)
+    for start in range(0, len(found), _TRIPLES):
+        some = found[start:start + _TRIPLES]
+        here = order[slice(*np.searchsorted(columns, [start, start + len(some)], sorter=order))]
+        times = np.zeros((len(texts), len(some)), dtype=np.float32)
+        times[keys[first[here]] >> 24, columns[here] - start] = counts[here]
+        bound = np.roll(letters, 2, axis=1)[some >> 16]
+        bound *= np.roll(letters, 1, axis=1)[some >> 8 & 255]
+        bound *= letters[some & 255]
+        out += times @ bound
+    return out
 
 
 def _draw(docs: DataFrame, label_col: str, id_col: str, text_col: str, texts_per_label: int) -> DataFrame | None:

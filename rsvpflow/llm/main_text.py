@@ -34,16 +34,21 @@ CONTAINERS = frozenset(
 SECTIONS = frozenset("html body article main section div td center".split())
 #: Elements that begin a new line of text besides the containers.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figcaption caption summary title option".split())
+#: Elements without an end.
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: What keeps a line out of the text: nothing, only a form around it, or a part that is set aside.
+PAGE, IN_FORM, ASIDE = range(3)
 _WORD = re.compile(r"[a-z]+")
 
 
 class LineParser(HTMLParser):
-    """Collects lines: text, number of tags, whether it lies in a part set aside, and the region it belongs to."""
+    """Collects lines: text, number of tags, PAGE, IN_FORM or ASIDE, and the region it belongs to."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, int]] = []
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.open: list[tuple[str, int, int]] = [("", PAGE, 0)]
+        self.muted: list[str] = []  # an element set aside that is no container, and those of its name inside it
         self.parents, self.articles = [0], set()  # of regions, by number: the one around each, and the articles
         self.text: list[str] = []
         self.tags = 0
@@ -58,22 +63,38 @@ class LineParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.text.append(" ")
+        if self.muted and (tag == self.muted[0] and tag in BLOCKS or self.muted[0] == "p" and tag in BLOCKS | CONTAINERS):
+            self.muted = []  # ended without an end tag
+        marked = self.is_marked(tag, attrs)
         if tag in CONTAINERS:
             self.end_line()
             _, aside, region = self.open[-1]
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            hidden = any(k == "hidden" for k, _ in attrs)
-            marked = tag not in ("html", "body", "main") and not ASIDE_WORDS.isdisjoint(_WORD.findall(named))
             if tag in SECTIONS and region not in self.articles:  # everything inside an article stays one region
                 self.parents.append(region)
                 region = len(self.parents) - 1
                 if tag in ("article", "main"):
                     self.articles.add(region)
-            self.open.append((tag, aside or tag in ASIDE_TAGS or marked or hidden, region))
-        elif tag in BLOCKS:
-            self.end_line()
+            if tag == "form" and not marked:
+                aside = max(aside, IN_FORM)
+            elif tag in ASIDE_TAGS or marked or self.muted:
+                aside = ASIDE
+            self.open.append((tag, aside, region))
+        else:
+            if tag in BLOCKS:
+                self.end_line()
+            if tag not in VOID and (tag == self.muted[0] if self.muted else marked):
+                self.muted.append(tag)
         self.tags += 1
 
+    def is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an element's own attributes set it aside; a heading, or an article's header, belongs to the text."""
+        if not attrs or tag in ("html", "body", "main", "article"):
+            return False
+        named = set(_WORD.findall(" ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()))
+        if self.open[-1][2] in self.articles or tag[0] == "h":
+            named.discard("header")
+        return any(k == "hidden" for k, _ in attrs) or not ASIDE_WORDS.isdisjoint(named)
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag in CONTAINERS:
@@ -81,17 +102,21 @@ class LineParser(HTMLParser):
 
     def handle_endtag(self, tag):
         self.tags += 1
+        if self.muted and tag == self.muted[0]:
+            self.muted.pop()
         if tag in BLOCKS:
             self.end_line()
         elif tag in CONTAINERS:
             self.end_line()
+            self.muted = []
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i][0] == tag:
                     del self.open[i:]
                     break
 
     def handle_data(self, data):
-        self.text.append(data)
+        if not self.muted:
+            self.text.append(data)
 
     def around(self, regions: set[int]) -> set[int]:
         """The smallest region that holds all of these, with every region inside it."""
@@ -137,7 +162,9 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    sizes = [sum(len(text) for text, _, place, _ in parser.lines if place == kind) for kind in (PAGE, IN_FORM)]
+    most = IN_FORM if sizes[IN_FORM] > sizes[PAGE] else PAGE  # some sites put the whole page into a form
+    lines = [(text, tags, place > most, region) for text, tags, place, region in parser.lines]
     if all(aside for _, _, aside, _ in lines):
         return ""
     own = np.array([0.0 if aside else len(text) / max(tags, 1) for text, tags, aside, _ in lines])

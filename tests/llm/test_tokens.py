@@ -4,6 +4,7 @@ import random
 import zlib
 from array import array
 
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -44,6 +45,22 @@ def test_ids_match_the_library_and_decode(texts, odd_texts, vocabularies):
         assert bytes(r.decoded) == text.encode()
 
 
+def test_most_words_of_several_tokens_are_joined_from_halves(data_dir, vocabularies, monkeypatch):
+    with open(f"{vocabularies}/byte_bpe_50k.tiktoken", "rb") as f:
+        codec = bpe_codec.BpeCodec(f.read())
+    words = {w for t in pq.read_table(f"{data_dir}/sf0.001/documents.parquet")["text"].to_pylist() for w in (t or "").split()}
+    several = [w for w in sorted(words) if len(codec.encode(w)) > 4 and len(PIECES.findall(w)) == 1]
+    joined = []
+    join = codec.join
+    monkeypatch.setattr(codec, "join", lambda a, b: joined.append(a) or join(a, b))
+    from_halves = 0
+    for word in several:
+        joined.clear()
+        codec.encode_piece(word)
+        from_halves += bool(joined)
+    assert from_halves > 0.8 * len(several) > 100
+
+
 def test_files_hold_the_ids_in_document_order(spark, texts, odd_texts, vocabularies, tmp_path):
     path = f"{vocabularies}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)
