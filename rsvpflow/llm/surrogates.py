@@ -75,6 +75,15 @@ def luhn_digit(digits: str) -> int:
     return -total % 10
 
 
+def card_length(found: str) -> int:
+    """How many characters of a run of digits make up a card number: it begins with 2 to 6 and its check digit is right; 0 if none do."""
+    for end in range(len(found), 12, -1):
+        digits = "".join(str(decimal(c)) for c in found[:end] if c.isdecimal())
+        if found[end - 1].isdecimal() and len(digits) > 12 and digits[0] in "23456" and luhn_digit(digits[:-1]) == int(digits[-1]):
+            return end
+    return 0
+
+
 def coined(like: str, key: bytes, turn: int) -> str:
     """A keyed word of syllables in the script of another; every turn has longer ones, and so more of them."""
     bits = int.from_bytes(blake2b(like.encode("utf-8", "surrogatepass"), key=key).digest(), "big")
@@ -162,6 +171,11 @@ def replace_entities(text: str, change: Callable[[str, str], str]) -> tuple[str,
         kind, whole = match.lastgroup if match.lastgroup != "value" else "secret", match.group()
         if value := match.group("value"):
             return whole[:-len(value)] + put("secret", value)
+        if kind == "account" and whole[0].isdecimal():  # book numbers, times and the like stay
+            end = card_length(whole)
+            return put(kind, whole[:end]) + whole[end:] if end else whole
+        if kind == "ip" and re.search(r"(?i)\b(?:version|release|v\.?) $", match.string[max(0, match.start() - 9):match.start()]):
+            return whole
         return put(kind, whole)
 
     if "@" in text:
