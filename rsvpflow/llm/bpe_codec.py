@@ -31,7 +31,7 @@ class BpeCodec:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.leaf_bytes = leaf_bytes
         self.later = Memo(self._encode_part, 600_000)
-        self.merged = Memo(self.merge, 400_000)  # leaves, windows and pairs of tokens recur in other words
+        self.merged = Memo(self.merge, 100_000)  # leaves, windows and pairs of tokens recur in other words
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -100,7 +100,8 @@ class BpeCodec:
                 heappush(heap, (rank, before[i], end))
         tokens, i = [], 0
         while i < n:
-            tokens.append(data[i:ends[i]])
+            token = data[i:ends[i]]
+            tokens.append(self.tokens[self.ranks[token]])  # the one object for it, as many lists are remembered
             i = ends[i]
         return tokens
 
