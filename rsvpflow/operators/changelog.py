@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.json_codec import JsonChecks, encode_json, with_parsed_json
-from rsvpflow.schemas import EVENT_TALLY_COLUMNS, STORED_EVENT_COLUMNS, STORED_EVENT_DESCRIPTIVE
+from rsvpflow.schemas import EVENT_TALLY_COLUMNS, POSITION, STORED_EVENT_COLUMNS, STORED_EVENT_DESCRIPTIVE
 
 # Fields of an event update in message order, with how each is checked:
 # text must be a JSON string, number any number, count a whole number in
@@ -29,7 +29,7 @@ _LOWEST = -(2 ** 63)
 def _decode(changelog: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     # Staged projections: each message is parsed once, each field looked up
     # once and typed once; the checks then only compare small columns.
-    base = ["seq", "batch_id", "value"]
+    base = ["seq", "batch_id", "value", *[c for c in changelog.columns if c == "position"]]
     parsed = with_parsed_json(changelog.select(*base), "value", "_v")
     j = JsonChecks(F.col("_v"))
     looked_up = parsed.select(
@@ -115,7 +115,8 @@ def fold_event_updates(updates: DataFrame, base: DataFrame | None = None,
     """Upsert event updates into a current table (``base``, may be absent).
 
     Per event: a row already in ``base`` keeps its descriptive columns, a
-    new event takes them from its earliest accepted update; yes and no come
+    new event takes them from its earliest accepted update (by the position of their
+    source where messages carry it, then by seq); yes and no come
     from the latest accepted update, replacing, never adding.  ``updates``
     may be decoded messages (with ``reason``; only accepted ones apply,
     and with ``before`` only those positioned before it) or per-batch
@@ -127,27 +128,30 @@ def fold_event_updates(updates: DataFrame, base: DataFrame | None = None,
     """
     ok = _accepted(updates, before)
     if "first_seq" not in updates.columns:
-        updates = updates.withColumn("first_seq", F.col("seq")).withColumn("last_seq", F.col("seq"))
-    parts = [updates.select(*STORED_EVENT_COLUMNS, F.lit(1).alias("_prio"), "first_seq", "last_seq",
+        position = F.col("position") if "position" in updates.columns else F.lit(None).cast(POSITION)
+        updates = updates.withColumns({"first_position": position, "first_seq": F.col("seq"), "last_seq": F.col("seq")})
+    parts = [updates.select(*STORED_EVENT_COLUMNS, F.lit(1).alias("_prio"), "first_position", "first_seq", "last_seq",
                             ok.alias("_ok"))]
     if base is not None:
-        first, last = (F.col(c) if c in base.columns else F.lit(None).cast("long") for c in ("first_seq", "last_seq"))
+        position, first, last = (F.col(c) if c in base.columns else F.lit(None).cast(kind) for c, kind in (
+            ("first_position", POSITION), ("first_seq", "long"), ("last_seq", "long")))
         parts.append(base.select(*STORED_EVENT_COLUMNS, F.when(first.isNull(), 0).otherwise(1).alias("_prio"),
-                                 first.alias("first_seq"), last.alias("last_seq"), F.lit(True).alias("_ok")))
+                                 position.alias("first_position"), first.alias("first_seq"), last.alias("last_seq"), F.lit(True).alias("_ok")))
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     ok = F.col("_ok")
+    order = F.when(ok, F.struct("_prio", "first_position", "first_seq"))
     folded = both.groupBy("event_id").agg(
-        F.min_by(F.struct(*STORED_EVENT_DESCRIPTIVE), F.when(ok, F.struct("_prio", "first_seq")))
+        F.min_by(F.struct(*STORED_EVENT_DESCRIPTIVE), order)
         .alias("_d"),
         F.max_by(F.struct("yes", "no"), F.when(ok, F.coalesce(F.col("last_seq"), F.lit(_LOWEST))))
         .alias("_c"),
-        F.min(F.when(ok, F.struct("_prio", "first_seq")))["first_seq"].alias("first_seq"),
+        F.min(order).alias("_f"),
         F.max(F.when(ok, F.col("last_seq"))).alias("last_seq"),
         F.count(F.when(ok, 1)).alias("_n"),
     )
     return folded.where(F.col("_n") > 0).select(
         "event_id", *[F.col(f"_d.{c}").alias(c) for c in STORED_EVENT_DESCRIPTIVE],
-        "_c.yes", "_c.no", "first_seq", "last_seq")
+        "_c.yes", "_c.no", "_f.first_seq", "last_seq", "_f.first_position")
 
 
 def fold_topic_updates(updates: DataFrame, base: DataFrame | None = None,
@@ -174,7 +178,8 @@ def fold_topic_updates(updates: DataFrame, base: DataFrame | None = None,
 
 def encode_event_changelog(tallies: DataFrame) -> DataFrame:
     """One JSON message per event tally; null fields are left out."""
-    return tallies.select("event_id", encode_json(*EVENT_TALLY_COLUMNS).alias("value"))
+    position = [c for c in tallies.columns if c == "position"]
+    return tallies.select("event_id", encode_json(*EVENT_TALLY_COLUMNS).alias("value"), *position)
 
 
 def encode_topic_changelog(counts: DataFrame) -> DataFrame:

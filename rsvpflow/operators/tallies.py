@@ -12,9 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rsvpflow.functions.flags import response_flags
-from rsvpflow.schemas import EVENT_ATTRIBUTES
+from rsvpflow.schemas import EVENT_ATTRIBUTES, POSITION
 
 _GROUP_ATTRIBUTES = EVENT_ATTRIBUTES[:6]
 
@@ -35,10 +36,11 @@ def event_fields(rsvps: DataFrame) -> DataFrame:
 
 
 def event_tallies(rsvps: DataFrame, order: str = "seq",
-                  attributes: Sequence[str] = EVENT_ATTRIBUTES) -> DataFrame:
+                  attributes: Sequence[str] = EVENT_ATTRIBUTES, with_position: bool = False) -> DataFrame:
     """Per event id (null included): sums of the yes and no flags, and the
     group attributes and event name taken together from the event's first
-    row by ``order``, nulls kept.  ``attributes`` limits what is carried.
+    row by ``order``, nulls kept.  ``attributes`` limits what is carried;
+    ``with_position`` adds that row's place in the log.
     """
     flagged = response_flags(event_fields(rsvps))
     # The smallest (position, attributes) struct is the first row's: positions
@@ -47,8 +49,13 @@ def event_tallies(rsvps: DataFrame, order: str = "seq",
     keyed = F.when(F.col(order).isNotNull(), F.struct(F.col(order).alias("_o"), *attributes))
     tallies = flagged.groupBy("event_id").agg(
         F.min(keyed).alias("first"), F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-    return tallies.select("event_id", *[F.col(f"first.{c}").alias(c) for c in attributes],
-                          "yes", "no")
+    columns = ["event_id", *[F.col(f"first.{c}").alias(c) for c in attributes], "yes", "no"]
+    if with_position:
+        place = F.col("first._o")
+        if not isinstance(rsvps.schema[order].dataType, T.StructType):
+            place = F.when(place.isNotNull(), F.struct(F.lit(None), F.lit(None), place))
+        columns.append(place.cast(POSITION).alias("position"))
+    return tallies.select(*columns)
 
 
 def topic_mentions(rsvps: DataFrame) -> DataFrame:

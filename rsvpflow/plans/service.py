@@ -26,6 +26,7 @@ from rsvpflow.sources.frames import parse_rsvps
 from rsvpflow.sources.logs import newer, read_log_stream
 from rsvpflow.streaming import jobs, sinks, stateful
 from rsvpflow.streaming import stores
+from rsvpflow.streaming.compaction import Compactor
 from rsvpflow.streaming.stores import latest_batch
 
 @dataclass
@@ -83,20 +84,22 @@ class Service:
             sinks.history_sink(self.path("topic_history")),
             sinks.changelog_sink(self.path("topic_changelog"), ["country", "topic_name"],
                                  cl.encode_topic_changelog))
-        return [jobs.start_update(event_tallies(rsvps), self.checkpoint("events"), events, trigger),
+        return [jobs.start_update(event_tallies(rsvps, with_position=True), self.checkpoint("events"), events, trigger),
                 jobs.start_update(topic_counts(rsvps), self.checkpoint("topics"), topics, trigger)]
 
     def materialize(self, trigger=None, strict: bool = False):
         """Changelogs -> keyed current tables (quarantining bad messages)."""
         started = []
-        for name, schema, decode, fold, updates in (
+        for name, schema, decode, fold, updates, keys in (
                 ("event", EVENT_MESSAGES, cl.decode_event_updates, cl.fold_event_updates,
-                 EVENT_UPDATES),
-                ("topic", TOPIC_MESSAGES, cl.decode_topic_updates, cl.fold_topic_updates, TOPIC_UPDATES)):
+                 EVENT_UPDATES, ["event_id"]),
+                ("topic", TOPIC_MESSAGES, cl.decode_topic_updates, cl.fold_topic_updates,
+                 TOPIC_UPDATES, ["country", "topic_name"])):
             messages = self.spark.readStream.schema(schema) \
                 .option("maxBytesPerTrigger", stores.BATCH_BYTES).parquet(self.path(f"{name}_changelog/*"))
-            sink = stateful.changelog_upsert_sink(self.path(f"current_{name}s"), decode, fold,
-                                                  strict, updates, None, self.compact_every)
+            store = self.path(f"current_{name}s")
+            sink = stateful.changelog_upsert_sink(
+                store, decode, fold, strict, Compactor(store, updates, keys, fold, None, self.compact_every))
             started.append(jobs.start_batches(messages, self.checkpoint(f"current_{name}s"),
                                               sink, trigger))
         return started

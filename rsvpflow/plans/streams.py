@@ -31,6 +31,8 @@ from rsvpflow.sources.logs import positioned, read_log, read_log_stream, tail_lo
 from rsvpflow.sources.replay import ordered_stream
 from rsvpflow.sources.tables import read_table, stream_table
 from rsvpflow.streaming import jobs, sinks, stateful
+from rsvpflow.streaming.compaction import Compactor
+from rsvpflow.streaming.remembered import start_remembered
 from rsvpflow.streaming.stores import BATCH_BYTES, latest_batch, read_store
 
 # Stored folds (current tables, the concatenating upsert) are compacted into
@@ -260,6 +262,14 @@ def stream_dedup_rsvps(spark: SparkSession, folder: str, delay: str = "4 days",
     return spark.read.parquet(ws.path("distinct"))
 
 
+def stream_remembered_rsvps(spark: SparkSession, folder: str, keep_hours: float = 96, files_per_batch: int = 1) -> DataFrame:
+    """Every valid RSVP id once, however late its first record comes; an id is forgotten keep_hours after its last copy."""
+    ws = Workspace(spark, "stream-remembered")
+    rsvps = stream_table(spark, folder, "rsvps", S.RSVP, files_per_batch)
+    jobs.run(start_remembered(rsvps, ws.checkpoint("distinct"), ws.path("distinct"), keep_hours))
+    return spark.read.parquet(ws.path("distinct"))
+
+
 def stream_recent_rsvps(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """The live buffer maintained batch by batch over the RSVP stream."""
     ws = Workspace(spark, "stream-recent")
@@ -285,9 +295,9 @@ def stream_upsert_concat(spark: SparkSession, folder: str, files_per_batch: int
 # --- changelogs into current tables ------------------------------------------
 
 def _event_upsert(spark, ws, messages, base, strict=False, rows_per_batch=0):
+    compactor = Compactor(ws.path("current_events"), EVENT_UPDATES, ["event_id"], cl.fold_event_updates, base, COMPACT_EVERY)
     sink = stateful.changelog_upsert_sink(ws.path("current_events"), cl.decode_event_updates,
-                                          cl.fold_event_updates, strict, EVENT_UPDATES, base,
-                                          COMPACT_EVERY)
+                                          cl.fold_event_updates, strict, compactor)
     query = jobs.start_batches(messages, ws.checkpoint("current_events"), sink, _stepwise(rows_per_batch))
     stopped_at = _run_strict(query, bool(rows_per_batch)) if strict else jobs.run(query)
     current = stateful.current_table(spark, ws.path("current_events"), EVENT_UPDATES,
@@ -296,9 +306,9 @@ def _event_upsert(spark, ws, messages, base, strict=False, rows_per_batch=0):
 
 
 def _topic_upsert(spark, ws, messages, base, strict=False, rows_per_batch=0):
+    compactor = Compactor(ws.path("current_topics"), TOPIC_UPDATES, ["country", "topic_name"], cl.fold_topic_updates, base, COMPACT_EVERY)
     sink = stateful.changelog_upsert_sink(ws.path("current_topics"), cl.decode_topic_updates,
-                                          cl.fold_topic_updates, strict, TOPIC_UPDATES, base,
-                                          COMPACT_EVERY)
+                                          cl.fold_topic_updates, strict, compactor)
     query = jobs.start_batches(messages, ws.checkpoint("current_topics"), sink, _stepwise(rows_per_batch))
     stopped_at = _run_strict(query, bool(rows_per_batch)) if strict else jobs.run(query)
     current = stateful.current_table(spark, ws.path("current_topics"), TOPIC_UPDATES,
@@ -371,9 +381,12 @@ def _log_stop(spark, table, seq):
 def rsvps_to_current_events(spark: SparkSession, folder: str,
                             rows_per_batch: int = 0) -> DataFrame:
     """The whole chain: tallies published as a changelog, decoded, quarantined
-    and upserted into a fresh current event table."""
+    and upserted into a fresh current event table.
+
+    In order, so that an event whose first record lacks an attribute is never let in by a later one.
+    """
     ws = Workspace(spark, "event-chain")
-    tallies = event_tallies(_in_order(spark, folder, "rsvps", S.RSVP, rows_per_batch))
+    tallies = event_tallies(_in_order(spark, folder, "rsvps", S.RSVP, rows_per_batch), with_position=True)
     publish = sinks.changelog_sink(ws.path("event_changelog"), ["event_id"],
                                    cl.encode_event_changelog)
     jobs.run(jobs.start_update(tallies, ws.checkpoint("publish"), publish, _stepwise(rows_per_batch)),

@@ -63,13 +63,17 @@ STORED_EVENT = _struct(
 )
 STORED_TOPIC = _struct(("country", S), ("topic_name", S), ("count", I))
 
-# Changelog messages as the changelog sink stores them (seq is the batch id).
-EVENT_MESSAGES = _struct(("event_id", S), ("value", S), ("seq", L), ("batch_id", L))
+# A record's place in a log; one without partitions has only offsets.
+POSITION = _struct(("timestamp", T.TimestampType()), ("partition", I), ("offset", L))
+# Changelog messages as the changelog sink stores them (seq is the batch id; position
+# is that of the record which an event's attributes come from).
+EVENT_MESSAGES = _struct(("event_id", S), ("value", S), ("position", POSITION), ("seq", L), ("batch_id", L))
 TOPIC_MESSAGES = _struct(("country", S), ("topic_name", S), ("value", S), ("seq", L),
                          ("batch_id", L))
 # Staged upserts: folded rows with the first and last applied positions.
 EVENT_UPDATES = T.StructType(STORED_EVENT.fields + [T.StructField("first_seq", L),
-                                                    T.StructField("last_seq", L)])
+                                                    T.StructField("last_seq", L),
+                                                    T.StructField("first_position", POSITION)])
 TOPIC_UPDATES = T.StructType(STORED_TOPIC.fields + [T.StructField("last_seq", L)])
 # The concatenating upsert: inserted strings (s) with their positions (o) per key.
 CONCAT_PARTS = _struct(("customer_id", S), ("name", S), ("parts", T.ArrayType(_struct(("o", L), ("s", S)))))

@@ -23,7 +23,7 @@ Sink = Callable[[DataFrame, int], None]
 def history_sink(store: str) -> Sink:
     """Append the batch's changed totals, tagged with the batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store, batch_id)
+        write_batch(batch.drop("position"), store, batch_id)
     return write
 
 
@@ -31,10 +31,11 @@ def changelog_sink(store: str, keys: Sequence[str], encode: Callable[[DataFrame]
     """Publish the batch's changed totals as JSON messages keyed by ``keys``.
 
     Messages carry totals, never deltas; a key appears once per batch, so
-    the batch id (``seq``) orders each key's messages.
+    the batch id (``seq``) orders each key's messages.  A ``position``, where
+    the attributes come from, goes into a column of its own.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = encode(batch).select(*keys, "value")
+        messages = encode(batch)
         write_batch(messages.withColumn("seq", F.lit(batch_id).cast("long")), store, batch_id)
     return write
 

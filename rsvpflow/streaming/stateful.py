@@ -18,6 +18,7 @@ from rsvpflow.operators.live import DROP, LIMIT, buffer_size, first_per_id
 from rsvpflow.operators.rankings import top_k
 from rsvpflow.operators.upsert import insert_parts, joined_parts, merge_parts
 from rsvpflow.schemas import CONCAT_PARTS
+from rsvpflow.streaming.compaction import Compactor, folded
 from rsvpflow.streaming.sinks import Sink
 from rsvpflow.streaming.stores import batch_folder, previous_batch, read_store, snapshot_since, write_batch
 
@@ -134,19 +135,9 @@ class ChangelogRejected(RuntimeError):
         self.seq = seq
 
 
-def _folded(spark, store, schema, fold, base, upto=None):
-    # A compaction at ``upto`` reads only snapshots before it (see _concat_state).
-    snapshot, since = snapshot_since(spark, store, schema, upto)
-    updates = read_store(spark, f"{store}/updates", schema).where(F.col("batch_id") > F.lit(since))
-    if upto is not None:
-        updates = updates.where(F.col("batch_id") <= F.lit(upto))
-    return fold(updates, snapshot if snapshot is not None else base)
-
-
 def changelog_upsert_sink(store: str, decode: Callable[[DataFrame], DataFrame],
                           fold: Callable[..., DataFrame], strict: bool = False,
-                          schema: T.StructType | None = None, base: DataFrame | None = None,
-                          compact_every: int = 0) -> Sink:
+                          compactor: Compactor | None = None) -> Sink:
     """Decode a batch of changelog messages and stage its upsert.
 
     Accepted messages are folded per key (latest totals, earliest
@@ -154,9 +145,8 @@ def changelog_upsert_sink(store: str, decode: Callable[[DataFrame], DataFrame],
     rejected ones go to ``quarantine`` with their seq and reason.  With
     ``strict`` the consumer applies the messages before the batch's first
     rejected one, then stops with an error naming its seq; a restart
-    re-runs the batch and stops at the same message.  Every
-    ``compact_every`` batches (with ``schema`` and the starting ``base``)
-    the current table is written as a base snapshot.
+    re-runs the batch and stops at the same message.  A ``compactor`` merges
+    the staged batches into the current table from time to time.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode(batch).persist()
@@ -172,9 +162,8 @@ def changelog_upsert_sink(store: str, decode: Callable[[DataFrame], DataFrame],
                 write_batch(fold(decoded), f"{store}/updates", batch_id)
         finally:
             decoded.unpersist()
-        if compact_every and schema is not None and (batch_id + 1) % compact_every == 0:
-            snapshot = _folded(batch.sparkSession, store, schema, fold, base, batch_id)
-            write_batch(snapshot, f"{store}/base", batch_id)
+        if compactor is not None:
+            compactor.after_batch(batch.sparkSession, batch_id)
         if first_bad is not None:
             raise ChangelogRejected(first_bad)
     return write
@@ -183,6 +172,6 @@ def changelog_upsert_sink(store: str, decode: Callable[[DataFrame], DataFrame],
 def current_table(spark, store: str, schema: T.StructType,
                   fold: Callable[..., DataFrame],
                   base: DataFrame | None, columns: Sequence[str]) -> DataFrame:
-    """The current table: the newest base snapshot (or the starting table)
-    folded with every staged batch after it."""
-    return _folded(spark, store, schema, fold, base).select(*columns)
+    """The current table: its compacted parts (or the starting table)
+    folded with every staged batch after them."""
+    return folded(spark, store, schema, fold, base).select(*columns)

@@ -7,6 +7,8 @@ a batch id never holds a key twice.  ``batch_id`` is a column of the rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,33 @@ def read_store(spark: SparkSession, store: str, schema: T.StructType) -> DataFra
         raise
 
 
+def _file_system(spark: SparkSession, folder: str):
+    """Hadoop's path and file system of a folder, wherever it lies."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def batch_ids(spark: SparkSession, store: str) -> list[int]:
+    """The batches of a store, in order, from the names of its folders."""
+    path, files = _file_system(spark, store)
+    return sorted(int(f.getPath().getName()) for f in files.listStatus(path)) if files.exists(path) else []
+
+
+def read_batches(spark: SparkSession, store: str, schema: T.StructType, ids: Sequence[int]) -> DataFrame:
+    """Some batches of a store; the folders of all others stay closed."""
+    full = with_batch_id(schema)
+    if not ids:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(*[batch_folder(store, i) for i in ids])
+
+
+def remove_folders(spark: SparkSession, folders: Sequence[str]) -> None:
+    """Delete folders; callers name only those that they wrote in the same run."""
+    for folder in folders:
+        path, files = _file_system(spark, folder)
+        files.delete(path, True)
+
+
 def latest_batch(spark: SparkSession, store: str, schema: T.StructType,
                  before: int | None = None) -> DataFrame:
     """Rows of the newest batch (below ``before`` when given): a snapshot store."""

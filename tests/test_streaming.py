@@ -12,7 +12,8 @@ from rsvpflow.operators.tallies import event_tallies
 from rsvpflow.plans import batch, streams
 from rsvpflow.sources.logs import land_ordered_log, read_log_stream
 from rsvpflow.streaming import jobs, sinks, stateful
-from rsvpflow.streaming.stores import read_store
+from rsvpflow.streaming.compaction import Compactor, compactions
+from rsvpflow.streaming.stores import batch_ids, read_store
 from tests.builders import rsvp, rsvps
 
 
@@ -193,10 +194,10 @@ def test_compacted_stores_equal_the_whole_fold(spark, smoke_dir, tmp_path):
     base = read_table(spark, smoke_dir, "event_current")
     log = land_ordered_log(changelog, str(tmp_path / "changelog"), 15)
     store = str(tmp_path / "current")
-    sink = stateful.changelog_upsert_sink(store, cl.decode_event_updates, cl.fold_event_updates,
-                                          schema=streams.EVENT_UPDATES, base=base, compact_every=2)
+    compactor = Compactor(store, streams.EVENT_UPDATES, ["event_id"], cl.fold_event_updates, base, every=2)
+    sink = stateful.changelog_upsert_sink(store, cl.decode_event_updates, cl.fold_event_updates, compactor=compactor)
     jobs.run(jobs.start_batches(read_log_stream(spark, log, S.CHANGELOG), str(tmp_path / "c1"), sink))
-    assert read_store(spark, f"{store}/base", streams.EVENT_UPDATES).select("batch_id").distinct().count() >= 2
+    assert len(compactions(spark, store)) >= 2
     got = stateful.current_table(spark, store, streams.EVENT_UPDATES, cl.fold_event_updates, base,
                                  S.STORED_EVENT_COLUMNS)
     assert _rows(got) == _rows(batch.event_changelog_upsert_batch(spark, smoke_dir))
@@ -355,3 +356,42 @@ def test_a_restarted_strict_consumer_stops_at_the_same_message(spark, tmp_path):
                                                    cl.fold_topic_updates, None,
                                                    ["country", "topic_name", "count"])))
     assert tables[0] == tables[1] == sorted((("de", f"T{i}", i) for i in range(5)), key=repr)
+
+
+def test_folders_stay_level_and_only_changed_parts_are_rewritten(spark, tmp_path):
+    store = str(tmp_path / "current")
+    fold, schema = cl.fold_topic_updates, streams.TOPIC_UPDATES
+
+    def upsert(compactor, batch_id):
+        # Made-up changelog: every batch changes one key, and now and then a new one comes.
+        rows = [(batch_id, 0, f'{{"country": "de", "topic_name": "T{n}", "count": {batch_id}}}') for n in {0, batch_id // 5}]
+        sink = stateful.changelog_upsert_sink(store, cl.decode_topic_updates, fold, compactor=compactor)
+        sink(spark.createDataFrame(rows, "seq long, batch_id long, value string"), batch_id)
+
+    compactor = Compactor(store, schema, ["country", "topic_name"], fold, None, every=2, parts=8)
+    sizes = []
+    for batch_id in range(18):
+        upsert(compactor, batch_id)
+        if batch_id in (9, 11, 13, 15):
+            upsert(compactor, batch_id)  # a retried compaction changes nothing
+        sizes.append(len(batch_ids(spark, f"{store}/updates")) + len(batch_ids(spark, f"{store}/parts")))
+    assert max(sizes) == max(sizes[:8])
+    assert compactions(spark, store)[-1] == 17
+    got = stateful.current_table(spark, store, schema, fold, None, ["topic_name", "count"])
+    last = {f"T{n}": min(5 * n + 4, 17) for n in range(4)} | {"T0": 17}
+    assert {r["topic_name"]: r["count"] for r in got.collect()} == last
+
+
+def test_attributes_come_from_the_first_record_whatever_arrives_first(spark, tmp_path):
+    rows = [rsvp(i, event_name=f"name {i}") for i in range(6)]
+    changelog, store = str(tmp_path / "changelog"), str(tmp_path / "current")
+    publish = sinks.changelog_sink(changelog, ["event_id"], cl.encode_event_changelog)
+    compactor = Compactor(store, streams.EVENT_UPDATES, ["event_id"], cl.fold_event_updates, None, every=2)
+    upsert = stateful.changelog_upsert_sink(store, cl.decode_event_updates, cl.fold_event_updates, compactor=compactor)
+    for batch_id, known in enumerate([rows[4:], rows[2:], rows]):  # older records are read later
+        publish(event_tallies(rsvps(spark, known), with_position=True), batch_id)
+    messages = read_store(spark, changelog, streams.EVENT_MESSAGES)
+    for batch_id, seq in enumerate([2, 0, 1]):
+        upsert(messages.where(F.col("seq") == seq), batch_id)
+    got = stateful.current_table(spark, store, streams.EVENT_UPDATES, cl.fold_event_updates, None, ["event_name", "yes"])
+    assert [tuple(r) for r in got.collect()] == [("name 0", 6)]
