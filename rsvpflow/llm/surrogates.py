@@ -5,25 +5,29 @@ exactly the characters that may stand in each place: a digit becomes a digit, a
 small vowel a small vowel of the same script.  So a surrogate has its original's
 format, equal entities get equal surrogates in all documents however they are
 written, and different ones stay different.  A surrogate that some text of the
-corpus holds as an original would point to somebody else.  Spark looks for such
-clashes over all documents; the entities concerned take another turn, with another
-permutation, until none is left.  Where so few characters can change that this might
+corpus holds as an original would point to somebody else.  Spark lists the entities
+of all documents once and looks for such clashes among them; the entities concerned take
+another turn, with another permutation, until none is left.  Where so few characters can change that this might
 never end, the entity gets a longer, newly coined word instead.
+
+Common first names trade places within their script and gender.  That keeps them apart too, and
+a first name alone points to nobody, so they need no turns.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 from hashlib import blake2b
 from math import prod
 from unicodedata import decimal
 
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rsvpflow.llm.components import stored
 from rsvpflow.llm.texts import annotate, map_slices
 
 #: The characters that replace one another, each group in natural order.
@@ -39,9 +43,20 @@ MASK = "********"
 LEAST_FORMS, SHAPED_TURNS = 1_000_000, 3
 #: Forms of address before a name, for men and for women; they stay as they are.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Don Doña Господин Госпожа".split()
+#: Common first names, each row those of one script and gender, without ones that are words or places too.
+FIRST_NAMES = [row.split() for row in (
+    "Alexander Andreas Antonio Carlos Daniel David Diego Fernando François Hans Henri Jakob James Javier Jean José Juan "
+    "Jürgen Klaus Lukas Luis Matthew Michael Miguel Nicolas Paul Pedro Peter Philippe Pierre Robert Stefan Thomas William Wolfgang",
+    "Alice Ana Anna Barbara Carmen Catherine Charlotte Claudia Elena Elizabeth Emily Emma Hannah Heike Isabel Isabelle Jennifer "
+    "Julia Katharina Laura Lucía Margaret María Maria Marie Monika Nathalie Olivia Patricia Petra Sabine Sarah Sophie Susan Ursula",
+    "Александр Алексей Андрей Борис Дмитрий Иван Михаил Николай Павел Пётр Сергей Юрий",
+    "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия")]
+_FIRST = {name: row for row in FIRST_NAMES for name in row}
 
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 NAME = re.compile(r"\b(?:%s)\.? ((?:[^\W\d_]\.? |[^\W\d_]+[ -]){0,2}[^\W\d_]{2,})" % "|".join(TITLES))
+#: A common first name with the surname after it.
+FULL_NAME = re.compile(r"\b(%s) ((?:[^\W\d_]\. )?[^\W\d_]{2,})" % "|".join(_FIRST))
 NUMBERS = re.compile(
     r"(?P<secret>\b[0-9A-Fa-f]{32,}\b"
     r"|(?i:\b(?:api[_-]?key|token|secret|password|passwd|pwd)\b\s*[:=]\s*[\"']?)(?P<value>[^\s\"']{6,})"
@@ -107,6 +122,13 @@ def normal_form(kind: str, found: str) -> str:
     return found if kind == "name" else found.lower()
 
 
+@lru_cache(maxsize=8)
+def _first_names(key: bytes) -> dict[str, str]:
+    """Another name of the same row for every common first name, each of them once."""
+    orders = [sorted(row, key=lambda name: blake2b(name.encode(), key=key).digest()) for row in FIRST_NAMES]
+    return {name: order[i - 1] for order in orders for i, name in enumerate(order)}
+
+
 def surrogate(kind: str, normal: str, key: bytes, turn: int = 0) -> str:
     """The normal form's replacement at some turn."""
     key = blake2b(f"{kind} {turn}".encode(), key=key, digest_size=32).digest()
@@ -115,6 +137,8 @@ def surrogate(kind: str, normal: str, key: bytes, turn: int = 0) -> str:
         return ".".join(map(str, permute(parts, [256 if max(parts) < 256 else 1000] * 4, key)))
     if kind == "secret" and not any(map(str.isalnum, normal)):
         return MASK
+    if kind == "name" and normal in _FIRST:
+        return _first_names(key)[normal]
     start, end = 0, len(normal)
     if kind == "email":
         end = normal.index("@") + 1 + max(0, len(".".join(normal.partition("@")[2].split(".")[:-2])))
@@ -180,7 +204,12 @@ def replace_entities(text: str, change: Callable[[str, str], str]) -> tuple[str,
 
     if "@" in text:
         text = EMAIL.sub(lambda m: put("email", m.group()), text)
-    if names := {part for m in NAME.finditer(text) for part in re.findall(r"[^\W\d_]{2,}", m.group(1)) if part[0].isupper()}:
+    names = {part for m in NAME.finditer(text) for part in re.findall(r"[^\W\d_]{2,}", m.group(1)) if part[0].isupper()}
+    for m in FULL_NAME.finditer(text):
+        surname = m.group(2).split()[-1]
+        if surname[0].isupper() and not surname.isupper():
+            names |= {m.group(1), surname}
+    if names:
         # later mentions leave out the title or the first name
         text = re.sub(r"\b(?:%s)\b" % "|".join(sorted(names, key=lambda n: (-len(n), n))), lambda m: put("name", m.group()), text)
     if re.search(r"\d", text) or "=" in text or ":" in text:
@@ -201,52 +230,103 @@ class Replacer:
         return dressed(kind, found, self.new_form(kind, normal_form(kind, found)))
 
 
-def clashing_entities(docs: DataFrame, replacer: Broadcast, text_col: str = "text") -> DataFrame:
-    """Digests of entities whose surrogate is an original somewhere, or that of another entity too: entity.
+def _found(text: str | None) -> set[tuple[str, str]]:
+    """Kind and normal form of every entity of a text."""
+    seen: set[tuple[str, str]] = set()
 
-    Of several entities with one surrogate, the first by digest may keep it.
-    """
+    def note(kind: str, found: str) -> str:
+        seen.add((kind, normal_form(kind, found)))
+        return found
+
+    if text:
+        replace_entities(text, note)
+    return seen
+
+
+def list_entities(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Every entity of all texts once: kind, normal, entity (its digest)."""
     def work(batch):
-        seen = set()
+        seen = set().union(*map(_found, batch.column(0).to_pylist()))
+        return {"kind": [k for k, _ in seen], "normal": [n.encode("utf-8", "surrogatepass") for _, n in seen],
+                "entity": [digest(k, n) for k, n in seen]}
+
+    return map_slices(docs.select(text_col), "kind string, normal binary, entity long", work).distinct()
 
-        def note(kind: str, found: str) -> str:
-            normal = normal_form(kind, found)
-            entity, new = digest(kind, normal), replacer.value.new_form(kind, normal)
-            if new != MASK:  # it points to nobody
-                seen.update([(entity, None), (digest(kind, new), entity)])
-            return found
 
-        for text in batch.column(0).to_pylist():
-            if text:
-                replace_entities(text, note)
-        return {"value": [v for v, _ in seen], "owner": [o for _, o in seen]}
+def clashing_entities(entities: DataFrame, key: bytes) -> DataFrame:
+    """Which entities, each at its turn, have a surrogate that is an original somewhere or that of another: entity.
 
-    values = map_slices(docs.select(text_col), "value long, owner long", work).groupBy("value").agg(
+    Of several entities with one surrogate, the first by digest may keep it.
+    """
+    def work(batch):
+        values, owners = [], []
+        for kind, normal, entity, turn in zip(*(batch.column(c).to_pylist() for c in ("kind", "normal", "entity", "turn"))):
+            new = surrogate(kind, normal := normal.decode("utf-8", "surrogatepass"), key, turn)
+            values.append(entity)
+            owners.append(None)
+            if new != MASK:  # it points to nobody, and nor does a first name, which others must still avoid
+                values.append(digest(kind, new))
+                owners.append(None if kind == "name" and normal in _FIRST else entity)
+        return {"value": values, "owner": owners}
+
+    values = map_slices(entities.select("kind", "normal", "entity", "turn"), "value long, owner long", work).groupBy("value").agg(
         F.bool_or(F.col("owner").isNull()).alias("original"), F.array_sort(F.collect_set("owner")).alias("owners"))
     late = F.when(F.col("original"), F.col("owners")).otherwise(F.slice("owners", 2, F.greatest(F.size("owners"), F.lit(1))))
     return values.where("size(owners) > 1 or original and size(owners) > 0").select(F.explode(late).alias("entity")).distinct()
 
 
+def settle_turns(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
+    """The entities that need a later turn than the first so that no surrogates clash: entity, turn."""
+    entities = stored(list_entities(docs, text_col).withColumn("turn", F.lit(0)), "entities")
+    while True:
+        clashes = stored(clashing_entities(entities, key), "clashes")
+        if clashes.isEmpty():
+            return entities.where("turn > 0").select("entity", "turn")
+        again = clashes.withColumn("again", F.lit(1))
+        entities = stored(entities.join(again, "entity", "left").select(
+            "kind", "normal", "entity", (F.col("turn") + F.coalesce("again", F.lit(0))).alias("turn")), "entities")
+
+
 def replace_private_data(docs: DataFrame, key: bytes, keep: list[str], text_col: str = "text",
-                         most_clashes: int = 1_000_000) -> DataFrame:
+                         most_shipped: int = 1_000_000) -> DataFrame:
     """Every whole text with surrogates: ``row`` with the columns keep, text, n_replaced.
 
     Handles e-mail and IP addresses, phone, card and account numbers, keys and passwords, and names
-    after a form of address.  key, 16 to 64 bytes, decides the mapping; keep it secret.  A null text
-    stays null.  Raises ValueError should more than most_clashes entities clash, for they go to all executors.
+    after a form of address or that begin with a common first name.  key, 16 to 64 bytes, decides the
+    mapping; keep it secret.  A null text stays null.  All executors get the turns of clashing entities; if
+    there are more than most_shipped, each text is joined with those of its own entities instead.
     """
-    turns: dict[int, int] = {}
-    while True:
-        replacer = docs.sparkSession.sparkContext.broadcast(Replacer(key, dict(turns)))
-        clashes = clashing_entities(docs, replacer, text_col).limit(most_clashes + 1).collect()
-        if not clashes:
-            break
-        turns |= {r["entity"]: turns.get(r["entity"], 0) + 1 for r in clashes}
-        if len(turns) > most_clashes:
-            raise ValueError(f"the surrogates of over {most_clashes} entities clash")
+    turns = settle_turns(docs, key, text_col)
+    shipped = turns.limit(most_shipped + 1).collect()
+    if len(shipped) > most_shipped:
+        return _replace_joined(docs, turns, key, keep, text_col)
+    replacer = docs.sparkSession.sparkContext.broadcast(Replacer(key, {r["entity"]: r["turn"] for r in shipped}))
 
     def work(texts):
-        done = [(None, 0) if t is None else replace_entities(t, replacer.value) for t in texts]
-        return {"text": [t for t, _ in done], "n_replaced": [n for _, n in done]}
+        return _replaced(texts, [replacer.value] * len(texts))
 
     return annotate(docs, keep, text_col, "text string, n_replaced long", work)
+
+
+def _replaced(texts: list[str | None], replacers: list[Replacer]) -> dict:
+    done = [(None, 0) if t is None else replace_entities(t, r) for t, r in zip(texts, replacers)]
+    return {"text": [t for t, _ in done], "n_replaced": [n for _, n in done]}
+
+
+def _replace_joined(docs: DataFrame, turns: DataFrame, key: bytes, keep: list[str], text_col: str) -> DataFrame:
+    rows = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(text_col).alias("text"),
+                              F.monotonically_increasing_id().alias("at")), "texts")
+
+    def find(batch):
+        pairs = [(at, digest(*e)) for at, text in zip(*(batch.column(c).to_pylist() for c in ("at", "text"))) for e in _found(text)]
+        return {"at": [a for a, _ in pairs], "entity": [e for _, e in pairs]}
+
+    own = map_slices(rows.select("at", "text"), "at long, entity long", find).join(turns, "entity")
+    own = own.groupBy("at").agg(F.collect_list(F.struct("entity", "turn")).alias("turns"))
+
+    def work(batch):
+        replacers = [Replacer(key, {t["entity"]: t["turn"] for t in own or []}) for own in batch.column("turns").to_pylist()]
+        return {"row": batch.column("row")} | _replaced(batch.column("text").to_pylist(), replacers)
+
+    return map_slices(rows.join(own, "at", "left").select("row", "text", "turns"),
+                      f"row {rows.schema['row'].dataType.simpleString()}, text string, n_replaced long", work)
