@@ -54,9 +54,10 @@ FIRST_NAMES = [row.split() for row in (
 _FIRST = {name: row for row in FIRST_NAMES for name in row}
 
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
-NAME = re.compile(r"\b(?:%s)\.? ((?:[^\W\d_]\.? |[^\W\d_]+[ -]){0,2}[^\W\d_]{2,})" % "|".join(TITLES))
-#: A common first name with the surname after it.
-FULL_NAME = re.compile(r"\b(%s) ((?:[^\W\d_]\. )?[^\W\d_]{2,})" % "|".join(_FIRST))
+#: The next two may begin within a word, which begins_word tells: a pattern that starts with letters is found much faster.
+NAME = re.compile(r"(?:%s)\.? ((?:[^\W\d_]\.? |[^\W\d_]+[ -]){0,2}[^\W\d_]{2,})" % "|".join(TITLES))
+#: A common first name before a surname.
+FULL_NAME = re.compile(r"(%s)(?= ((?:[^\W\d_]\. )?[^\W\d_]{2,}))" % "|".join(_FIRST))
 NUMBERS = re.compile(
     r"(?P<secret>\b[0-9A-Fa-f]{32,}\b"
     r"|(?i:\b(?:api[_-]?key|token|secret|password|passwd|pwd)\b\s*[:=]\s*[\"']?)(?P<value>[^\s\"']{6,})"
@@ -182,6 +183,11 @@ def dressed(kind: str, found: str, normal: str) -> str:
     return "".join(n.upper() if f.isupper() else n for f, n in zip(found, normal))
 
 
+def begins_word(match: re.Match) -> bool:
+    before = match.string[max(0, match.start() - 1):match.start()]
+    return not before.isalnum() and before != "_"
+
+
 def replace_entities(text: str, change: Callable[[str, str], str]) -> tuple[str, int]:
     """The text with change(kind, entity) in place of every entity, and their number."""
     count = 0
@@ -204,10 +210,10 @@ def replace_entities(text: str, change: Callable[[str, str], str]) -> tuple[str,
 
     if "@" in text:
         text = EMAIL.sub(lambda m: put("email", m.group()), text)
-    names = {part for m in NAME.finditer(text) for part in re.findall(r"[^\W\d_]{2,}", m.group(1)) if part[0].isupper()}
+    names = {part for m in NAME.finditer(text) if begins_word(m) for part in re.findall(r"[^\W\d_]{2,}", m.group(1)) if part[0].isupper()}
     for m in FULL_NAME.finditer(text):
         surname = m.group(2).split()[-1]
-        if surname[0].isupper() and not surname.isupper():
+        if surname[0].isupper() and not surname.isupper() and begins_word(m):
             names |= {m.group(1), surname}
     if names:
         # later mentions leave out the title or the first name
