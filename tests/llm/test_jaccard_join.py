@@ -1,10 +1,12 @@
 """The similarity join against comparing all pairs."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from rsvpflow.llm import jaccard_join
+from rsvpflow.session import checkpoint_root
 
 
 def expected(values, words, percent):
@@ -49,3 +51,15 @@ def test_no_documents(texts):
     assert jaccard_join.jaccard_groups(texts([])).count() == 0
     only = jaccard_join.jaccard_groups(texts([None])).first()
     assert (only.n_shingles, only.component_id) == (0, 0)
+
+
+def test_sets_of_documents_without_partners_are_not_stored(spark, texts):
+    """Made up for the test: texts of random words, whose sets take more room than the texts."""
+    def stored_bytes():
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    draw = random.Random(5)
+    values = [" ".join(str(draw.randrange(10_000)) for _ in range(3000)) for _ in range(100)]
+    before = stored_bytes()
+    assert jaccard_join.jaccard_groups(texts(values)).where("doc_id = component_id").count() == len(values)
+    assert stored_bytes() - before < sum(map(len, values)) / 10
