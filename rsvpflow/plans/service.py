@@ -25,7 +25,6 @@ from rsvpflow.operators.tallies import EVENT_TALLY_FIELDS, TOPIC_COUNT_FIELDS, e
 from rsvpflow.sources.frames import parse_rsvps
 from rsvpflow.sources.logs import newer, read_log_stream
 from rsvpflow.streaming import jobs, sinks, stateful
-from rsvpflow.streaming import stores
 from rsvpflow.streaming.compaction import Compactor
 from rsvpflow.streaming.stores import latest_batch
 
@@ -95,8 +94,7 @@ class Service:
                  EVENT_UPDATES, ["event_id"]),
                 ("topic", TOPIC_MESSAGES, cl.decode_topic_updates, cl.fold_topic_updates,
                  TOPIC_UPDATES, ["country", "topic_name"])):
-            messages = self.spark.readStream.schema(schema) \
-                .option("maxBytesPerTrigger", stores.BATCH_BYTES).parquet(self.path(f"{name}_changelog/*"))
+            messages = read_log_stream(self.spark, self.path(f"{name}_changelog/*"), schema, 0)
             store = self.path(f"current_{name}s")
             sink = stateful.changelog_upsert_sink(
                 store, decode, fold, strict, Compactor(store, updates, keys, fold, None, self.compact_every))

@@ -11,6 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
+
+# Bytes of files that a stream reads per micro-batch, in however many files they come.
+BATCH_BYTES = 1 << 30
+
+
+def bounded(reader: DataStreamReader, files_per_batch: int = 0) -> DataStreamReader:
+    """Bound the micro-batches of a file stream: so many files each, or (0) as many as hold BATCH_BYTES.
+
+    Every micro-batch of a stateful query opens all of its state, so many small files should share one.
+    """
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def land_ordered_log(df: DataFrame, path: str, rows_per_file: int, order: str = "seq") -> str:
@@ -58,13 +72,13 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def read_log_stream(spark: SparkSession, path: str, schema: T.StructType,
                     files_per_batch: int = 1, fmt: str = "parquet",
                     kafka_options: dict[str, str] | None = None) -> DataFrame:
-    """The log as a stream from its start, a bounded amount per micro-batch."""
+    """The log as a stream from its start, with micro-batches as in ``bounded``."""
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
         for key, value in (kafka_options or {}).items():
             reader = reader.option(key, value)
         return positioned(reader.load())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return bounded(spark.readStream.schema(schema), files_per_batch).parquet(path)
 
 
 def positioned(records: DataFrame) -> DataFrame:

@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Bytes of a changelog that its consumer reads per micro-batch, in however many files they come.
-BATCH_BYTES = 1 << 30
-
 
 def batch_folder(store: str, batch_id: int) -> str:
     return f"{store.rstrip('/')}/{batch_id:012d}"

@@ -11,6 +11,7 @@ from rsvpflow.operators.live import recent_rsvps
 from rsvpflow.operators.tallies import event_tallies
 from rsvpflow.plans import batch, streams
 from rsvpflow.sources.logs import land_ordered_log, read_log_stream
+from rsvpflow.sources.tables import read_table
 from rsvpflow.streaming import jobs, sinks, stateful
 from rsvpflow.streaming.compaction import Compactor, compactions
 from rsvpflow.streaming.stores import batch_ids, read_store
@@ -395,3 +396,12 @@ def test_attributes_come_from_the_first_record_whatever_arrives_first(spark, tmp
         upsert(messages.where(F.col("seq") == seq), batch_id)
     got = stateful.current_table(spark, store, streams.EVENT_UPDATES, cl.fold_event_updates, None, ["event_name", "yes"])
     assert [tuple(r) for r in got.collect()] == [("name 0", 6)]
+
+
+def test_small_files_share_a_micro_batch(spark, smoke_dir, tmp_path):
+    read_table(spark, smoke_dir, "rsvps").repartition(3).write.parquet(str(tmp_path / "rsvps.parquet"))
+    history = streams.stream_event_history(spark, str(tmp_path))
+    assert {r.batch_id for r in history.select("batch_id").collect()} == {0}
+    one_by_one = streams.stream_event_history(spark, str(tmp_path), files_per_batch=1)
+    assert one_by_one.agg({"batch_id": "max"}).first()[0] == 2
+    assert sorted(map(str, one_by_one.drop("batch_id").collect())) == sorted(map(str, history.drop("batch_id").collect()))
