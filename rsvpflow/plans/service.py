@@ -38,7 +38,7 @@ class Service:
 
     spark: SparkSession
     root: str
-    files_per_batch: int = 1
+    files_per_batch: int = 0
     compact_every: int = 8
     log: DataFrame | None = None
 
