@@ -96,13 +96,17 @@ def test_streams_of_files_in_mixed_order_match_batch_jobs(spark, smoke_dir, tmp_
     folder = str(tmp_path)
     spark.read.parquet(f"{smoke_dir}/rsvps.parquet").repartition(4).write.parquet(f"{folder}/rsvps.parquet")
     tallies, counts = _rows(batch.event_tallies_job(spark, folder)), _rows(batch.topic_counts_job(spark, folder))
-    assert _rows(streams.stream_event_tallies(spark, folder)) == tallies
-    assert _rows(streams.stream_topic_counts(spark, folder)) == counts
-    history = streams.stream_event_history(spark, folder)
-    assert history.agg(F.max("batch_id")).first()[0] == 3 and _rows(history.drop("batch_id")) == tallies
-    assert _rows(streams.stream_event_changelog(spark, folder)) == _rows(batch.encode_event_changelog_job(spark, folder))
-    assert _rows(streams.stream_top_events(spark, folder)) == _rows(batch.top_events_job(spark, folder))
-    assert _rows(streams.stream_recent_rsvps(spark, folder)) == _rows(batch.recent_rsvps_job(spark, folder))
+    for files, last_batch in ((0, 0), (1, 3)):  # all files in one micro-batch, and one in each
+        def rows(job):
+            return _rows(job(spark, folder, files_per_batch=files))
+
+        assert rows(streams.stream_event_tallies) == tallies
+        assert rows(streams.stream_topic_counts) == counts
+        history = streams.stream_event_history(spark, folder, files_per_batch=files)
+        assert history.agg(F.max("batch_id")).first()[0] == last_batch and _rows(history.drop("batch_id")) == tallies
+        assert rows(streams.stream_event_changelog) == _rows(batch.encode_event_changelog_job(spark, folder))
+        assert rows(streams.stream_top_events) == _rows(batch.top_events_job(spark, folder))
+        assert rows(streams.stream_recent_rsvps) == _rows(batch.recent_rsvps_job(spark, folder))
 
 
 def test_live_buffer_when_the_newest_file_repeats_later_read_records(spark, tmp_path):
@@ -111,6 +115,7 @@ def test_live_buffer_when_the_newest_file_repeats_later_read_records(spark, tmp_
     rsvps(spark, newest).coalesce(1).write.parquet(path)  # files are read from the oldest one on
     rsvps(spark, [rsvp(i, rsvp_id=i) for i in range(1200)]).coalesce(1).write.mode("append").parquet(path)
     assert _rows(streams.stream_recent_rsvps(spark, folder)) == _rows(batch.recent_rsvps_job(spark, folder))
+    assert _rows(streams.stream_recent_rsvps(spark, folder, files_per_batch=1)) == _rows(batch.recent_rsvps_job(spark, folder))
 
 
 def test_live_buffer_refills_when_many_rows_move_down(spark, smoke_dir, tmp_path):
@@ -121,6 +126,7 @@ def test_live_buffer_refills_when_many_rows_move_down(spark, smoke_dir, tmp_path
     for rows in parts:
         rsvps(spark, rows).coalesce(1).write.mode("append").parquet(path)
     assert _rows(streams.stream_recent_rsvps(spark, folder)) == _rows(batch.recent_rsvps_job(spark, folder))
+    assert _rows(streams.stream_recent_rsvps(spark, folder, files_per_batch=1)) == _rows(batch.recent_rsvps_job(spark, folder))
 
 
 def test_concatenating_upsert_takes_files_in_any_order(spark, smoke_dir, tmp_path):
