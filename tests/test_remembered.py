@@ -6,7 +6,8 @@ from rsvpflow.plans import streams
 from rsvpflow.sources.logs import read_log_stream
 from rsvpflow.sources.tables import read_table
 from rsvpflow.streaming import jobs
-from rsvpflow.streaming.remembered import start_remembered
+from rsvpflow.streaming.remembered import HOUR_MS, remembering_sink, start_remembered
+from rsvpflow.streaming.stores import batch_ids
 from tests.builders import rsvp, rsvps
 
 DAY_MS = 86_400_000
@@ -38,3 +39,21 @@ def test_equals_the_batch_result(spark, smoke_dir):
     got = streams.stream_remembered_rsvps(spark, smoke_dir)
     expected = distinct_valid_rsvps(read_table(spark, smoke_dir, "rsvps"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_ids_stay_remembered_over_snapshots_and_retries(spark, tmp_path):
+    out, store = str(tmp_path / "out"), str(tmp_path / "store")
+    sink = remembering_sink(out, store, HOUR_MS, compact_every=2)
+
+    def deliver(batch_id, *rows):
+        sink(spark.createDataFrame(rows, "rsvp_id long, seq long, response string"), batch_id)
+        return sorted((r.rsvp_id, r.seq, r.batch_id) for r in spark.read.parquet(out).collect())
+
+    expected = []
+    for i in range(6):  # each batch brings one new id, twice, and all earlier ones again
+        rows = [(i, None, "no"), (i, 10 * i + 1, "yes"), (i, 10 * i + 2, "no"), *[(j, 10 * i, "yes") for j in range(i)]]
+        expected.append((i, 10 * i + 1, i))
+        assert deliver(i, *rows) == expected
+        assert deliver(i, *rows) == expected  # a retry changes nothing
+    assert batch_ids(spark, f"{store}/base") == [3, 5]
+    assert batch_ids(spark, f"{store}/seen") == [0, 4, 5]  # an earlier run may have begun the first
