@@ -23,7 +23,7 @@ from rsvpflow.operators import changelog as cl
 from rsvpflow.operators.live import FEED_COLUMNS, LIVE_FEED_FIELDS, feed_rows, valid_rsvps
 from rsvpflow.operators.tallies import EVENT_TALLY_FIELDS, TOPIC_COUNT_FIELDS, event_tallies, topic_counts
 from rsvpflow.sources.frames import parse_rsvps
-from rsvpflow.sources.logs import newer, read_log_stream
+from rsvpflow.sources.logs import newer, read_log_stream, spread
 from rsvpflow.streaming import jobs, sinks, stateful
 from rsvpflow.streaming.compaction import Compactor
 from rsvpflow.streaming.stores import latest_batch
@@ -62,7 +62,7 @@ class Service:
         log = self.log
         if log is None:
             log = read_log_stream(self.spark, self.path("raw_log"), S.RAW_LOG, self.files_per_batch)
-        return parse_rsvps(log, fields=[*EVENT_TALLY_FIELDS, *TOPIC_COUNT_FIELDS, *LIVE_FEED_FIELDS])
+        return parse_rsvps(spread(log), fields=[*EVENT_TALLY_FIELDS, *TOPIC_COUNT_FIELDS, *LIVE_FEED_FIELDS])
 
     def _rsvps(self) -> DataFrame:
         return read_log_stream(self.spark, self.path("rsvps"), self._parsed().schema, self.files_per_batch)

@@ -91,6 +91,14 @@ def positioned(records: DataFrame) -> DataFrame:
                           F.col("value").cast("string").alias("value"))
 
 
+def spread(log: DataFrame) -> DataFrame:
+    """The rows of a log dealt out to all cores, for costly work on each.
+
+    A file is read in no more tasks than it has row groups, and those may be few and large.
+    """
+    return log.repartition(log.sparkSession.sparkContext.defaultParallelism, "seq")
+
+
 def newer(rows: DataFrame, mark: int | dict[int, int]) -> DataFrame:
     """Rows whose position lies behind ``mark``.
 

@@ -143,3 +143,13 @@ def test_a_viewer_of_a_partitioned_log_gets_only_newer_records(spark, smoke_dir,
     assert _rows(service.live_feed()) == _rows(live.live_feed(parse_rsvps(positioned(records))))
     late = positioned(records).join(positioned(records.where(old)).select("seq"), "seq", "left_anti")
     assert _rows(service.live_feed("late-viewer")) == _rows(live.live_feed(parse_rsvps(late)))
+
+
+def test_a_log_in_one_row_group_is_parsed_on_all_cores(spark, smoke_dir, tmp_path):
+    log, cores = str(tmp_path / "log"), spark.sparkContext.defaultParallelism
+    text_frames(read_table(spark, smoke_dir, "rsvp_frames")).coalesce(1).write.parquet(log)
+    service = Service(spark, str(tmp_path / "service"), log=read_log_stream(spark, log, S.RAW_LOG))
+    jobs.run(service.parse())
+    parsed = spark.read.parquet(service.path("rsvps"))
+    assert parsed.select(F.input_file_name()).distinct().count() == cores > 1
+    assert parsed.count() == spark.read.parquet(log).count()
