@@ -63,3 +63,12 @@ def test_sets_of_documents_without_partners_are_not_stored(spark, texts):
     before = stored_bytes()
     assert jaccard_join.jaccard_groups(texts(values)).where("doc_id = component_id").count() == len(values)
     assert stored_bytes() - before < sum(map(len, values)) / 10
+
+
+def test_unrelated_texts_that_share_shingles_by_chance_do_not_meet(texts):
+    """Made up for the test: texts of so few different words that most four-word runs recur in other texts."""
+    draw = random.Random(3)
+    docs = texts([" ".join(str(draw.randrange(20)) for _ in range(300)) for _ in range(300)]).select("text")
+    index = jaccard_join.entries(docs, 4, jaccard_join.frequency_table(docs, 4), 85)
+    shared = index.groupBy("entry").count().where("count > 1")
+    assert 100 * shared.count() < index.count()
