@@ -61,6 +61,17 @@ def test_most_words_of_several_tokens_are_joined_from_halves(data_dir, vocabular
     assert from_halves > 0.8 * len(several) > 100
 
 
+def test_halves_that_recur_are_joined_once(vocabularies, monkeypatch):
+    with open(f"{vocabularies}/byte_bpe_50k.tiktoken", "rb") as f:
+        codec = bpe_codec.BpeCodec(f.read())
+    joined = []
+    join = codec.join
+    monkeypatch.setattr(codec, "join", lambda a, b: joined.append(b"".join(a + b)) or join(a, b))
+    for end in (b"vwxqzjkp", b"pkjzqxwv", b"qqxxzzkk"):  # made-up words that begin alike
+        codec.reduce(b"zxqjkvwp" + end)
+    assert joined.count(b"zxqjkvwp") == 1 and len(joined) == 7
+
+
 def test_files_hold_the_ids_in_document_order(spark, texts, odd_texts, vocabularies, tmp_path):
     path = f"{vocabularies}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)
